@@ -46,14 +46,14 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_window_to_table(spark: SparkSession, path: str, source: DataFrame, keys: list[str],
-                          window: TimeWindow, run_ts: datetime, **kw) -> DataFrame:
+                          window: TimeWindow, run_ts: datetime, **kw) -> tuple[DataFrame, str]:
     """One windowed SCD2 run against a stored history, rewriting only the window's partitions.
 
     The run's new partitions are first written to a folder of this run (so the
     table is never overwritten while being read), then swapped in with a dynamic
     partition overwrite.  If a covered date would become empty, which dynamic
     overwrite cannot express, the whole table is written as a new version
-    folder instead and the returned frame reads that version.
+    folder instead.  Returns the new history and the path that now holds it.
     """
     table = spark.read.parquet(path)
     schema = table.schema
@@ -72,9 +72,9 @@ def apply_window_to_table(spark: SparkSession, path: str, source: DataFrame, key
         version = f"{path.rstrip('/')}__v-{uuid.uuid4().hex[:12]}"
         full = table.filter(~covered | F.col(EVENT_DATE).isNull()).unionByName(staged.select(*table.columns))
         full.write.partitionBy(EVENT_DATE).parquet(version)
-        return spark.read.schema(schema).parquet(version).select(*cols)
+        return spark.read.schema(schema).parquet(version).select(*cols), version
     overwrite_partitions(staged.select(*table.columns), path, [EVENT_DATE])
-    return spark.read.schema(schema).parquet(path).select(*cols)
+    return spark.read.schema(schema).parquet(path).select(*cols), path
 
 
 # Jobs over a folder of stored tables -------------------------------------------------------------
@@ -99,7 +99,8 @@ def snapshot_trips_window(spark: SparkSession, tables_dir: str, run_ts: datetime
     path = f"{work}/trip_history"
     write_history(read_table(spark, tables_dir, "trip_history").select(*history_columns(TRIP_COLUMNS)),
                   path, "starttime")
-    return apply_window_to_table(spark, path, load_bronze_trips(spark, tables_dir), TRIP_KEYS, window, run_ts)
+    hist, _ = apply_window_to_table(spark, path, load_bronze_trips(spark, tables_dir), TRIP_KEYS, window, run_ts)
+    return hist
 
 
 def merged_trip_history(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
