@@ -22,8 +22,8 @@ from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, WE
 
 def file_stream(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in `source_dir` as a stream, oldest first."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files landing anywhere under `source_dir` as a stream, oldest first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
