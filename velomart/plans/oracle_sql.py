@@ -37,9 +37,9 @@ FROM trip_history WHERE scd_is_current
 """
 
 _TRIP_TIE = ", ".join(f"{c} ASC NULLS FIRST" for c in [
-    "trip_duration_seconds", "stop_time", "start_station_id", "start_station_name", "start_station_latitude",
-    "start_station_longitude", "end_station_id", "end_station_name", "end_station_latitude",
-    "end_station_longitude", "user_type", "birth_year", "gender_code", "scd_key", "scd_start_timestamp"])
+    "trip_duration_seconds", "stop_time", "start_station_id", "start_station_latitude", "start_station_longitude",
+    "end_station_id", "end_station_latitude", "end_station_longitude", "user_type", "birth_year", "gender_code",
+    "scd_key"])
 
 _CLOCK = "((trip_duration_seconds % 86400) + 86400) % 86400"
 
@@ -256,3 +256,95 @@ ORACLE_SQL = {
                                   "CAST(sum(trip_duration_seconds) AS BIGINT) AS ride_seconds, sum(trip_distance_meters) / "
                                   "1000.0 AS distance_km FROM staged_trips GROUP BY bike_id, start_date"),
 }
+
+
+# Bronze and history ---------------------------------------------------------------------------
+
+_TRIP_COLS = ["tripduration", "starttime", "stoptime", "start_station_id", "start_station_name",
+              "start_station_latitude", "start_station_longitude", "end_station_id", "end_station_name",
+              "end_station_latitude", "end_station_longitude", "bikeid", "usertype", "birth_year", "gender",
+              "meta_filename"]
+_TRIP_SELECT = ", ".join(_TRIP_COLS)
+
+BRONZE_TRIPS_SQL = f"""
+SELECT {_TRIP_SELECT} FROM (
+  SELECT r.*, row_number() OVER (PARTITION BY r.starttime, r.bikeid ORDER BY f.fp DESC,
+         {", ".join("r." + c + " ASC NULLS FIRST" for c in _TRIP_COLS)}) AS rn
+  FROM trip_raw r JOIN (
+    SELECT file_name, max(file_path) AS fp FROM landing_files
+    WHERE container = 'trips' AND ends_with(file_name, '.csv') GROUP BY file_name) f
+  ON r.meta_filename = f.file_name
+  WHERE r.starttime IS NOT NULL AND r.bikeid IS NOT NULL
+) WHERE rn = 1
+"""
+
+_EQ = " AND ".join(f"c.{c} IS NOT DISTINCT FROM b.{c}" for c in _TRIP_COLS)
+_STATION = "TRY_CAST(trunc(TRY_CAST({} AS DOUBLE)) AS INTEGER)"
+
+CLASSIFY_SQL = f"""
+SELECT starttime, bikeid, CASE WHEN NOT has_b THEN 'missing' WHEN all_eq THEN 'unchanged' ELSE 'changed' END AS change
+FROM (
+  SELECT c.starttime, c.bikeid, bool_or(b.starttime IS NOT NULL) AS has_b,
+         bool_and(b.starttime IS NOT NULL AND {_EQ}) AS all_eq
+  FROM cur c LEFT JOIN bronze_trips b ON c.starttime = b.starttime AND c.bikeid = b.bikeid
+  GROUP BY c.starttime, c.bikeid)
+UNION ALL
+SELECT b.starttime, b.bikeid, 'new' FROM bronze_trips b
+WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.starttime = b.starttime AND c.bikeid = b.bikeid)
+"""
+
+_CUR = ("cur", "SELECT * FROM trip_history WHERE scd_is_current AND starttime IS NOT NULL AND bikeid IS NOT NULL")
+_BRONZE = [("bronze_trips", BRONZE_TRIPS_SQL)]
+_WEATHER_ONLY = [("bronze_weather", BRONZE_WEATHER_SQL)]
+_CONTENT = ", ".join(c for c in _TRIP_COLS if c != "meta_filename")
+
+ORACLE_SQL.update({
+    "ingest_trips_incremental": with_ctes(_BRONZE, "SELECT * FROM bronze_trips"),
+    "stream_ingest_trips": with_ctes(_BRONZE, "SELECT * FROM bronze_trips"),
+    "ingest_trips_full": f"SELECT {_TRIP_SELECT} FROM trip_raw",
+    "rows_per_file": with_ctes(_BRONZE, "SELECT meta_filename, CAST(count(*) AS BIGINT) AS row_count FROM bronze_trips "
+                               "GROUP BY meta_filename"),
+    "busiest_start_stations": with_ctes(_BRONZE + [("s", f"SELECT {_STATION.format('start_station_id')} AS station_id, "
+                                                    "CAST(count(*) AS BIGINT) AS trips FROM bronze_trips GROUP BY 1")],
+                                        "SELECT * FROM (SELECT station_id, trips, CAST(row_number() OVER (ORDER BY trips "
+                                        "DESC, station_id) AS INTEGER) AS rank FROM s WHERE station_id IS NOT NULL) "
+                                        "WHERE rank <= 20"),
+    "station_flow_top_pairs": with_ctes(_BRONZE + [("p", f"SELECT {_STATION.format('start_station_id')} AS start_station_id, "
+                                                    f"{_STATION.format('end_station_id')} AS end_station_id, "
+                                                    "CAST(count(*) AS BIGINT) AS trips FROM bronze_trips GROUP BY 1, 2")],
+                                        "SELECT * FROM (SELECT start_station_id, end_station_id, trips, CAST(row_number() "
+                                        "OVER (ORDER BY trips DESC, start_station_id, end_station_id) AS INTEGER) AS rank "
+                                        "FROM p WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL) "
+                                        "WHERE rank <= 50"),
+    "classify_trip_changes": with_ctes(_BRONZE + [_CUR], CLASSIFY_SQL),
+    "duplicate_trip_versions": with_ctes(
+        [("r", "SELECT * FROM trip_raw WHERE starttime IS NOT NULL AND bikeid IS NOT NULL"),
+         ("v", f"SELECT starttime, bikeid, CAST(count(*) AS BIGINT) AS versions FROM (SELECT DISTINCT {_CONTENT} FROM r) "
+               "GROUP BY starttime, bikeid")],
+        "SELECT r.starttime, r.bikeid, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT r.meta_filename) AS "
+        "BIGINT) AS files, any_value(v.versions) AS versions FROM r JOIN v ON r.starttime = v.starttime AND r.bikeid = "
+        "v.bikeid GROUP BY r.starttime, r.bikeid HAVING count(*) >= 2"),
+    "scd_current_conflicts": with_ctes([_CUR], "SELECT starttime, bikeid, CAST(count(*) AS BIGINT) AS current_versions, "
+                                       "CAST(count(DISTINCT scd_key) AS BIGINT) AS distinct_scd_keys FROM cur GROUP BY "
+                                       "starttime, bikeid HAVING count(*) >= 2"),
+    "trips_as_of": "SELECT * FROM trip_history WHERE scd_start_timestamp <= TIMESTAMP '2019-03-15 00:00:00' AND "
+                   "(scd_end_timestamp IS NULL OR TIMESTAMP '2019-03-15 00:00:00' < scd_end_timestamp)",
+    "ingest_weather_files": with_ctes(_WEATHER_ONLY, "SELECT * FROM bronze_weather"),
+    "stream_ingest_weather": with_ctes(_WEATHER_ONLY, "SELECT * FROM bronze_weather"),
+    "weather_key_collisions": with_ctes(
+        _WEATHER_ONLY + [("w", "SELECT * FROM weather_raw WHERE time_readable IS NOT NULL"),
+                         ("v", f"SELECT time_readable, count(*) AS versions FROM (SELECT DISTINCT {', '.join(_WEATHER_COLS)} "
+                               "FROM w) GROUP BY time_readable")],
+        "SELECT w.time_readable, CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT w.city_id) AS BIGINT) AS "
+        "cities, any_value(b.city_id) AS kept_city_id FROM w JOIN v ON w.time_readable = v.time_readable LEFT JOIN "
+        "bronze_weather b ON b.time_readable = w.time_readable GROUP BY w.time_readable HAVING count(*) >= 2 AND "
+        "any_value(v.versions) >= 2"),
+    "landing_file_status": with_ctes(_BRONZE, """
+SELECT f.file_path, f.file_name, CAST(coalesce(l.n, 0) AS BIGINT) AS landed_rows, CAST(coalesce(b.n, 0) AS BIGINT) AS bronze_rows,
+       CASE WHEN NOT ends_with(f.file_name, '.csv') THEN 'not_data' WHEN coalesce(l.n, 0) = 0 THEN 'empty'
+            WHEN coalesce(b.n, 0) > 0 THEN 'loaded' ELSE 'superseded' END AS status
+FROM landing_files f
+LEFT JOIN (SELECT meta_filename, count(*) AS n FROM trip_raw GROUP BY 1) l ON l.meta_filename = f.file_name
+LEFT JOIN (SELECT meta_filename, count(*) AS n FROM bronze_trips GROUP BY 1) b ON b.meta_filename = f.file_name
+WHERE f.container = 'trips'"""),
+})

@@ -51,9 +51,17 @@ def cast_trips(df: DataFrame) -> DataFrame:
     )
 
 
+#: Tie-breakers after the version time: every typed column but the station names, which the
+#: mart never reads, so that the scan can prune those wide text columns.
+TRIP_TIE_BREAK = ["trip_duration_seconds", "stop_time", "start_station_id", "start_station_latitude",
+                  "start_station_longitude", "end_station_id", "end_station_latitude", "end_station_longitude",
+                  "user_type", "birth_year", "gender_code", "scd_key"]
+
+
 def dedup_trips(typed: DataFrame) -> DataFrame:
     """One row per typed (start_time, bike_id), NULL a value, newest version first."""
-    return latest_per_key(typed, ["start_time", "bike_id"], [F.col("scd_start_timestamp").desc_nulls_last()])
+    return latest_per_key(typed, ["start_time", "bike_id"], [F.col("scd_start_timestamp").desc_nulls_last()],
+                          tie_break=TRIP_TIE_BREAK)
 
 
 def derive_trips(df: DataFrame) -> DataFrame:
