@@ -6,8 +6,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from velomart.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -18,6 +16,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from velomart.session import build_session
     ckpt = tempfile.mkdtemp(prefix="velomart-test-ckpt-")
     s = build_session(master="local[*]", shuffle_partitions=8,
                       extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "8g"})

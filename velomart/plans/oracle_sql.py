@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the core mart queries return.
+"""Independent SQL statements (DuckDB dialect) of what the mart and bronze queries return.
 
 These are independent, brute-force statements of the same rules over the
 stored tables registered as views under their names; the test suite runs
