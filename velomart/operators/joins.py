@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velomart.session import checkpoint_root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """`df` computed once and stored in the checkpoint folder, its lineage cut.
+
+    Used for a small derived side that is both measured and joined, so the
+    chain behind it runs once, and a lost executor re-reads the stored copy
+    instead of recomputing the chain.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.

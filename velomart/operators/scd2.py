@@ -176,22 +176,24 @@ def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_t
     run_lit = F.lit(run_ts).cast("timestamp_ntz")
     ms = epoch_ms(run_ts)
     side_h, side_s = F.col("__side") == "h", F.col("__side") == "s"
-
-    kept = u.filter(side_h & (F.col("__equal") | (~F.col("__has_src") & F.lit(on_missing == "keep"))))
-    closed = u.filter(side_h & F.col("__has_src") & ~F.col("__equal")).withColumn(
-        "scd_end_timestamp", run_lit).withColumn("scd_is_current", F.lit(False))
-    new_rows = u.filter(side_s & (F.col("__n_hist") == 0)).withColumn("scd_key", scd_key(keys, ms))
-    replaced = u.filter(side_s & (F.col("__n_hist") > 0) & F.col("__any_diff")).withColumn(
-        "scd_key", scd_key(keys, ms + replacement_offset_ms))
-    opened = new_rows.unionByName(replaced).withColumn("scd_start_timestamp", run_lit).withColumn(
-        "scd_end_timestamp", F.lit(None).cast("timestamp_ntz")).withColumn("scd_is_current", F.lit(True))
-
-    parts = [passthrough, kept.select(*out_cols), closed.select(*out_cols), opened.select(*out_cols)]
+    # Each compared row yields at most one output row, so one projection builds them all.
+    keep = side_h & (F.col("__equal") | (~F.col("__has_src") & F.lit(on_missing == "keep")))
+    close = side_h & F.col("__has_src") & ~F.col("__equal")
+    open_new = side_s & (F.col("__n_hist") == 0)
+    open_replacement = side_s & (F.col("__n_hist") > 0) & F.col("__any_diff")
+    compared = u.filter(keep | close | open_new | open_replacement).select(
+        F.when(open_new, scd_key(keys, ms)).when(open_replacement, scd_key(keys, ms + replacement_offset_ms))
+        .otherwise(F.col("scd_key")).alias("scd_key"),
+        *tracked,
+        F.when(side_s, run_lit).otherwise(F.col("scd_start_timestamp")).alias("scd_start_timestamp"),
+        F.when(close, run_lit).when(side_s, F.lit(None).cast("timestamp_ntz"))
+        .otherwise(F.col("scd_end_timestamp")).alias("scd_end_timestamp"),
+        F.when(close, F.lit(False)).when(side_s, F.lit(True)).otherwise(F.col("scd_is_current"))
+        .alias("scd_is_current"),
+    )
+    result = passthrough.unionByName(compared)
     if on_missing == "keep":
-        parts.append(null_key_rows)
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+        result = result.unionByName(null_key_rows)
     return result
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions import scalar as fx
-from velomart.operators.joins import broadcast_if_small
+from velomart.operators.joins import broadcast_if_small, materialize
 
 #: Calendar range deployed for the mart: 2018-01-01 to 2020-01-31 (761 days).
 CALENDAR_START = date(2018, 1, 1)
@@ -136,7 +136,7 @@ def match_weather(trips: DataFrame, dim: DataFrame, minutes: int = MATCH_MINUTES
                   slot_broadcast_rows: int = SLOT_BROADCAST_ROWS) -> DataFrame:
     """Staged trips with `dim_date_id_trip`, `scd_dim_weather_id`, `trip_weather_time_diff`
     and the chosen observation time `weather_time` (NULL without a candidate)."""
-    slots = broadcast_if_small(weather_slots(dim, minutes), slot_broadcast_rows)
+    slots = broadcast_if_small(materialize(weather_slots(dim, minutes)), slot_broadcast_rows)
     s = F.col("start_time")
     keyed = trips.withColumns({"__lat_b": F.col("start_lat_bucket"), "__lon_b": F.col("start_lon_bucket"),
                                "__d": F.col("start_date"), "__h": F.hour(s)})

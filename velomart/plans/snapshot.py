@@ -21,7 +21,7 @@ from velomart.plans.bronze import bronze_weather, load_bronze_trips
 from velomart.plans.specs import spec_row
 from velomart.plans.staging import DEFAULT_RUN_TS, weather_history_initial
 from velomart.session import new_work_dir
-from velomart.sources.sinks import overwrite_partitions, write_table
+from velomart.sources.sinks import overwrite_partitions, rebalanced, write_table
 from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_KEYS, history_columns, read_table
 
 EVENT_DATE = "scd_event_date"
@@ -64,14 +64,14 @@ def apply_window_to_table(spark: SparkSession, path: str, source: DataFrame, key
     new_slice = with_event_date(scd2_apply(old_slice.select(*cols), source, keys, run_ts, window, **kw),
                                 window.column)
     staging = f"{path.rstrip('/')}__run-{uuid.uuid4().hex[:12]}"
-    new_slice.write.mode("overwrite").partitionBy(EVENT_DATE).parquet(staging)
+    rebalanced(new_slice, [EVENT_DATE]).write.mode("overwrite").partitionBy(EVENT_DATE).parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
     old_dates = {r[0] for r in old_slice.select(EVENT_DATE).distinct().collect()}
     new_dates = {r[0] for r in staged.select(EVENT_DATE).distinct().collect()}
     if old_dates - new_dates:
         version = f"{path.rstrip('/')}__v-{uuid.uuid4().hex[:12]}"
         full = table.filter(~covered | F.col(EVENT_DATE).isNull()).unionByName(staged.select(*table.columns))
-        full.write.partitionBy(EVENT_DATE).parquet(version)
+        rebalanced(full, [EVENT_DATE]).write.partitionBy(EVENT_DATE).parquet(version)
         return spark.read.schema(schema).parquet(version).select(*cols), version
     overwrite_partitions(staged.select(*table.columns), path, [EVENT_DATE])
     return spark.read.schema(schema).parquet(path).select(*cols), path

@@ -13,12 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows grouped by the write's partition columns before a partitioned write.
+
+    The rebalance hint lets adaptive execution size the output files: small
+    partitions are coalesced and a date holding a large share of the rows is
+    split over several tasks, instead of every task writing one small file
+    per date.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                 mode: str = "overwrite") -> DataFrame:
     """Write `df` as Parquet at `path` and return the table read back."""
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = rebalanced(df, partition_by).write.mode(mode).partitionBy(*partition_by)
     writer.parquet(path)
     # An explicit schema keeps partition values as written ('20190101' stays text).
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -26,7 +37,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions `df` has rows for (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

@@ -16,7 +16,7 @@ from velomart.functions.scalar import text_to_timestamp
 from velomart.operators.dedup import drop_null_keys, latest_per_key
 from velomart.plans.bronze import trip_files, weather_winner_order
 from velomart.plans.ingest import BRONZE_DATE, TripBronze, _exists
-from velomart.sources.sinks import append_rows, overwrite_partitions
+from velomart.sources.sinks import append_rows, overwrite_partitions, rebalanced
 from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, WEATHER_KEYS
 
 
@@ -54,13 +54,13 @@ def upsert_trip_batch(bronze: TripBronze, rows: DataFrame, landing: DataFrame, r
     batch = spark.read.parquet(staging)
     current = bronze.read_with_dates()
     if current is None:
-        batch.write.partitionBy(BRONZE_DATE).parquet(bronze.table)
+        rebalanced(batch, [BRONZE_DATE]).write.partitionBy(BRONZE_DATE).parquet(bronze.table)
     else:
         touched = batch.select(BRONZE_DATE).distinct()
         old = current.join(touched, current[BRONZE_DATE].eqNullSafe(touched[BRONZE_DATE]), "left_semi")
         merged = old.join(batch.select(*TRIP_KEYS), TRIP_KEYS, "left_anti").unionByName(batch)
         merged_path = f"{bronze.root}/_merged-{run_id}"
-        merged.write.partitionBy(BRONZE_DATE).parquet(merged_path)
+        rebalanced(merged, [BRONZE_DATE]).write.partitionBy(BRONZE_DATE).parquet(merged_path)
         overwrite_partitions(spark.read.schema(current.schema).parquet(merged_path), bronze.table, [BRONZE_DATE])
     files = batch.select(F.col("meta_filename").alias("file_name")).distinct()
     log = files.select(F.col("file_name").alias("file_path"), F.lit(run_id).alias("run_id"),
@@ -116,10 +116,10 @@ class WeatherBronze:
             batch = old.unionByName(batch)
         best = latest_per_key(batch, WEATHER_KEYS, weather_winner_order(), tie_break=WEATHER_COLUMNS)
         if current is None:
-            best.write.partitionBy(BRONZE_DATE).parquet(self.table)
+            rebalanced(best, [BRONZE_DATE]).write.partitionBy(BRONZE_DATE).parquet(self.table)
         else:
             merged_path = f"{self.root}/_merged-{run_id}"
-            best.write.partitionBy(BRONZE_DATE).parquet(merged_path)
+            rebalanced(best, [BRONZE_DATE]).write.partitionBy(BRONZE_DATE).parquet(merged_path)
             overwrite_partitions(spark.read.schema(current.schema).parquet(merged_path), self.table, [BRONZE_DATE])
         append_rows(spark.createDataFrame([(run_id,)], "run_id string"), self.log)
 
