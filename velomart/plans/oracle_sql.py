@@ -348,3 +348,215 @@ LEFT JOIN (SELECT meta_filename, count(*) AS n FROM trip_raw GROUP BY 1) l ON l.
 LEFT JOIN (SELECT meta_filename, count(*) AS n FROM bronze_trips GROUP BY 1) b ON b.meta_filename = f.file_name
 WHERE f.container = 'trips'"""),
 })
+
+
+# SCD2 runs, written as joins ------------------------------------------------------------------
+
+_RUN = "TIMESTAMP '2020-02-01 00:00:00'"
+_MS = 1580515200000
+_HCOLS = ["scd_key"] + _TRIP_COLS + ["scd_start_timestamp", "scd_end_timestamp", "scd_is_current"]
+_EQ_HB = " AND ".join(f"h.{c} IS NOT DISTINCT FROM b.{c}" for c in _TRIP_COLS)
+_IN_WINDOW = ("coalesce(TRY_CAST({t}.starttime AS TIMESTAMP) BETWEEN TIMESTAMP '2019-04-20 00:00:00' "
+              "AND TIMESTAMP '2019-05-20 00:00:00', false)")
+
+
+def _scd_run_sql(windowed: bool) -> str:
+    inw = (lambda t: _IN_WINDOW.format(t=t)) if windowed else (lambda t: "true")
+    rep_ms = _MS + 1 if windowed else _MS
+    cols = ", ".join(f"h.{c}" for c in _HCOLS)
+    bcols = ", ".join(f"b.{c}" for c in _TRIP_COLS)
+    absent = "" if windowed else f"""
+UNION ALL SELECT {cols} FROM hist h WHERE h.scd_is_current AND (h.starttime IS NULL OR h.bikeid IS NULL)
+UNION ALL SELECT {cols} FROM cur h WHERE NOT EXISTS (SELECT 1 FROM src b WHERE b.starttime = h.starttime AND b.bikeid = h.bikeid)"""
+    return f"""
+WITH hist AS (SELECT {", ".join(_HCOLS)} FROM trip_history),
+src AS (SELECT * FROM bronze_trips b WHERE {inw('b')}),
+cur AS (SELECT * FROM hist h WHERE h.scd_is_current AND {inw('h')} AND h.starttime IS NOT NULL AND h.bikeid IS NOT NULL),
+cmp AS (SELECT h.*, EXISTS (SELECT 1 FROM src b WHERE b.starttime = h.starttime AND b.bikeid = h.bikeid AND {_EQ_HB}) AS same,
+               EXISTS (SELECT 1 FROM src b WHERE b.starttime = h.starttime AND b.bikeid = h.bikeid) AS has_src
+        FROM cur h)
+SELECT {cols} FROM hist h WHERE NOT (h.scd_is_current AND {inw('h')})
+UNION ALL SELECT {", ".join(f"h.{c}" for c in _HCOLS)} FROM cmp h WHERE h.same
+UNION ALL SELECT {", ".join(f"h.{c}" for c in ["scd_key"] + _TRIP_COLS + ["scd_start_timestamp"])}, {_RUN}, false
+          FROM cmp h WHERE h.has_src AND NOT h.same
+UNION ALL SELECT concat_ws('-', b.starttime, b.bikeid, '{_MS}'), {bcols}, {_RUN}, CAST(NULL AS TIMESTAMP), true
+          FROM src b WHERE NOT EXISTS (SELECT 1 FROM cur h WHERE h.starttime = b.starttime AND h.bikeid = b.bikeid)
+UNION ALL SELECT concat_ws('-', b.starttime, b.bikeid, '{rep_ms}'), {bcols}, {_RUN}, CAST(NULL AS TIMESTAMP), true
+          FROM src b WHERE EXISTS (SELECT 1 FROM cmp h WHERE h.starttime = b.starttime AND h.bikeid = b.bikeid
+                                   AND h.has_src AND NOT h.same){absent}
+"""
+
+
+_COMPARED = [c for c in _TRIP_COLS if c not in ("starttime", "bikeid")]
+
+TRIP_CORRECTION_DIFF_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY starttime, bikeid ORDER BY scd_start_timestamp, scd_key) AS n
+  FROM trip_history WHERE starttime IS NOT NULL AND bikeid IS NOT NULL)
+""" + "\nUNION ALL\n".join(
+    f"SELECT a.starttime, a.bikeid, b.scd_start_timestamp AS changed_at, '{c}' AS column_name, a.{c} AS old_value, "
+    f"b.{c} AS new_value FROM v a JOIN v b ON a.starttime = b.starttime AND a.bikeid = b.bikeid AND b.n = a.n + 1 "
+    f"WHERE a.{c} IS DISTINCT FROM b.{c}" for c in _COMPARED)
+
+STATION_DIRECTORY_SQL = f"""
+WITH app AS (
+  SELECT {_STATION.format('start_station_id')} AS station_id, start_station_name AS name,
+         TRY_CAST(start_station_latitude AS DECIMAL(9,6)) AS lat, TRY_CAST(start_station_longitude AS DECIMAL(9,6)) AS lon,
+         TRY_CAST(starttime AS TIMESTAMP) AS ts, 'start' AS role FROM bronze_trips
+  UNION ALL
+  SELECT {_STATION.format('end_station_id')}, end_station_name, TRY_CAST(end_station_latitude AS DECIMAL(9,6)),
+         TRY_CAST(end_station_longitude AS DECIMAL(9,6)), TRY_CAST(starttime AS TIMESTAMP), 'end' FROM bronze_trips),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts DESC NULLS LAST, name ASC NULLS FIRST,
+                                        lat ASC NULLS FIRST, lon ASC NULLS FIRST) AS rn
+           FROM app WHERE station_id IS NOT NULL)
+SELECT station_id, any_value(name) FILTER (WHERE rn = 1) AS station_name,
+       any_value(lat) FILTER (WHERE rn = 1) AS latitude, any_value(lon) FILTER (WHERE rn = 1) AS longitude,
+       CAST(count(*) FILTER (WHERE role = 'start') AS BIGINT) AS trips_started,
+       CAST(count(*) FILTER (WHERE role = 'end') AS BIGINT) AS trips_ended,
+       CAST(count(DISTINCT name) AS BIGINT) AS names
+FROM ranked GROUP BY station_id
+"""
+
+_NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+_INT_COLS = ["tripduration", "start_station_id", "end_station_id", "bikeid", "birth_year", "gender"]
+_TIME_COLS = ["starttime", "stoptime"]
+_COORD_COLS = ["start_station_latitude", "start_station_longitude", "end_station_latitude", "end_station_longitude"]
+
+
+def _fails(c: str) -> str | None:
+    if c in _INT_COLS:
+        return f"({c} IS NOT NULL AND NOT (regexp_full_match({c}, '{_NUM}') AND {_int(c)} IS NOT NULL))"
+    if c in _TIME_COLS:
+        return f"({c} IS NOT NULL AND NOT (regexp_full_match({c}, '{_TIME}') AND TRY_CAST({c} AS TIMESTAMP) IS NOT NULL))"
+    if c in _COORD_COLS:
+        return (f"({c} IS NOT NULL AND NOT (regexp_full_match({c}, '{_NUM}') AND "
+                f"TRY_CAST({c} AS DECIMAL(9,6)) IS NOT NULL))")
+    return None
+
+
+QUARANTINE_SQL = "SELECT * FROM (SELECT *, CASE WHEN starttime IS NULL OR bikeid IS NULL THEN 'null_key' " + " ".join(
+    f"WHEN {_fails(c)} THEN '{c}'" for c in _TRIP_COLS if _fails(c)) + " END AS reason FROM trip_raw) WHERE reason IS NOT NULL"
+
+PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+    f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count, "
+    + (f"CAST(count(*) FILTER (WHERE {_fails(c)}) AS BIGINT)" if _fails(c) else "CAST(NULL AS BIGINT)")
+    + f" AS bad_count, min({c}) AS min_text, max({c}) AS max_text FROM trip_raw" for c in _TRIP_COLS)
+
+_MARK = ("CASE WHEN upper(trim(increment_unit)) = 'DAY' THEN CAST(last_extracted_date AS TIMESTAMP) "
+         "ELSE last_extracted_timestamp END")
+
+STEP_WATERMARK_SQL = f"""
+SELECT entity_name,
+  CASE WHEN ok AND u = 'DAY' THEN last_extracted_date + INTERVAL 1 DAY ELSE last_extracted_date END::DATE AS last_extracted_date,
+  CASE WHEN ok AND u = 'HOUR' THEN last_extracted_timestamp + INTERVAL 1 HOUR
+       WHEN ok AND u = 'SECOND' THEN last_extracted_timestamp + INTERVAL 1 SECOND
+       ELSE last_extracted_timestamp END AS last_extracted_timestamp,
+  increment_unit, CASE WHEN ok THEN {_RUN} ELSE last_updated_at END AS last_updated_at,
+  CASE WHEN ok THEN 'ok' ELSE 'error' END AS status
+FROM (SELECT *, upper(trim(increment_unit)) AS u,
+        (upper(trim(increment_unit)) = 'DAY' AND last_extracted_date IS NOT NULL)
+        OR (upper(trim(increment_unit)) IN ('HOUR', 'SECOND') AND last_extracted_timestamp IS NOT NULL) AS ok
+      FROM extract_marks)
+"""
+
+INITIALIZE_WATERMARKS_SQL = f"""
+SELECT * FROM extract_marks
+UNION ALL
+SELECT s.e, CAST(NULL AS DATE), TIMESTAMP '1900-01-01 00:00:00', 'SECOND', {_RUN}
+FROM (VALUES ('dim_weather'), ('fact_trips'), ('dim_date')) s(e)
+WHERE s.e NOT IN (SELECT entity_name FROM extract_marks)
+"""
+
+LATE_TRIP_ROWS_SQL = f"""
+SELECT r.starttime, r.bikeid, r.meta_filename, f.modified_at
+FROM trip_raw r JOIN landing_files f ON f.file_name = r.meta_filename,
+     (SELECT {_MARK} AS w, last_updated_at AS loaded FROM extract_marks WHERE entity_name = 'fact_trips') m
+WHERE f.modified_at > m.loaded AND TRY_CAST(r.starttime AS TIMESTAMP) IS NOT NULL
+  AND TRY_CAST(r.starttime AS TIMESTAMP) <= m.w
+"""
+
+WEATHER_DAILY_SUMMARY_SQL = """
+SELECT s.date_readable, s.city_id, s.observations, s.min_celsius, s.max_celsius, s.avg_celsius, s.avg_humidity,
+       m.weather_main AS main_condition
+FROM (SELECT date_readable, city_id, CAST(count(*) AS BIGINT) AS observations, min(temperature_celsius) AS min_celsius,
+             max(temperature_celsius) AS max_celsius, avg(temperature_celsius) AS avg_celsius,
+             avg(humidity) AS avg_humidity FROM dim_weather GROUP BY date_readable, city_id) s
+LEFT JOIN (SELECT * FROM (SELECT date_readable, city_id, weather_main, row_number() OVER (
+               PARTITION BY date_readable, city_id ORDER BY count(*) DESC, weather_main) AS rn
+           FROM dim_weather WHERE weather_main IS NOT NULL GROUP BY date_readable, city_id, weather_main) WHERE rn = 1) m
+  ON m.date_readable IS NOT DISTINCT FROM s.date_readable AND m.city_id IS NOT DISTINCT FROM s.city_id
+"""
+
+WEATHER_COVERAGE_SQL = """
+SELECT c.date, CAST(count(w.time_readable) AS BIGINT) AS observations,
+       CAST(count(DISTINCT hour(w.time_readable)) AS BIGINT) AS hours_covered,
+       min(w.time_readable) AS first_time, max(w.time_readable) AS last_time
+FROM calendar c LEFT JOIN dim_weather w ON w.date_readable = c.date GROUP BY c.date
+"""
+
+MATCH_QUALITY_SQL = """
+SELECT start_date, CAST(count(*) AS BIGINT) AS trips,
+  CAST(count(*) FILTER (WHERE scd_dim_weather_id IS NOT NULL AND weather_time BETWEEN start_time - INTERVAL 31 MINUTE
+                        AND start_time + INTERVAL 31 MINUTE) AS BIGINT) AS near,
+  CAST(count(*) FILTER (WHERE scd_dim_weather_id IS NOT NULL AND NOT (weather_time BETWEEN start_time - INTERVAL 31 MINUTE
+                        AND start_time + INTERVAL 31 MINUTE)) AS BIGINT) AS fallback,
+  CAST(count(*) FILTER (WHERE scd_dim_weather_id IS NULL) AS BIGINT) AS none
+FROM matched_trips GROUP BY start_date
+"""
+
+RECONCILE_SQL = """
+SELECT coalesce(s.k, f.k) AS dim_date_id_trip, CAST(coalesce(s.n, 0) AS BIGINT) AS staged_trips,
+       CAST(coalesce(f.n, 0) AS BIGINT) AS fact_trips, CAST(coalesce(s.n, 0) - coalesce(f.n, 0) AS BIGINT) AS difference
+FROM (SELECT dim_date_id_trip AS k, count(*) AS n FROM matched_trips GROUP BY 1) s
+FULL OUTER JOIN (SELECT dim_date_id_trip AS k, sum(trip_count) AS n FROM fact GROUP BY 1) f
+  ON s.k IS NOT DISTINCT FROM f.k
+"""
+
+SANITY_SQL = """
+SELECT bike_id, start_time, rule FROM (
+  SELECT bike_id, start_time, 'stop_before_start' AS rule FROM staged_trips WHERE stop_time < start_time
+  UNION ALL SELECT bike_id, start_time, 'duration_mismatch' FROM staged_trips
+    WHERE abs(epoch_us(stop_time) - epoch_us(start_time) - trip_duration_seconds * 1000000.0) > 1000000
+  UNION ALL SELECT bike_id, start_time, 'over_one_day' FROM staged_trips WHERE trip_duration_seconds > 86400
+  UNION ALL SELECT bike_id, start_time, 'outside_calendar' FROM staged_trips
+    WHERE start_date IS NULL OR start_date NOT BETWEEN DATE '2018-01-01' AND DATE '2020-01-31'
+  UNION ALL SELECT bike_id, start_time, 'distance_over_50km' FROM staged_trips WHERE trip_distance_meters > 50000
+  UNION ALL SELECT bike_id, start_time, 'age_out_of_range' FROM staged_trips WHERE age < 0 OR age > 100)
+"""
+
+
+
+def _with_bronze(body: str) -> str:
+    """Prefix the bronze trips CTE to a statement that starts with its own WITH."""
+    return "WITH bronze_trips AS (\n" + BRONZE_TRIPS_SQL + "\n),\n" + body.strip().removeprefix("WITH ")
+
+
+ORACLE_SQL.update({
+    "snapshot_trips_window": _with_bronze(_scd_run_sql(True)),
+    "snapshot_trips_merge": _with_bronze(_scd_run_sql(False)),
+    "snapshot_trips_initial": with_ctes(_BRONZE, f"SELECT concat_ws('-', starttime, bikeid, '{_MS}') AS scd_key, "
+                                        f"{_TRIP_SELECT}, {_RUN} AS scd_start_timestamp, CAST(NULL AS TIMESTAMP) AS "
+                                        "scd_end_timestamp, true AS scd_is_current FROM bronze_trips b WHERE "
+                                        + _IN_WINDOW.format(t="b")),
+    "snapshot_weather_initial": with_ctes([("bronze_weather", BRONZE_WEATHER_SQL), ("weather_history", WEATHER_HISTORY_SQL)],
+                                          f"SELECT concat_ws('-', time_readable, '{_MS}') AS scd_key, "
+                                          f"{', '.join(_WEATHER_COLS)}, {_RUN} AS scd_start_timestamp, CAST(NULL AS "
+                                          "TIMESTAMP) AS scd_end_timestamp, true AS scd_is_current FROM weather_history"),
+    "trip_correction_diff": TRIP_CORRECTION_DIFF_SQL,
+    "station_directory": _with_bronze(STATION_DIRECTORY_SQL),
+    "quarantine_bad_trips": QUARANTINE_SQL,
+    "profile_raw_trips": PROFILE_SQL,
+    "step_watermark": STEP_WATERMARK_SQL,
+    "initialize_watermarks": INITIALIZE_WATERMARKS_SQL,
+    "late_trip_rows": LATE_TRIP_ROWS_SQL,
+    "weather_daily_summary": with_ctes(WEATHER_CTES, WEATHER_DAILY_SUMMARY_SQL),
+    "weather_coverage_by_day": with_ctes(WEATHER_CTES + [("calendar", CALENDAR_SQL)], WEATHER_COVERAGE_SQL),
+    "match_quality_by_day": with_ctes(FACT_CTES, MATCH_QUALITY_SQL),
+    "reconcile_fact_totals": with_ctes(FACT_CTES, RECONCILE_SQL),
+    "trip_sanity_violations": with_ctes(TRIP_CTES, SANITY_SQL),
+    "load_dim_date": CALENDAR_SQL,
+    "incremental_extract_trips": with_ctes(TRIP_CTES, f"SELECT bike_id, start_time FROM staged_trips WHERE start_time > "
+                                           f"(SELECT {_MARK} FROM extract_marks WHERE entity_name = 'fact_trips')"),
+})
