@@ -560,3 +560,28 @@ ORACLE_SQL.update({
     "incremental_extract_trips": with_ctes(TRIP_CTES, f"SELECT bike_id, start_time FROM staged_trips WHERE start_time > "
                                            f"(SELECT {_MARK} FROM extract_marks WHERE entity_name = 'fact_trips')"),
 })
+
+
+# Trip fact kept by the stream: staged from bronze rows, later landing files winning ----------------
+
+STAGED_BRONZE_TYPED_SQL = STAGED_TRIPS_TYPED_SQL.replace(
+    "scd_key, scd_start_timestamp\nFROM trip_history WHERE scd_is_current",
+    "meta_filename AS scd_key, CAST(NULL AS TIMESTAMP) AS scd_start_timestamp, f.fp\n"
+    "FROM bronze_trips b LEFT JOIN (SELECT file_name, max(file_path) AS fp FROM landing_files WHERE container = 'trips' "
+    "AND ends_with(file_name, '.csv') GROUP BY file_name) f ON b.meta_filename = f.file_name")
+STAGED_BRONZE_SQL = STAGED_TRIPS_SQL.replace("ORDER BY scd_start_timestamp DESC NULLS LAST,", "ORDER BY fp DESC NULLS LAST,")
+STREAM_FACT_CTES = ([("bronze_trips", BRONZE_TRIPS_SQL), ("staged_typed", STAGED_BRONZE_TYPED_SQL),
+                     ("staged_trips", STAGED_BRONZE_SQL)] + WEATHER_CTES +
+                    [("calendar", CALENDAR_SQL), ("matched_trips", MATCHED_TRIPS_SQL), ("banded_trips", BANDED_TRIPS_SQL),
+                     ("fact", FACT_TRIPS_SQL)])
+ORACLE_SQL["stream_fact_trips"] = with_ctes(STREAM_FACT_CTES, "SELECT * FROM fact")
+ORACLE_SQL["stream_snapshot_trips"] = ORACLE_SQL["snapshot_trips_merge"]
+ORACLE_SQL["stream_hourly_departures"] = """
+SELECT CAST(date_trunc('hour', TRY_CAST(starttime AS TIMESTAMP)) AS TIMESTAMP) AS hour_start,
+       TRY_CAST(trunc(TRY_CAST(start_station_id AS DOUBLE)) AS INTEGER) AS start_station_id,
+       CAST(count(DISTINCT (starttime, bikeid)) AS BIGINT) AS trips
+FROM trip_raw
+WHERE TRY_CAST(starttime AS TIMESTAMP) IS NOT NULL AND bikeid IS NOT NULL
+  AND TRY_CAST(trunc(TRY_CAST(start_station_id AS DOUBLE)) AS INTEGER) IS NOT NULL
+GROUP BY 1, 2
+"""

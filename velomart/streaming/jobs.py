@@ -1,4 +1,4 @@
-"""Streaming jobs over the stored tables: ingestion, the live trip fact and hourly departures.
+"""Streaming jobs over the stored tables: ingestion, live history and fact, hourly departures.
 
 Each job reads a stored table as a file stream (the landed rows arrive as
 files), checkpoints under the session's checkpoint folder and runs with an
@@ -8,22 +8,26 @@ a schedule or with a processing-time trigger it keeps the tables current.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions.scalar import float_text_to_int, text_to_timestamp
+from velomart.operators.dedup import latest_per_key
 from velomart.operators.joins import broadcast_if_small
+from velomart.operators.scd2 import scd2_apply
 from velomart.plans import mart
+from velomart.plans.bronze import trip_files
 from velomart.plans.gold import build_mart
-from velomart.plans.ingest import BRONZE_DATE
-from velomart.plans.staging import derive_trips, dedup_trips, cast_trips
+from velomart.plans.ingest import BRONZE_DATE, TripBronze
+from velomart.plans.snapshot import EVENT_DATE, with_event_date, write_history
+from velomart.plans.staging import DEFAULT_RUN_TS, TRIP_TIE_BREAK, cast_trips, derive_trips
 from velomart.session import new_work_dir
-from velomart.sources.sinks import overwrite_partitions, write_table
-from velomart.sources.tables import TRIP_COLUMNS, WEATHER_COLUMNS, read_table
+from velomart.sources.sinks import overwrite_partitions, rebalanced, write_table
+from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, history_columns, read_table
 from velomart.streaming.ingest import (file_stream, stream_ingest_trips_to, stream_ingest_weather_to,
                                        upsert_trip_batch)
-from velomart.plans.ingest import TripBronze
-
 
 def _table_schema(spark: SparkSession, tables_dir: str, name: str):
     return read_table(spark, tables_dir, name).schema
@@ -47,13 +51,21 @@ def stream_ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.read().select(*WEATHER_COLUMNS)
 
 
-def restage_bronze_dates(bronze: TripBronze, dates: DataFrame) -> DataFrame:
-    """Typed, deduplicated, enriched trips of the given bronze dates (NULL-safe)."""
+def restage_bronze_dates(bronze: TripBronze, dates: DataFrame, landing: DataFrame) -> DataFrame:
+    """Typed, deduplicated, enriched trips of the given bronze dates (NULL-safe).
+
+    Bronze holds one row per text key; where two texts type to the same
+    (start_time, bike_id), the row from the file later in landing order wins.
+    """
     rows = bronze.read_with_dates()
     rows = rows.join(F.broadcast(dates), rows[BRONZE_DATE].eqNullSafe(dates["__date"]), "left_semi")
     versioned = rows.withColumn("scd_key", F.col("meta_filename")).withColumn(
         "scd_start_timestamp", F.lit(None).cast("timestamp_ntz"))
-    return derive_trips(dedup_trips(cast_trips(versioned))).drop("scd_key")
+    order = trip_files(landing).groupBy("file_name").agg(F.max("file_path").alias("__file_path"))
+    typed = cast_trips(versioned).join(order, F.col("scd_key") == F.col("file_name"), "left").drop("file_name")
+    best = latest_per_key(typed, ["start_time", "bike_id"], [F.col("__file_path").desc_nulls_last()],
+                          tie_break=TRIP_TIE_BREAK)
+    return derive_trips(best.drop("__file_path")).drop("scd_key")
 
 
 def stream_fact_to(spark: SparkSession, source_dir: str, glob: str, landing: DataFrame, dim: DataFrame,
@@ -77,7 +89,7 @@ def stream_fact_to(spark: SparkSession, source_dir: str, glob: str, landing: Dat
         if not touched.filter(outside).isEmpty():
             every = bronze.read_with_dates().select(F.col(BRONZE_DATE).alias("__date")).distinct()
             touched = touched.unionByName(every.filter(outside)).distinct()
-        trips = mart.trips_for_fact(restage_bronze_dates(bronze, touched), dim)
+        trips = mart.trips_for_fact(restage_bronze_dates(bronze, touched, landing), dim)
         fresh = mart.fact_trips(trips)
         staging = write_table(fresh, f"{root}/_fact-{run_id}", partition_by=["dim_date_id_trip"])
         overwrite_partitions(staging.select(*mart.FACT_COLUMNS), fact_path, ["dim_date_id_trip"])
@@ -132,3 +144,48 @@ def stream_hourly_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
          .option("checkpointLocation", f"{work}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(out_path).select("hour_start", "start_station_id", F.col("trips").cast("long"))
+
+
+def stream_snapshot_to(spark: SparkSession, source_dir: str, glob: str | None, landing: DataFrame,
+                       history: DataFrame, root: str, run_ts: datetime, schema) -> DataFrame:
+    """Apply merge-form SCD2 to the trip history one micro-batch of landed rows at a time.
+
+    Each batch is upserted into bronze, then the bronze rows of the batch's
+    keys are versioned into the history.  Only the history dates those keys
+    fall on are read and rewritten; keys absent from a batch stay as they are.
+    Micro-batch `n` runs at `run_ts` plus `n` seconds, so versions opened by
+    later batches sort after earlier ones.
+    """
+    bronze = TripBronze(spark, f"{root}/bronze")
+    hist_path = f"{root}/trip_history"
+    write_history(history.select(*history_columns(TRIP_COLUMNS)), hist_path, "starttime")
+    hist_schema = spark.read.parquet(hist_path).schema
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        run_id = f"epoch-{epoch_id}"
+        upsert_trip_batch(bronze, batch, landing, run_id)
+        keys = batch.filter(F.col("starttime").isNotNull() & F.col("bikeid").isNotNull()).select(*TRIP_KEYS).distinct()
+        source = bronze.read().join(keys, TRIP_KEYS, "left_semi")
+        dates = with_event_date(keys, "starttime").select(F.col(EVENT_DATE).alias("__date")).distinct()
+        table = spark.read.schema(hist_schema).parquet(hist_path)
+        old = table.join(F.broadcast(dates), table[EVENT_DATE].eqNullSafe(dates["__date"]), "left_semi")
+        new = scd2_apply(old.drop(EVENT_DATE), source, TRIP_KEYS, run_ts + timedelta(seconds=epoch_id),
+                         on_missing="keep", replacement_offset_ms=0)
+        staging = f"{root}/_history-{run_id}"
+        rebalanced(with_event_date(new, "starttime"), [EVENT_DATE]).write.mode("overwrite").partitionBy(
+            EVENT_DATE).parquet(staging)
+        overwrite_partitions(spark.read.schema(hist_schema).parquet(staging).select(*table.columns), hist_path,
+                             [EVENT_DATE])
+
+    q = (file_stream(spark, source_dir, schema, glob).writeStream.foreachBatch(apply)
+         .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema(hist_schema).parquet(hist_path).drop(EVENT_DATE)
+
+
+def stream_snapshot_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip history kept current by streaming every landed trip file through SCD2."""
+    work = new_work_dir(spark, "stream_snapshot")
+    return stream_snapshot_to(spark, tables_dir, "trip_raw.parquet", read_table(spark, tables_dir, "landing_files"),
+                              read_table(spark, tables_dir, "trip_history"), work, DEFAULT_RUN_TS,
+                              _table_schema(spark, tables_dir, "trip_raw"))
