@@ -88,3 +88,33 @@ def test_stream_ingest_weather_any_batching(spark):
     raw = spark.createDataFrame([r for b in batches for r in b], schema_sql)
     assert got == sorted(tuple(r) for r in bronze_weather(raw).collect())
     assert {r[10] for r in got} == {"270", "261"}
+
+
+def test_stream_snapshot_versions_per_batch(spark):
+    from datetime import datetime
+
+    from velomart.streaming.jobs import stream_snapshot_to
+
+    src = tempfile.mkdtemp(prefix="velomart-sland-")
+    work = tempfile.mkdtemp(prefix="velomart-snap-")
+    files = {"a.csv": [_trip("2019-05-01 10:00:00.0000", "1", file="a.csv")],
+             "b.csv": [_trip("2019-05-01 10:00:00.0000", "1", duration="700", file="b.csv"),
+                       _trip("2019-05-03 10:00:00.0000", "2", file="b.csv")]}
+    landing = _landing(spark, list(files))
+    schema = spark.createDataFrame([], RAW_TRIP_SCHEMA).schema
+    hist_schema = ("scd_key string, " + RAW_TRIP_SCHEMA +
+                   ", scd_start_timestamp timestamp_ntz, scd_end_timestamp timestamp_ntz, scd_is_current boolean")
+    old = _trip("2019-04-01 08:00:00.0000", "9", file="old.csv")
+    history = spark.createDataFrame([("k9", *old, datetime(2019, 4, 2), None, True)], hist_schema)
+    for i, name in enumerate(sorted(files)):
+        spark.createDataFrame(files[name], RAW_TRIP_SCHEMA).coalesce(1).write.parquet(f"{src}/{i:03d}-{name}")
+    run = datetime(2020, 2, 1)
+    out = stream_snapshot_to(spark, src, None, landing, history, work, run, schema, max_files_per_trigger=1)
+    rows = sorted(out.collect(), key=lambda r: (r["bikeid"], r["scd_start_timestamp"]))
+    bike1 = [r for r in rows if r["bikeid"] == "1"]
+    # First batch opens bike 1; the corrected delivery in the second batch closes it and opens a new version.
+    assert [(r["tripduration"], r["scd_is_current"]) for r in bike1] == [("600", False), ("700", True)]
+    assert bike1[0]["scd_end_timestamp"] == bike1[1]["scd_start_timestamp"]
+    assert [r["scd_is_current"] for r in rows if r["bikeid"] == "2"] == [True]
+    # A key absent from every batch keeps its version untouched.
+    assert [(r["scd_key"], r["scd_is_current"]) for r in rows if r["bikeid"] == "9"] == [("k9", True)]

@@ -147,7 +147,8 @@ def stream_hourly_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_snapshot_to(spark: SparkSession, source_dir: str, glob: str | None, landing: DataFrame,
-                       history: DataFrame, root: str, run_ts: datetime, schema) -> DataFrame:
+                       history: DataFrame, root: str, run_ts: datetime, schema,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply merge-form SCD2 to the trip history one micro-batch of landed rows at a time.
 
     Each batch is upserted into bronze, then the bronze rows of the batch's
@@ -177,7 +178,7 @@ def stream_snapshot_to(spark: SparkSession, source_dir: str, glob: str | None, l
         overwrite_partitions(spark.read.schema(hist_schema).parquet(staging).select(*table.columns), hist_path,
                              [EVENT_DATE])
 
-    q = (file_stream(spark, source_dir, schema, glob).writeStream.foreachBatch(apply)
+    q = (file_stream(spark, source_dir, schema, glob, max_files_per_trigger).writeStream.foreachBatch(apply)
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.schema(hist_schema).parquet(hist_path).drop(EVENT_DATE)
