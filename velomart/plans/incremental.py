@@ -70,7 +70,7 @@ def write_fact_days(spark: SparkSession, fact_path: str | None, new_fact: DataFr
     if fact_path is None or not emptied.isEmpty():
         return write_table(new_fact, f"{work}/fact_trips-{uuid.uuid4().hex[:12]}", partition_by=[DATE_KEY])
     overwrite_partitions(staged.select(*mart.FACT_COLUMNS), fact_path, [DATE_KEY])
-    return spark.read.schema(staged.schema).parquet(fact_path).select(*mart.FACT_COLUMNS)
+    return mart.read_fact(spark, fact_path)
 
 
 def load_fact_incremental(spark: SparkSession, fact_path: str | None, trips: DataFrame, marks: DataFrame,
@@ -87,7 +87,7 @@ def load_fact_incremental(spark: SparkSession, fact_path: str | None, trips: Dat
         new_fact = mart.fact_trips(trips)
         days = trips.select(DATE_KEY).distinct()
     else:
-        new_fact = reload_days(spark.read.parquet(fact_path).select(*mart.FACT_COLUMNS), trips, days)
+        new_fact = reload_days(mart.read_fact(spark, fact_path), trips, days)
     written = write_fact_days(spark, fact_path, new_fact, days, work)
     new_marks = write_table(wm.commit_watermarks(marks, fact_watermark_values(written), run_ts),
                             f"{work}/extract_marks-{uuid.uuid4().hex[:12]}")
@@ -103,7 +103,7 @@ def restate_fact_days(spark: SparkSession, tables_dir: str, start: date = RESTAT
     write_table(old.fact(), fact_path, partition_by=[DATE_KEY])
     new = build_mart(spark, tables_dir, trip_history=merged_trip_history(spark, tables_dir, run_ts))
     days = day_keys(spark, start, end)
-    new_fact = reload_days(spark.read.parquet(fact_path).select(*mart.FACT_COLUMNS), new.trips(), days)
+    new_fact = reload_days(mart.read_fact(spark, fact_path), new.trips(), days)
     return write_fact_days(spark, fact_path, new_fact, days, work)
 
 

@@ -16,7 +16,7 @@ three keys and adaptive execution splits hot (cell, date, hour) partitions.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,15 @@ FACT_KEYS = ["dim_date_id_trip", "scd_dim_weather_id", "trip_duration_min_range"
 FACT_COLUMNS = ["trip_count", "dim_date_id_trip", "max_start_time", "scd_dim_weather_id",
                 "trip_duration_min_range", "period_of_day", "trip_distance_range", "trip_distance_sum_km",
                 "user_type", "age_range", "gender"]
+#: Stored fact schema; reading with it keeps the date-key partition values as text.
+FACT_SCHEMA = ("trip_count bigint, dim_date_id_trip string, max_start_time timestamp_ntz, scd_dim_weather_id string, "
+               "trip_duration_min_range string, period_of_day string, trip_distance_range string, "
+               "trip_distance_sum_km double, user_type string, age_range string, gender string")
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """A stored trip fact, its partition column read as text."""
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
 
 # Calendar --------------------------------------------------------------------------------------

@@ -585,3 +585,97 @@ WHERE TRY_CAST(starttime AS TIMESTAMP) IS NOT NULL AND bikeid IS NOT NULL
   AND TRY_CAST(trunc(TRY_CAST(start_station_id AS DOUBLE)) AS INTEGER) IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+# Facts over other histories, restatements and control tables ------------------------------------
+
+_TRIP_CHAIN = ["staged_typed", "staged_trips", "matched_trips", "banded_trips", "fact"]
+
+
+def fact_ctes_over(history: str, prefix: str) -> list[tuple[str, str]]:
+    """The trip chain (staging to fact) over another history table, its sub-queries renamed by `prefix`."""
+    import re
+    chain = [("staged_typed", STAGED_TRIPS_TYPED_SQL), ("staged_trips", STAGED_TRIPS_SQL),
+             ("matched_trips", MATCHED_TRIPS_SQL), ("banded_trips", BANDED_TRIPS_SQL), ("fact", FACT_TRIPS_SQL)]
+    out = []
+    for name, sql in chain:
+        body = sql.replace("FROM trip_history WHERE scd_is_current", f"FROM {history} WHERE scd_is_current")
+        for other in _TRIP_CHAIN:
+            body = re.sub(rf"\b{other}\b", f"{prefix}{other}", body)
+        out.append((f"{prefix}{name}", body))
+    return out
+
+
+def _scd_run_ctes(windowed: bool, name: str) -> list[tuple[str, str]]:
+    return [(name, _scd_run_sql(windowed).strip())]
+
+
+_SHARED = WEATHER_CTES + [("calendar", CALENDAR_SQL)]
+_FACT_SELECT = ", ".join(["trip_count", "dim_date_id_trip", "max_start_time", "scd_dim_weather_id",
+                          "trip_duration_min_range", "period_of_day", "trip_distance_range", "trip_distance_sum_km",
+                          "user_type", "age_range", "gender"])
+
+SNAPSHOT_CHANGE_METRICS_SQL = f"""
+WITH bronze_trips AS ({BRONZE_TRIPS_SQL}),
+hist AS (SELECT * FROM trip_history),
+src AS (SELECT * FROM bronze_trips b WHERE {_IN_WINDOW.format(t='b')}),
+cur AS (SELECT * FROM hist h WHERE h.scd_is_current AND {_IN_WINDOW.format(t='h')} AND h.starttime IS NOT NULL
+        AND h.bikeid IS NOT NULL),
+cmp AS (SELECT h.*, EXISTS (SELECT 1 FROM src b WHERE b.starttime = h.starttime AND b.bikeid = h.bikeid AND {_EQ_HB}) AS same,
+               EXISTS (SELECT 1 FROM src b WHERE b.starttime = h.starttime AND b.bikeid = h.bikeid) AS has_src FROM cur h)
+SELECT
+  (SELECT count(*) FROM src) AS source_in_window,
+  (SELECT count(*) FROM bronze_trips b WHERE NOT {_IN_WINDOW.format(t='b')}) AS source_outside_window,
+  (SELECT count(*) FROM hist h WHERE NOT {_IN_WINDOW.format(t='h')}) AS history_outside_window,
+  (SELECT count(*) FROM src b WHERE NOT EXISTS (SELECT 1 FROM cur h WHERE h.starttime = b.starttime AND h.bikeid = b.bikeid)) AS new_keys,
+  (SELECT count(*) FROM src b WHERE EXISTS (SELECT 1 FROM cmp h WHERE h.starttime = b.starttime AND h.bikeid = b.bikeid
+                                            AND h.has_src AND NOT h.same)) AS changed_keys,
+  (SELECT count(*) FROM cmp WHERE same) AS unchanged_rows,
+  (SELECT count(*) FROM cmp WHERE NOT has_src)
+    + (SELECT count(*) FROM hist h WHERE h.scd_is_current AND {_IN_WINDOW.format(t='h')}
+       AND (h.starttime IS NULL OR h.bikeid IS NULL)) AS dropped_rows
+"""
+
+ORACLE_SQL.update({
+    "snapshot_change_metrics": SNAPSHOT_CHANGE_METRICS_SQL,
+    "star_trips": with_ctes(FACT_CTES, f"SELECT f.*, c.date, c.year, c.quarter, c.month_name, w.weather_main, "
+                            "w.weather_detail, w.temperature_celsius FROM fact f LEFT JOIN calendar c ON "
+                            "f.dim_date_id_trip = c.dim_date_id LEFT JOIN dim_weather w ON "
+                            "f.scd_dim_weather_id = w.scd_dim_weather_id"),
+    "report_calendar_slicer": with_ctes([("calendar", CALENDAR_SQL)],
+                                        "SELECT DISTINCT year, quarter, month, month_name FROM calendar"),
+    "commit_watermarks": with_ctes(FACT_CTES, f"""
+SELECT * FROM extract_marks WHERE entity_name NOT IN ('dim_weather', 'fact_trips')
+UNION ALL SELECT 'dim_weather', CAST(NULL AS DATE), (SELECT max(TRY_CAST(time_readable AS TIMESTAMP)) FROM weather_history),
+                 'SECOND', {_RUN}
+UNION ALL SELECT 'fact_trips', CAST(NULL AS DATE), (SELECT max(max_start_time) FROM fact), 'SECOND', {_RUN}"""),
+    "freshness_report": with_ctes(TRIP_CTES + WEATHER_CTES, f"""
+SELECT entity_name, {_MARK} AS watermark,
+       CASE entity_name WHEN 'dim_weather' THEN (SELECT max(TRY_CAST(time_readable AS TIMESTAMP)) FROM weather_history)
+                        WHEN 'fact_trips' THEN (SELECT max(start_time) FROM staged_trips) END AS source_max,
+       (epoch_us(CASE entity_name WHEN 'dim_weather' THEN (SELECT max(TRY_CAST(time_readable AS TIMESTAMP)) FROM weather_history)
+                  WHEN 'fact_trips' THEN (SELECT max(start_time) FROM staged_trips) END) - epoch_us({_MARK})) / 3600000000.0
+         AS lag_hours
+FROM extract_marks"""),
+})
+
+_OLD = fact_ctes_over("trip_history", "old_")
+_MARCH = "dim_date_id_trip BETWEEN '20190301' AND '20190331'"
+_WM = "(SELECT last_extracted_timestamp FROM extract_marks WHERE entity_name = 'fact_trips')"
+_LOOKBACK_DAYS = "('20190413', '20190414', '20190415', '20190416', '20190417', '20190418', '20190419')"
+
+ORACLE_SQL.update({
+    "refresh_mart": with_ctes(_BRONZE + _SHARED + [("new_history", _scd_run_sql(True))]
+                              + fact_ctes_over("new_history", "new_"), f"SELECT {_FACT_SELECT} FROM new_fact"),
+    "restate_fact_days": with_ctes(
+        _BRONZE + _SHARED + _OLD + [("merged_history", _scd_run_sql(False))] + fact_ctes_over("merged_history", "new_"),
+        f"SELECT {_FACT_SELECT} FROM old_fact WHERE dim_date_id_trip IS NULL OR NOT ({_MARCH}) "
+        f"UNION ALL SELECT {_FACT_SELECT} FROM new_fact WHERE {_MARCH}"),
+    "lookback_fact_reload": with_ctes(
+        _BRONZE + _SHARED + _OLD + [("merged_history", _scd_run_sql(False))] + fact_ctes_over("merged_history", "new_")
+        + [("reloaded", f"SELECT DISTINCT dim_date_id_trip AS d FROM new_banded_trips WHERE start_time > {_WM} "
+                        f"UNION SELECT * FROM (VALUES {', '.join(f'({x})' for x in _LOOKBACK_DAYS.strip('()').split(', '))}) v(d)")],
+        f"SELECT {_FACT_SELECT} FROM old_fact o WHERE NOT EXISTS (SELECT 1 FROM reloaded r WHERE r.d IS NOT DISTINCT FROM "
+        f"o.dim_date_id_trip) UNION ALL SELECT {_FACT_SELECT} FROM new_fact n WHERE EXISTS (SELECT 1 FROM reloaded r "
+        f"WHERE r.d IS NOT DISTINCT FROM n.dim_date_id_trip)"),
+})

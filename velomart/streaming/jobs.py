@@ -98,14 +98,7 @@ def stream_fact_to(spark: SparkSession, source_dir: str, glob: str, landing: Dat
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.schema(staging_schema()).parquet(fact_path).select(*mart.FACT_COLUMNS)
-
-
-def staging_schema() -> str:
-    return ("trip_count bigint, max_start_time timestamp_ntz, scd_dim_weather_id string, "
-            "trip_duration_min_range string, period_of_day string, trip_distance_range string, "
-            "trip_distance_sum_km double, user_type string, age_range string, gender string, "
-            "dim_date_id_trip string")
+    return mart.read_fact(spark, fact_path)
 
 
 def stream_fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
