@@ -679,3 +679,20 @@ ORACLE_SQL.update({
         f"o.dim_date_id_trip) UNION ALL SELECT {_FACT_SELECT} FROM new_fact n WHERE EXISTS (SELECT 1 FROM reloaded r "
         f"WHERE r.d IS NOT DISTINCT FROM n.dim_date_id_trip)"),
 })
+
+SNAPSHOT_ALL_SPECS_SQL = with_ctes(_BRONZE + [("weather_bronze", BRONZE_WEATHER_SQL), ("new_history", _scd_run_sql(True))], """
+, cursors AS (
+  SELECT 'trip_raw' AS t, (SELECT max(TRY_CAST(starttime AS TIMESTAMP)) FROM new_history) AS m
+  UNION ALL SELECT 'weather_raw', (SELECT max(TRY_CAST(time_readable AS TIMESTAMP)) FROM weather_bronze b, (
+      SELECT extract_timestamp_from AS lo, extract_timestamp_from + to_days(extract_range_in_days) AS hi
+      FROM snapshot_specs WHERE source_table_name = 'weather_raw') s
+    WHERE TRY_CAST(b.time_readable AS TIMESTAMP) BETWEEN s.lo AND s.hi))
+SELECT p.bronze_lakehouse_name, p.silver_warehouse_name, p.source_table_name, p.key_columns, p.timestamp_column_name,
+       CASE WHEN p.is_active AND p.timestamp_column_name IS NOT NULL THEN c.m ELSE p.extract_timestamp_from END
+         AS extract_timestamp_from,
+       p.extract_range_in_days, p.is_active,
+       CASE WHEN p.is_active AND p.timestamp_column_name IS NOT NULL THEN TIMESTAMP '2020-02-01 00:00:00'
+            ELSE p.last_updated_at END AS last_updated_at
+FROM snapshot_specs p LEFT JOIN cursors c ON c.t = p.source_table_name
+""")
+ORACLE_SQL["snapshot_all_specs"] = SNAPSHOT_ALL_SPECS_SQL
