@@ -15,11 +15,13 @@ A run compares the source (one row per key) with the current versions:
 Closed versions and, for a windowed run, rows outside the window always pass
 through untouched.
 
-Plan shape: the in-window current versions and the source rows are tagged
-and unioned, then a single window partitioned by the key gives each row what
-the other side holds.  That is one shuffle on a high-cardinality key, with no
-join fan-out: a key holding many current versions (a broken history) costs a
-sort of its own rows, never a cross product, and gets at most one new row.
+Plan shape: the source holds one row per key, so each current version takes
+a many-to-one left join to its source row (no fan-out; adaptive execution
+splits a key that holds a large share of the versions across tasks).  What
+the source side needs per key (how many current versions, whether any
+differs) is a grouped aggregate with partial aggregation before its
+shuffle, joined back to the source.  A key with many current versions (a
+broken history) gets at most one new row.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velomart.functions.scalar import scd_key, text_to_timestamp
@@ -111,38 +113,37 @@ def scd2_initial(source: DataFrame, keys: Sequence[str], run_ts: datetime,
     )
 
 
-def _tagged(history: DataFrame, source: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    h = history.select("scd_key", *tracked, "scd_start_timestamp", "scd_end_timestamp",
-                       "scd_is_current", F.lit("h").alias("__side"))
-    s = source.select(F.lit(None).cast("string").alias("scd_key"), *tracked,
-                      F.lit(None).cast("timestamp_ntz").alias("scd_start_timestamp"),
-                      F.lit(None).cast("timestamp_ntz").alias("scd_end_timestamp"),
-                      F.lit(None).cast("boolean").alias("scd_is_current"), F.lit("s").alias("__side"))
-    return h.unionByName(s)
-
-
 def compare_with_current(history_current: DataFrame, source: DataFrame, keys: Sequence[str],
-                         tracked: Sequence[str]) -> DataFrame:
-    """Tag every current version and source row with what the other side holds.
+                         tracked: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Tell each current version and each source row what the other side holds.
 
-    Adds `__side` ('h' or 's'), `__has_src`, `__equal` (history rows),
-    `__n_hist` and `__any_diff` (per key).  One shuffle on the key.
+    Returns (versions, sources): every current version with `__has_src` and
+    `__equal` (all tracked columns equal, NULL equal to NULL), and every
+    source row with `__n_hist` (its key's current versions) and `__any_diff`.
     """
     keys, tracked = list(keys), list(tracked)
-    w = Window.partitionBy(*keys)
-    u = _tagged(history_current, source, tracked)
-    src_struct = F.first(F.when(F.col("__side") == "s", F.struct(*[F.col(c) for c in tracked])),
-                         ignorenulls=True).over(w)
-    u = u.withColumn("__src", src_struct)
+    src = source.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.struct(*[F.col(c) for c in tracked]).alias("__src"))
+    cond = None
+    for k in keys:
+        c = F.col(k) == F.col(f"__k_{k}")
+        cond = c if cond is None else cond & c
+    joined = history_current.join(src, cond, "left").drop(*[f"__k_{k}" for k in keys])
     eq = F.lit(True)
     for c in tracked:
         eq = eq & F.col(c).eqNullSafe(F.col(f"__src.{c}"))
-    u = u.withColumn("__has_src", F.col("__src").isNotNull()).withColumn(
-        "__equal", F.col("__has_src") & eq)
-    is_h = F.col("__side") == "h"
-    u = u.withColumn("__n_hist", F.sum(is_h.cast("long")).over(w)).withColumn(
-        "__any_diff", F.max(is_h & F.col("__has_src") & ~F.col("__equal")).over(w))
-    return u
+    versions = joined.withColumn("__has_src", F.col("__src").isNotNull()).withColumn(
+        "__equal", F.col("__has_src") & eq).drop("__src")
+    stats = versions.groupBy(*[F.col(k).alias(f"__s_{k}") for k in keys]).agg(
+        F.count(F.lit(1)).alias("__n_hist"),
+        F.max(F.col("__has_src") & ~F.col("__equal")).alias("__any_diff"))
+    scond = None
+    for k in keys:
+        c = F.col(k) == F.col(f"__s_{k}")
+        scond = c if scond is None else scond & c
+    sources = source.join(stats, scond, "left").drop(*[f"__s_{k}" for k in keys]).withColumns({
+        "__n_hist": F.coalesce(F.col("__n_hist"), F.lit(0)),
+        "__any_diff": F.coalesce(F.col("__any_diff"), F.lit(False))})
+    return versions, sources
 
 
 def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_ts: datetime,
@@ -172,26 +173,22 @@ def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_t
     if window is not None:
         src = src.filter(window.contains_or_false())
 
-    u = compare_with_current(candidates, src, keys, tracked)
+    versions, sources = compare_with_current(candidates, src, keys, tracked)
     run_lit = F.lit(run_ts).cast("timestamp_ntz")
     ms = epoch_ms(run_ts)
-    side_h, side_s = F.col("__side") == "h", F.col("__side") == "s"
-    # Each compared row yields at most one output row, so one projection builds them all.
-    keep = side_h & (F.col("__equal") | (~F.col("__has_src") & F.lit(on_missing == "keep")))
-    close = side_h & F.col("__has_src") & ~F.col("__equal")
-    open_new = side_s & (F.col("__n_hist") == 0)
-    open_replacement = side_s & (F.col("__n_hist") > 0) & F.col("__any_diff")
-    compared = u.filter(keep | close | open_new | open_replacement).select(
-        F.when(open_new, scd_key(keys, ms)).when(open_replacement, scd_key(keys, ms + replacement_offset_ms))
-        .otherwise(F.col("scd_key")).alias("scd_key"),
-        *tracked,
-        F.when(side_s, run_lit).otherwise(F.col("scd_start_timestamp")).alias("scd_start_timestamp"),
-        F.when(close, run_lit).when(side_s, F.lit(None).cast("timestamp_ntz"))
-        .otherwise(F.col("scd_end_timestamp")).alias("scd_end_timestamp"),
-        F.when(close, F.lit(False)).when(side_s, F.lit(True)).otherwise(F.col("scd_is_current"))
-        .alias("scd_is_current"),
-    )
-    result = passthrough.unionByName(compared)
+    keep = F.col("__equal") | (~F.col("__has_src") & F.lit(on_missing == "keep"))
+    close = F.col("__has_src") & ~F.col("__equal")
+    kept_or_closed = versions.filter(keep | close).select(
+        "scd_key", *tracked, "scd_start_timestamp",
+        F.when(close, run_lit).otherwise(F.col("scd_end_timestamp")).alias("scd_end_timestamp"),
+        F.when(close, F.lit(False)).otherwise(F.col("scd_is_current")).alias("scd_is_current"))
+    open_new = F.col("__n_hist") == 0
+    open_replacement = (F.col("__n_hist") > 0) & F.col("__any_diff")
+    opened = sources.filter(open_new | open_replacement).select(
+        F.when(open_new, scd_key(keys, ms)).otherwise(scd_key(keys, ms + replacement_offset_ms)).alias("scd_key"),
+        *tracked, run_lit.alias("scd_start_timestamp"), F.lit(None).cast("timestamp_ntz").alias("scd_end_timestamp"),
+        F.lit(True).alias("scd_is_current"))
+    result = passthrough.unionByName(kept_or_closed).unionByName(opened)
     if on_missing == "keep":
         result = result.unionByName(null_key_rows)
     return result
@@ -209,17 +206,13 @@ def classify_changes(history: DataFrame, source: DataFrame, keys: Sequence[str],
     tracked = list(tracked or source.columns)
     cur = history.filter(F.col("scd_is_current") & _all_set(keys))
     src = source.filter(_all_set(keys))
-    u = compare_with_current(cur, src, keys, tracked)
-    per_key = u.groupBy(*keys).agg(
-        F.max((F.col("__side") == "s").cast("int")).alias("in_src"),
-        F.max((F.col("__side") == "h").cast("int")).alias("in_hist"),
-        F.min(F.when(F.col("__side") == "h", F.col("__equal").cast("int"))).alias("all_equal"),
-    )
-    change = (F.when(F.col("in_hist") == 0, "new")
-              .when(F.col("in_src") == 0, "missing")
-              .when(F.col("all_equal") == 1, "unchanged")
-              .otherwise("changed"))
-    return per_key.select(*keys, change.alias("change"))
+    versions, sources = compare_with_current(cur, src, keys, tracked)
+    held = versions.groupBy(*keys).agg(F.max(F.col("__has_src")).alias("__in_src"),
+                                       F.min(F.col("__equal").cast("int")).alias("__all_equal"))
+    label = (F.when(~F.col("__in_src"), "missing").when(F.col("__all_equal") == 1, "unchanged")
+             .otherwise("changed"))
+    return held.select(*keys, label.alias("change")).unionByName(
+        sources.filter(F.col("__n_hist") == 0).select(*keys, F.lit("new").alias("change")))
 
 
 def rows_valid_at(history: DataFrame, t: datetime) -> DataFrame:

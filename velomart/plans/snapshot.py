@@ -146,14 +146,12 @@ def change_metrics(history: DataFrame, source: DataFrame, keys: list[str], windo
         history.filter(~inside).select(F.lit("history_outside_window").alias("m")),
         history.filter(inside & F.col("scd_is_current") & ~all_keys).select(F.lit("dropped_rows").alias("m")),
     ]
-    u = compare_with_current(history.filter(inside & F.col("scd_is_current") & all_keys), src_in.filter(all_keys),
-                             keys, tracked)
-    side_h, side_s = F.col("__side") == "h", F.col("__side") == "s"
-    label = (F.when(side_s & (F.col("__n_hist") == 0), "new_keys")
-             .when(side_s & F.col("__any_diff"), "changed_keys")
-             .when(side_h & F.col("__equal"), "unchanged_rows")
-             .when(side_h & ~F.col("__has_src"), "dropped_rows"))
-    labels.append(u.select(label.alias("m")).filter(F.col("m").isNotNull()))
+    versions, sources = compare_with_current(history.filter(inside & F.col("scd_is_current") & all_keys),
+                                             src_in.filter(all_keys), keys, tracked)
+    labels.append(sources.select(F.when(F.col("__n_hist") == 0, "new_keys").when(F.col("__any_diff"), "changed_keys")
+                                 .alias("m")).filter(F.col("m").isNotNull()))
+    labels.append(versions.select(F.when(F.col("__equal"), "unchanged_rows").when(~F.col("__has_src"), "dropped_rows")
+                                  .alias("m")).filter(F.col("m").isNotNull()))
     allm = labels[0]
     for part in labels[1:]:
         allm = allm.unionByName(part)
