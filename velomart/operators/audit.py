@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +24,7 @@ class ExecutionLog:
         self._last = datetime.min
 
     def _now(self) -> datetime:
-        now = max(datetime.utcnow(), self._last)
+        now = max(datetime.now(UTC).replace(tzinfo=None), self._last)
         self._last = now
         return now
 

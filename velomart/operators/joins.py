@@ -29,3 +29,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+#: Most rows a derived key set (days, files) may hold and still be broadcast.
+KEY_SET_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_key_set(keys: DataFrame, max_rows: int = KEY_SET_BROADCAST_ROWS) -> DataFrame:
+    """A small derived key set (touched days, chosen files) ready to filter a large side.
+
+    The set is computed once into the checkpoint folder, then broadcast only
+    if its row count is within `max_rows`; a larger set stays a shuffle-join
+    side.  Callers use it for semi and anti joins, so a broadcast never
+    multiplies rows of the large side.
+    """
+    return broadcast_if_small(materialize(keys), max_rows)

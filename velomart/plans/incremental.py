@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.operators import watermarks as wm
+from velomart.operators.joins import broadcast_key_set
 from velomart.plans import mart
 from velomart.plans.gold import build_mart, fact_watermark_values
 from velomart.plans.snapshot import merged_trip_history
@@ -44,10 +45,11 @@ def day_keys(spark: SparkSession, start: date, end: date) -> DataFrame:
 def reload_days(fact: DataFrame, trips: DataFrame, days: DataFrame) -> DataFrame:
     """Fact rows of other days unchanged, plus the full aggregate of the trips of `days`.
 
-    `days` holds one row per date key and is bounded by the calendar, so it
-    is broadcast; matching is NULL-safe so the NULL date key reloads too.
+    `days` holds one row per date key; it is stored once and broadcast after
+    its row count is checked.  Matching is NULL-safe so the NULL date key
+    reloads too.
     """
-    d = F.broadcast(days.select(F.col(DATE_KEY).alias("__day")).distinct())
+    d = broadcast_key_set(days.select(F.col(DATE_KEY).alias("__day")).distinct())
     kept = fact.join(d, fact[DATE_KEY].eqNullSafe(d["__day"]), "left_anti")
     fresh = mart.fact_trips(trips.join(d, trips[DATE_KEY].eqNullSafe(d["__day"]), "left_semi"))
     return kept.select(*mart.FACT_COLUMNS).unionByName(fresh.select(*mart.FACT_COLUMNS))
@@ -62,8 +64,8 @@ def write_fact_days(spark: SparkSession, fact_path: str | None, new_fact: DataFr
     left (or no fact table exists yet) the whole fact is written as a new
     version; the returned frame reads whichever table holds the result.
     """
-    d = days.select(F.col(DATE_KEY).alias("__day")).distinct()
-    reloaded = new_fact.join(F.broadcast(d), new_fact[DATE_KEY].eqNullSafe(d["__day"]), "left_semi")
+    d = broadcast_key_set(days.select(F.col(DATE_KEY).alias("__day")).distinct())
+    reloaded = new_fact.join(d, new_fact[DATE_KEY].eqNullSafe(d["__day"]), "left_semi")
     staging = f"{work}/fact_reload-{uuid.uuid4().hex[:12]}"
     staged = write_table(reloaded, staging, partition_by=[DATE_KEY])
     emptied = d.join(staged.select(DATE_KEY).distinct(), d["__day"].eqNullSafe(staged[DATE_KEY]), "left_anti")

@@ -66,9 +66,11 @@ def apply_window_to_table(spark: SparkSession, path: str, source: DataFrame, key
     staging = f"{path.rstrip('/')}__run-{uuid.uuid4().hex[:12]}"
     rebalanced(new_slice, [EVENT_DATE]).write.mode("overwrite").partitionBy(EVENT_DATE).parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
-    old_dates = {r[0] for r in old_slice.select(EVENT_DATE).distinct().collect()}
-    new_dates = {r[0] for r in staged.select(EVENT_DATE).distinct().collect()}
-    if old_dates - new_dates:
+    # A covered date the run leaves empty cannot be cleared by a dynamic overwrite.
+    emptied = old_slice.select(EVENT_DATE).distinct().join(
+        staged.select(F.col(EVENT_DATE).alias("__kept")).distinct(),
+        F.col(EVENT_DATE).eqNullSafe(F.col("__kept")), "left_anti")
+    if not emptied.isEmpty():
         version = f"{path.rstrip('/')}__v-{uuid.uuid4().hex[:12]}"
         full = table.filter(~covered | F.col(EVENT_DATE).isNull()).unionByName(staged.select(*table.columns))
         rebalanced(full, [EVENT_DATE]).write.partitionBy(EVENT_DATE).parquet(version)

@@ -56,8 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting must name shared storage (HDFS, S3, ...), since
     executors may be lost at any time and intermediate tables written here must
-    outlive them.  When the setting is absent (a local session, as in tests) a
-    fresh folder is made once and registered as the checkpoint directory.
+    outlive them.  Only a local-mode session (as in tests) without the setting
+    gets a fresh folder of its own; any other master must name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -67,6 +67,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name shared storage when running on a cluster")
     local = tempfile.mkdtemp(prefix="velomart-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir()

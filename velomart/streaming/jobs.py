@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from velomart.functions.scalar import float_text_to_int, text_to_timestamp
 from velomart.operators.dedup import latest_per_key
-from velomart.operators.joins import broadcast_if_small
+from velomart.operators.joins import broadcast_if_small, broadcast_key_set
 from velomart.operators.scd2 import scd2_apply
 from velomart.plans import mart
 from velomart.plans.bronze import trip_files
@@ -58,7 +58,8 @@ def restage_bronze_dates(bronze: TripBronze, dates: DataFrame, landing: DataFram
     (start_time, bike_id), the row from the file later in landing order wins.
     """
     rows = bronze.read_with_dates()
-    rows = rows.join(F.broadcast(dates), rows[BRONZE_DATE].eqNullSafe(dates["__date"]), "left_semi")
+    dates = broadcast_key_set(dates)
+    rows = rows.join(dates, rows[BRONZE_DATE].eqNullSafe(dates["__date"]), "left_semi")
     versioned = rows.withColumn("scd_key", F.col("meta_filename")).withColumn(
         "scd_start_timestamp", F.lit(None).cast("timestamp_ntz"))
     order = trip_files(landing).groupBy("file_name").agg(F.max("file_path").alias("__file_path"))
@@ -160,9 +161,10 @@ def stream_snapshot_to(spark: SparkSession, source_dir: str, glob: str | None, l
         upsert_trip_batch(bronze, batch, landing, run_id)
         keys = batch.filter(F.col("starttime").isNotNull() & F.col("bikeid").isNotNull()).select(*TRIP_KEYS).distinct()
         source = bronze.read().join(keys, TRIP_KEYS, "left_semi")
-        dates = with_event_date(keys, "starttime").select(F.col(EVENT_DATE).alias("__date")).distinct()
+        dates = broadcast_key_set(
+            with_event_date(keys, "starttime").select(F.col(EVENT_DATE).alias("__date")).distinct())
         table = spark.read.schema(hist_schema).parquet(hist_path)
-        old = table.join(F.broadcast(dates), table[EVENT_DATE].eqNullSafe(dates["__date"]), "left_semi")
+        old = table.join(dates, table[EVENT_DATE].eqNullSafe(dates["__date"]), "left_semi")
         new = scd2_apply(old.drop(EVENT_DATE), source, TRIP_KEYS, run_ts + timedelta(seconds=epoch_id),
                          on_missing="keep", replacement_offset_ms=0)
         staging = f"{root}/_history-{run_id}"
