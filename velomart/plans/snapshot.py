@@ -189,18 +189,32 @@ def trips_as_of(spark: SparkSession, tables_dir: str, t: datetime = DEFAULT_AS_O
 def correction_diff(history: DataFrame, keys: list[str], compared: list[str]) -> DataFrame:
     """Per key, each column that changed between consecutive versions, with old and new values.
 
-    `lag` over the key's versions ordered by start, then scd_key; one shuffle on the key.
+    Versions are ordered by start, then scd_key.  They are paired in two
+    levels so that a key with very many versions never lands in one task:
+    `lag` runs within (key, start day), and the first version of each such
+    group takes as predecessor the last version of the key's previous day,
+    found on a per-(key, day) aggregate (partial aggregation, one row per
+    day the key was versioned).  Attaching it joins on the window's own
+    partitioning, so the versions shuffle once.
     """
     hist = history
     for k in keys:
         hist = hist.filter(F.col(k).isNotNull())
-    w = Window.partitionBy(*keys).orderBy(F.col("scd_start_timestamp").asc(), F.col("scd_key").asc())
-    prev = hist.select(*keys, "scd_start_timestamp", F.lag(F.lit(1)).over(w).alias("__has_prev"),
-                       *[F.col(c) for c in compared], *[F.lag(c).over(w).alias(f"__prev_{c}") for c in compared])
-    changes = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"__prev_{c}")),
-                               F.struct(F.lit(c).alias("column_name"), F.col(f"__prev_{c}").alias("old_value"),
-                                        F.col(c).alias("new_value"))) for c in compared])
-    out = prev.filter(F.col("__has_prev").isNotNull()).select(
+    values = F.struct(*[F.col(c) for c in compared])
+    hist = hist.select(*keys, F.to_date("scd_start_timestamp").alias("__day"), "scd_start_timestamp", "scd_key",
+                       values.alias("__v"))
+    w = Window.partitionBy(*keys, "__day").orderBy(F.col("scd_start_timestamp").asc(), F.col("scd_key").asc())
+    paired = hist.select(*keys, "__day", "scd_start_timestamp", "__v", F.lag("__v").over(w).alias("__prev"),
+                         (F.row_number().over(w) == 1).alias("__first"))
+    day_last = hist.groupBy(*keys, "__day").agg(F.max(F.struct("scd_start_timestamp", "scd_key", "__v")).alias("__last"))
+    by_day = Window.partitionBy(*keys).orderBy("__day")
+    prev_day = day_last.select(*keys, "__day", F.lag(F.col("__last")["__v"]).over(by_day).alias("__prev_day"))
+    linked = paired.join(prev_day, [*keys, "__day"], "left").withColumn(
+        "__prev", F.when(F.col("__first"), F.col("__prev_day")).otherwise(F.col("__prev")))
+    changes = F.array(*[F.when(~F.col(f"__v.{c}").eqNullSafe(F.col(f"__prev.{c}")),
+                               F.struct(F.lit(c).alias("column_name"), F.col(f"__prev.{c}").alias("old_value"),
+                                        F.col(f"__v.{c}").alias("new_value"))) for c in compared])
+    out = linked.filter(F.col("__prev").isNotNull()).select(
         *keys, F.col("scd_start_timestamp").alias("changed_at"), F.explode(F.array_compact(changes)).alias("c"))
     return out.select(*keys, "changed_at", "c.column_name", "c.old_value", "c.new_value")
 
