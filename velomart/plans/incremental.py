@@ -42,20 +42,24 @@ def day_keys(spark: SparkSession, start: date, end: date) -> DataFrame:
     return mart.dim_date(spark, start, end).select(F.col("dim_date_id").alias(DATE_KEY))
 
 
+def day_set(days: DataFrame) -> DataFrame:
+    """The distinct date keys of `days` as column `__day`, stored once and size-checked for broadcast."""
+    return broadcast_key_set(days.select(F.col(DATE_KEY).alias("__day")).distinct())
+
+
 def reload_days(fact: DataFrame, trips: DataFrame, days: DataFrame) -> DataFrame:
     """Fact rows of other days unchanged, plus the full aggregate of the trips of `days`.
 
-    `days` holds one row per date key; it is stored once and broadcast after
-    its row count is checked.  Matching is NULL-safe so the NULL date key
+    `days` is a key set from `day_set` (stored once, broadcast only after its
+    row count is checked).  Matching is NULL-safe so the NULL date key
     reloads too.
     """
-    d = broadcast_key_set(days.select(F.col(DATE_KEY).alias("__day")).distinct())
-    kept = fact.join(d, fact[DATE_KEY].eqNullSafe(d["__day"]), "left_anti")
-    fresh = mart.fact_trips(trips.join(d, trips[DATE_KEY].eqNullSafe(d["__day"]), "left_semi"))
+    kept = fact.join(days, fact[DATE_KEY].eqNullSafe(days["__day"]), "left_anti")
+    fresh = mart.fact_trips(trips.join(days, trips[DATE_KEY].eqNullSafe(days["__day"]), "left_semi"))
     return kept.select(*mart.FACT_COLUMNS).unionByName(fresh.select(*mart.FACT_COLUMNS))
 
 
-def write_fact_days(spark: SparkSession, fact_path: str | None, new_fact: DataFrame, days: DataFrame,
+def write_fact_days(spark: SparkSession, fact_path: str | None, new_fact: DataFrame, days: DataFrame | None,
                     work: str) -> DataFrame:
     """Persist a reloaded fact, replacing only the reloaded date partitions.
 
@@ -63,14 +67,19 @@ def write_fact_days(spark: SparkSession, fact_path: str | None, new_fact: DataFr
     overwrite cannot empty a partition, so when a reloaded day has no rows
     left (or no fact table exists yet) the whole fact is written as a new
     version; the returned frame reads whichever table holds the result.
+    `days` is a key set from `day_set`.
     """
-    d = broadcast_key_set(days.select(F.col(DATE_KEY).alias("__day")).distinct())
-    reloaded = new_fact.join(d, new_fact[DATE_KEY].eqNullSafe(d["__day"]), "left_semi")
+    def new_version() -> DataFrame:
+        return write_table(new_fact, f"{work}/fact_trips-{uuid.uuid4().hex[:12]}", partition_by=[DATE_KEY])
+
+    if fact_path is None:
+        return new_version()
+    reloaded = new_fact.join(days, new_fact[DATE_KEY].eqNullSafe(days["__day"]), "left_semi")
     staging = f"{work}/fact_reload-{uuid.uuid4().hex[:12]}"
     staged = write_table(reloaded, staging, partition_by=[DATE_KEY])
-    emptied = d.join(staged.select(DATE_KEY).distinct(), d["__day"].eqNullSafe(staged[DATE_KEY]), "left_anti")
-    if fact_path is None or not emptied.isEmpty():
-        return write_table(new_fact, f"{work}/fact_trips-{uuid.uuid4().hex[:12]}", partition_by=[DATE_KEY])
+    emptied = days.join(staged.select(DATE_KEY).distinct(), days["__day"].eqNullSafe(staged[DATE_KEY]), "left_anti")
+    if not emptied.isEmpty():
+        return new_version()
     overwrite_partitions(staged.select(*mart.FACT_COLUMNS), fact_path, [DATE_KEY])
     return mart.read_fact(spark, fact_path)
 
@@ -86,11 +95,11 @@ def load_fact_incremental(spark: SparkSession, fact_path: str | None, trips: Dat
     if extra_days is not None:
         days = days.unionByName(extra_days.select(DATE_KEY)).distinct()
     if fact_path is None:
-        new_fact = mart.fact_trips(trips)
-        days = trips.select(DATE_KEY).distinct()
+        written = write_fact_days(spark, None, mart.fact_trips(trips), None, work)
     else:
+        days = day_set(days)
         new_fact = reload_days(mart.read_fact(spark, fact_path), trips, days)
-    written = write_fact_days(spark, fact_path, new_fact, days, work)
+        written = write_fact_days(spark, fact_path, new_fact, days, work)
     new_marks = write_table(wm.commit_watermarks(marks, fact_watermark_values(written), run_ts),
                             f"{work}/extract_marks-{uuid.uuid4().hex[:12]}")
     return written, new_marks
@@ -104,7 +113,7 @@ def restate_fact_days(spark: SparkSession, tables_dir: str, start: date = RESTAT
     fact_path = f"{work}/fact_trips"
     write_table(old.fact(), fact_path, partition_by=[DATE_KEY])
     new = build_mart(spark, tables_dir, trip_history=merged_trip_history(spark, tables_dir, run_ts))
-    days = day_keys(spark, start, end)
+    days = day_set(day_keys(spark, start, end))
     new_fact = reload_days(mart.read_fact(spark, fact_path), new.trips(), days)
     return write_fact_days(spark, fact_path, new_fact, days, work)
 
