@@ -17,11 +17,11 @@ through untouched.
 
 Plan shape: the source holds one row per key, so each current version takes
 a many-to-one left join to its source row (no fan-out; adaptive execution
-splits a key that holds a large share of the versions across tasks).  What
-the source side needs per key (how many current versions, whether any
-differs) is a grouped aggregate with partial aggregation before its
-shuffle, joined back to the source.  A key with many current versions (a
-broken history) gets at most one new row.
+splits a key that holds a large share of the versions across tasks).  The
+replacement rows come from those pairs, deduplicated by key with partial
+aggregation before their shuffle, and new keys from an anti join against
+the distinct current keys.  A key with many current versions (a broken
+history) gets at most one new row.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velomart.functions.scalar import scd_key, text_to_timestamp
+from velomart.operators.joins import materialize
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -113,37 +114,48 @@ def scd2_initial(source: DataFrame, keys: Sequence[str], run_ts: datetime,
     )
 
 
-def compare_with_current(history_current: DataFrame, source: DataFrame, keys: Sequence[str],
-                         tracked: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Tell each current version and each source row what the other side holds.
+def _keys_match(keys: Sequence[str], prefix: str) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"{prefix}{k}"))
+    return cond
+
 
-    Returns (versions, sources): every current version with `__has_src` and
-    `__equal` (all tracked columns equal, NULL equal to NULL), and every
-    source row with `__n_hist` (its key's current versions) and `__any_diff`.
+def compare_with_current(history_current: DataFrame, source: DataFrame, keys: Sequence[str],
+                         tracked: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Tell each current version what the source holds, and find the source rows to open.
+
+    Returns (versions, new, changed):
+    * versions: every current version with `__has_src` and `__equal` (all
+      tracked columns equal, NULL equal to NULL);
+    * new: source rows whose key has no current version;
+    * changed: the source row of each key where at least one current version
+      differs from it (one row per key).
+
+    `changed` is taken from the joined (version, source) pairs and
+    deduplicated by key with partial aggregation, so a key with many
+    differing versions collapses before its shuffle; `new` is an anti join
+    against the distinct current keys.  The source takes part three times,
+    so it is computed once into the checkpoint folder (a deduplicated source
+    is a shuffle of everything landed; reading it back is far cheaper).
     """
     keys, tracked = list(keys), list(tracked)
+    source = materialize(source)
     src = source.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.struct(*[F.col(c) for c in tracked]).alias("__src"))
-    cond = None
-    for k in keys:
-        c = F.col(k) == F.col(f"__k_{k}")
-        cond = c if cond is None else cond & c
-    joined = history_current.join(src, cond, "left").drop(*[f"__k_{k}" for k in keys])
+    joined = history_current.join(src, _keys_match(keys, "__k_"), "left").drop(*[f"__k_{k}" for k in keys])
     eq = F.lit(True)
     for c in tracked:
         eq = eq & F.col(c).eqNullSafe(F.col(f"__src.{c}"))
-    versions = joined.withColumn("__has_src", F.col("__src").isNotNull()).withColumn(
-        "__equal", F.col("__has_src") & eq).drop("__src")
-    stats = versions.groupBy(*[F.col(k).alias(f"__s_{k}") for k in keys]).agg(
-        F.count(F.lit(1)).alias("__n_hist"),
-        F.max(F.col("__has_src") & ~F.col("__equal")).alias("__any_diff"))
-    scond = None
-    for k in keys:
-        c = F.col(k) == F.col(f"__s_{k}")
-        scond = c if scond is None else scond & c
-    sources = source.join(stats, scond, "left").drop(*[f"__s_{k}" for k in keys]).withColumns({
-        "__n_hist": F.coalesce(F.col("__n_hist"), F.lit(0)),
-        "__any_diff": F.coalesce(F.col("__any_diff"), F.lit(False))})
-    return versions, sources
+    flagged = joined.withColumn("__has_src", F.col("__src").isNotNull()).withColumn(
+        "__equal", F.col("__has_src") & eq)
+    versions = flagged.drop("__src")
+    # Every pair of one key carries the same source row, so any of them will do.
+    changed = (flagged.filter(F.col("__has_src") & ~F.col("__equal"))
+               .groupBy(*[F.col(k).alias(f"__g_{k}") for k in keys]).agg(F.any_value("__src").alias("__src"))
+               .select("__src.*"))
+    current_keys = history_current.select(*[F.col(k).alias(f"__h_{k}") for k in keys]).distinct()
+    new = source.join(current_keys, _keys_match(keys, "__h_"), "left_anti")
+    return versions, new, changed
 
 
 def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_ts: datetime,
@@ -173,7 +185,7 @@ def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_t
     if window is not None:
         src = src.filter(window.contains_or_false())
 
-    versions, sources = compare_with_current(candidates, src, keys, tracked)
+    versions, new, changed = compare_with_current(candidates, src, keys, tracked)
     run_lit = F.lit(run_ts).cast("timestamp_ntz")
     ms = epoch_ms(run_ts)
     keep = F.col("__equal") | (~F.col("__has_src") & F.lit(on_missing == "keep"))
@@ -182,13 +194,14 @@ def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_t
         "scd_key", *tracked, "scd_start_timestamp",
         F.when(close, run_lit).otherwise(F.col("scd_end_timestamp")).alias("scd_end_timestamp"),
         F.when(close, F.lit(False)).otherwise(F.col("scd_is_current")).alias("scd_is_current"))
-    open_new = F.col("__n_hist") == 0
-    open_replacement = (F.col("__n_hist") > 0) & F.col("__any_diff")
-    opened = sources.filter(open_new | open_replacement).select(
-        F.when(open_new, scd_key(keys, ms)).otherwise(scd_key(keys, ms + replacement_offset_ms)).alias("scd_key"),
-        *tracked, run_lit.alias("scd_start_timestamp"), F.lit(None).cast("timestamp_ntz").alias("scd_end_timestamp"),
-        F.lit(True).alias("scd_is_current"))
-    result = passthrough.unionByName(kept_or_closed).unionByName(opened)
+
+    def opened(rows: DataFrame, key_ms: int) -> DataFrame:
+        return rows.select(scd_key(keys, key_ms).alias("scd_key"), *tracked, run_lit.alias("scd_start_timestamp"),
+                           F.lit(None).cast("timestamp_ntz").alias("scd_end_timestamp"),
+                           F.lit(True).alias("scd_is_current"))
+
+    result = (passthrough.unionByName(kept_or_closed).unionByName(opened(new, ms))
+              .unionByName(opened(changed, ms + replacement_offset_ms)))
     if on_missing == "keep":
         result = result.unionByName(null_key_rows)
     return result
@@ -206,13 +219,13 @@ def classify_changes(history: DataFrame, source: DataFrame, keys: Sequence[str],
     tracked = list(tracked or source.columns)
     cur = history.filter(F.col("scd_is_current") & _all_set(keys))
     src = source.filter(_all_set(keys))
-    versions, sources = compare_with_current(cur, src, keys, tracked)
+    versions, new, _ = compare_with_current(cur, src, keys, tracked)
     held = versions.groupBy(*keys).agg(F.max(F.col("__has_src")).alias("__in_src"),
                                        F.min(F.col("__equal").cast("int")).alias("__all_equal"))
     label = (F.when(~F.col("__in_src"), "missing").when(F.col("__all_equal") == 1, "unchanged")
              .otherwise("changed"))
     return held.select(*keys, label.alias("change")).unionByName(
-        sources.filter(F.col("__n_hist") == 0).select(*keys, F.lit("new").alias("change")))
+        new.select(*keys, F.lit("new").alias("change")))
 
 
 def rows_valid_at(history: DataFrame, t: datetime) -> DataFrame:

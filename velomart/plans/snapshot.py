@@ -148,10 +148,10 @@ def change_metrics(history: DataFrame, source: DataFrame, keys: list[str], windo
         history.filter(~inside).select(F.lit("history_outside_window").alias("m")),
         history.filter(inside & F.col("scd_is_current") & ~all_keys).select(F.lit("dropped_rows").alias("m")),
     ]
-    versions, sources = compare_with_current(history.filter(inside & F.col("scd_is_current") & all_keys),
-                                             src_in.filter(all_keys), keys, tracked)
-    labels.append(sources.select(F.when(F.col("__n_hist") == 0, "new_keys").when(F.col("__any_diff"), "changed_keys")
-                                 .alias("m")).filter(F.col("m").isNotNull()))
+    versions, new, changed = compare_with_current(history.filter(inside & F.col("scd_is_current") & all_keys),
+                                                  src_in.filter(all_keys), keys, tracked)
+    labels.append(new.select(F.lit("new_keys").alias("m")))
+    labels.append(changed.select(F.lit("changed_keys").alias("m")))
     labels.append(versions.select(F.when(F.col("__equal"), "unchanged_rows").when(~F.col("__has_src"), "dropped_rows")
                                   .alias("m")).filter(F.col("m").isNotNull()))
     allm = labels[0]
