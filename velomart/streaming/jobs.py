@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,8 +115,8 @@ def hourly_departures(stream: DataFrame) -> DataFrame:
     """Distinct trips started per hour and start station, repeats of a key counted once.
 
     Streaming deduplication keeps every key seen in state (a late repeat of a
-    key, however late, must still count once), so the state store should be
-    the RocksDB provider on large streams.
+    key, however late, must still count once); the session's RocksDB state
+    store keeps that state on local disk rather than in executor memory.
     """
     valid = stream.filter(text_to_timestamp("starttime").isNotNull() & F.col("bikeid").isNotNull()
                           & float_text_to_int("start_station_id").isNotNull())
@@ -125,16 +126,42 @@ def hourly_departures(stream: DataFrame) -> DataFrame:
         float_text_to_int("start_station_id").alias("start_station_id")).agg(F.count(F.lit(1)).alias("trips"))
 
 
+def merge_hourly_counts(spark: SparkSession, changed: DataFrame, table: str, run_id: str) -> None:
+    """Replace the counts of the changed (hour, station) groups in the day-partitioned result table.
+
+    `changed` holds each changed group's new total, so re-applying a batch
+    after a failure gives the same table.  Only the days the batch touched
+    are read and rewritten.
+    """
+    day = "__day"
+    staged = write_table(changed.withColumn(day, F.to_date("hour_start")), f"{table}__batch-{run_id}")
+    try:
+        current = spark.read.schema(staged.schema).parquet(table)
+    except AnalysisException:
+        rebalanced(staged, [day]).write.partitionBy(day).parquet(table)
+        return
+    touched = broadcast_key_set(staged.select(F.col(day).alias("__touched")).distinct())
+    old = current.join(touched, current[day] == touched["__touched"], "left_semi")
+    kept = old.join(staged.select("hour_start", "start_station_id"), ["hour_start", "start_station_id"], "left_anti")
+    merged = write_table(kept.unionByName(staged), f"{table}__merged-{run_id}", partition_by=[day])
+    overwrite_partitions(merged, table, [day])
+
+
 def stream_hourly_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming count of trips per hour and start station over the landed trip rows."""
+    """Streaming count of trips per hour and start station over the landed trip rows.
+
+    The aggregation runs in update mode: each micro-batch emits only the
+    groups whose count changed, and those are merged into the result table,
+    so a batch's cost follows what it touched, not the size of the result.
+    """
     work = new_work_dir(spark, "stream_departures")
     stream = file_stream(spark, tables_dir, _table_schema(spark, tables_dir, "trip_raw"), "trip_raw.parquet")
     out_path = f"{work}/hourly_departures"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        merge_hourly_counts(spark, batch, out_path, f"epoch-{epoch_id}")
 
-    q = (hourly_departures(stream).writeStream.outputMode("complete").foreachBatch(apply)
+    q = (hourly_departures(stream).writeStream.outputMode("update").foreachBatch(apply)
          .option("checkpointLocation", f"{work}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(out_path).select("hour_start", "start_station_id", F.col("trips").cast("long"))
