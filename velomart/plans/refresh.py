@@ -146,8 +146,9 @@ def snapshot_catchup(spark: SparkSession, tables_dir: str, run_ts: datetime = DE
     spec = [s for s in spec_rows(specs) if s["source_table_name"] == "trip_raw"][0]
     ts = sanitize_name(spec["timestamp_column_name"])
     keys = parse_key_list(spec["key_columns"])
-    source = load_bronze_trips(spark, tables_dir)
     work = new_work_dir(spark, "catchup")
+    # Every run reads bronze; derive it from the landed rows once.
+    source = write_table(load_bronze_trips(spark, tables_dir), f"{work}/bronze_trips")
     path = f"{work}/trip_history"
     hist = write_history(read_table(spark, tables_dir, "trip_history"), path, ts)
     target = source.agg(F.max(text_to_timestamp(ts)).alias("m")).collect()[0]["m"]

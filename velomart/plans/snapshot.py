@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType, TimestampNTZType
 
 from velomart.functions.scalar import text_to_timestamp
 from velomart.operators.scd2 import (TimeWindow, classify_changes, compare_with_current, make_window,
@@ -45,6 +46,20 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_history_schema(source: DataFrame) -> StructType:
+    """Schema of a stored history of `source`: SCD2 columns around the source's, then the event date.
+
+    Given explicitly, it also reads a history that is still empty (an empty
+    partitioned write leaves no data file to infer a schema from).
+    """
+    fields = {f.name: f for f in source.schema.fields}
+    fields.update({"scd_key": StructField("scd_key", StringType()),
+                   "scd_start_timestamp": StructField("scd_start_timestamp", TimestampNTZType()),
+                   "scd_end_timestamp": StructField("scd_end_timestamp", TimestampNTZType()),
+                   "scd_is_current": StructField("scd_is_current", BooleanType())})
+    return StructType([fields[c] for c in history_columns(source.columns)] + [StructField(EVENT_DATE, DateType())])
+
+
 def apply_window_to_table(spark: SparkSession, path: str, source: DataFrame, keys: list[str],
                           window: TimeWindow, run_ts: datetime, **kw) -> tuple[DataFrame, str]:
     """One windowed SCD2 run against a stored history, rewriting only the window's partitions.
@@ -55,8 +70,8 @@ def apply_window_to_table(spark: SparkSession, path: str, source: DataFrame, key
     overwrite cannot express, the whole table is written as a new version
     folder instead.  Returns the new history and the path that now holds it.
     """
-    table = spark.read.parquet(path)
-    schema = table.schema
+    schema = stored_history_schema(source)
+    table = spark.read.schema(schema).parquet(path)
     cols = [c for c in table.columns if c != EVENT_DATE]
     lo, hi = window.start.date(), window.end.date()
     covered = F.col(EVENT_DATE).between(F.lit(lo), F.lit(hi))
