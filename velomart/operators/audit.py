@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +24,8 @@ class ExecutionLog:
         self._last = datetime.min
 
     def _now(self) -> datetime:
-        now = max(datetime.now(UTC).replace(tzinfo=None), self._last)
+        # Strictly increasing within a run, so the log's order survives a coarse clock.
+        now = max(datetime.now(UTC).replace(tzinfo=None), self._last + timedelta(microseconds=1))
         self._last = now
         return now
 
