@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from velomart.functions.scalar import float_text_to_int, text_to_timestamp
 from velomart.operators.dedup import latest_per_key
-from velomart.operators.joins import broadcast_if_small, broadcast_key_set
+from velomart.operators.joins import broadcast_key_set
 from velomart.operators.scd2 import scd2_apply
 from velomart.plans import mart
 from velomart.plans.bronze import trip_files
@@ -76,11 +76,12 @@ def stream_fact_to(spark: SparkSession, source_dir: str, glob: str, landing: Dat
 
     Each micro-batch upserts bronze, re-stages the bronze dates it touched and
     replaces the fact partitions of their date keys.  Dates outside the
-    calendar share the NULL key, so touching one re-stages them all.
+    calendar share the NULL key, so touching one re-stages them all.  The
+    weather match derives its slot table from `dim` and checks its size
+    before broadcasting it.
     """
     bronze = TripBronze(spark, f"{root}/bronze")
     fact_path = f"{root}/fact_trips"
-    dim = broadcast_if_small(dim, 5_000_000)
     lo, hi = mart.CALENDAR_START, mart.CALENDAR_END
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
