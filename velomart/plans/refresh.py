@@ -20,7 +20,7 @@ from velomart.plans import mart
 from velomart.plans.bronze import load_bronze_trips, load_bronze_weather
 from velomart.plans.gold import Mart, weather_watermark_values
 from velomart.plans.incremental import load_fact_incremental
-from velomart.plans.snapshot import apply_window_to_table, write_history
+from velomart.plans.snapshot import EVENT_DATE, apply_window_to_table, stored_history_schema, write_history
 from velomart.plans.specs import SPEC_COLUMNS, spec_rows
 from velomart.plans.staging import DEFAULT_RUN_TS, stage_trips, stage_weather
 from velomart.session import new_work_dir
@@ -156,7 +156,10 @@ def snapshot_catchup(spark: SparkSession, tables_dir: str, run_ts: datetime = DE
     for i in range(max_runs):
         window = make_window(ts, cursor, spec["extract_range_in_days"])
         hist, path = apply_window_to_table(spark, path, source, keys, window, run_ts + timedelta(seconds=i))
-        newest = hist.agg(F.max(text_to_timestamp(ts)).alias("m")).collect()[0]["m"]
+        # Only event-date partitions from the cursor's day on can hold a newer time.
+        recent = spark.read.schema(stored_history_schema(source)).parquet(path).filter(
+            F.col(EVENT_DATE) >= F.lit(window.start.date()))
+        newest = recent.agg(F.max(text_to_timestamp(ts)).alias("m")).collect()[0]["m"]
         if newest is None or newest <= cursor or (target is not None and newest >= target):
             break
         cursor = newest
