@@ -15,6 +15,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomart.functions import scalar as fx
 from velomart.operators import watermarks as wm
 from velomart.operators.joins import broadcast_key_set
 from velomart.plans import mart
@@ -112,7 +113,11 @@ def restate_fact_days(spark: SparkSession, tables_dir: str, start: date = RESTAT
     work = new_work_dir(spark, "restate")
     fact_path = f"{work}/fact_trips"
     write_table(old.fact(), fact_path, partition_by=[DATE_KEY])
-    new = build_mart(spark, tables_dir, trip_history=merged_trip_history(spark, tables_dir, run_ts))
+    # The staged trip key holds the start time, so trips of other days never compete with those of the
+    # range: stage and match only the range, dated exactly as staging dates them.
+    start_date = fx.event_date(fx.to_timestamp_ms("starttime"))
+    merged = merged_trip_history(spark, tables_dir, run_ts)
+    new = build_mart(spark, tables_dir, trip_history=merged.filter(start_date.between(F.lit(start), F.lit(end))))
     days = day_set(day_keys(spark, start, end))
     new_fact = reload_days(mart.read_fact(spark, fact_path), new.trips(), days)
     return write_fact_days(spark, fact_path, new_fact, days, work)
