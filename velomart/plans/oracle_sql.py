@@ -9,6 +9,8 @@ date, ranked per trip, which the Spark plan avoids.
 
 from __future__ import annotations
 
+import re
+
 
 def with_ctes(ctes: list[tuple[str, str]], body: str) -> str:
     """Compose named sub-queries and a final SELECT into one statement."""
@@ -594,7 +596,6 @@ _TRIP_CHAIN = ["staged_typed", "staged_trips", "matched_trips", "banded_trips",
 
 def fact_ctes_over(history: str, prefix: str) -> list[tuple[str, str]]:
     """The trip chain (staging to fact) over another history table, its sub-queries renamed by `prefix`."""
-    import re
     chain = [("staged_typed", STAGED_TRIPS_TYPED_SQL), ("staged_trips", STAGED_TRIPS_SQL),
              ("matched_trips", MATCHED_TRIPS_SQL), ("banded_trips", BANDED_TRIPS_SQL), ("fact", FACT_TRIPS_SQL)]
     out = []
