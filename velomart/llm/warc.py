@@ -205,8 +205,8 @@ def read_captures(keys: DataFrame, folder: str, shards: list[tuple]) -> DataFram
         index = CaptureIndex(folder, shards)
         for batch in batches:
             found = pd.DataFrame([record for key in batch["key"] for record in index.records(key)],
-                                 columns=[field.split()[0] for field in RECORD_FIELDS.split(", ")])
-            yield found.astype({"refers_to": "Int64"})
+                                 columns=[field.split()[0] for field in RECORD_FIELDS.split(", ")], dtype=object)
+            yield found.astype({"refers_to": "Int64"})  # keeps large numbers exact beside nulls
 
     return (keys.select("key").distinct().repartitionByRange("key").sortWithinPartitions("key").mapInPandas(read, RECORD_FIELDS))
 
