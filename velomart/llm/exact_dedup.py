@@ -15,31 +15,39 @@ apart.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velomart.llm.storage import store
 from velomart.llm.texts import ascii_lower
 
-#: Leading bits of a hash value that the directory can tell apart; bounds it to a million slots.
-MAX_DEPTH = 20
+#: Doublings allowed beyond those that evenly spread hash values need.
+SPARE_DEPTH = 4
+
+
+def directory_depth(entries: int, bucket_rows: int) -> int:
+    """Leading bits of a hash value that the directory may tell apart, from 1 to 30."""
+    return min(max(math.ceil(math.log2(max(entries, 1) / bucket_rows)), 0) + SPARE_DEPTH, 30)
 
 
-def grow_directory(entries: DataFrame, bucket_rows: int) -> DataFrame:
+def grow_directory(entries: DataFrame, bucket_rows: int, max_depth: int) -> DataFrame:
     """Slots of the directory and the bucket each points to: slot, bucket, depth.
 
-    A bucket is named by its first slot; `depth` is how many leading bits its
-    hash values share.  A bucket of more than `bucket_rows` entries splits until
-    `MAX_DEPTH` bits are used up, and may stay larger after that.
+    A slot is the number that a hash value's first `max_depth` bits make.  A
+    bucket is named by its first slot; `depth` is how many leading bits its hash
+    values share.  A bucket of more than `bucket_rows` entries splits until
+    `max_depth` bits are used up, and may stay larger after that.
     """
     levels = (entries.groupBy("slot").agg(F.count(F.lit(1)).alias("entries"))
-              .select("slot", "entries", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))).alias("depth"))
-              .withColumn("prefix", F.expr(f"shiftright(slot, {MAX_DEPTH} - depth)")))
+              .select("slot", "entries", F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("depth"))
+              .withColumn("prefix", F.expr(f"shiftright(slot, {max_depth} - depth)")))
     fitting = (levels.groupBy("depth", "prefix").agg(F.sum("entries").alias("entries"))
-               .where((F.col("entries") <= bucket_rows) | (F.col("depth") == MAX_DEPTH)))
+               .where((F.col("entries") <= bucket_rows) | (F.col("depth") == max_depth)))
     return (levels.select("slot", "depth", "prefix").join(fitting.drop("entries"), ["depth", "prefix"])
             .groupBy("slot").agg(F.min(F.struct("depth", "prefix")).alias("leaf"))
-            .select("slot", F.expr(f"shiftleft(leaf.prefix, {MAX_DEPTH} - leaf.depth)").alias("bucket"),
+            .select("slot", F.expr(f"shiftleft(leaf.prefix, {max_depth} - leaf.depth)").alias("bucket"),
                     F.col("leaf.depth").alias("depth")))
 
 
@@ -58,9 +66,10 @@ def build_index(documents: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame
     entries = store(
         hashed(documents).groupBy("hash", "content")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("hash", F.sha2("content", 256).alias("text_sha256"), "keep_id", "group_size",
-                F.shiftrightunsigned("hash", 64 - MAX_DEPTH).cast("int").alias("slot")), "distinct-texts")
-    placed = entries.join(grow_directory(entries, bucket_rows), "slot")
+        .select("hash", F.sha2("content", 256).alias("text_sha256"), "keep_id", "group_size"), "distinct-texts")
+    depth = directory_depth(entries.count(), bucket_rows)
+    entries = entries.withColumn("slot", F.shiftrightunsigned("hash", 64 - depth).cast("int"))
+    placed = entries.join(grow_directory(entries, bucket_rows, depth), "slot")
     return store(placed.select("bucket", "hash", "text_sha256", "keep_id", "group_size")
                  .repartitionByRange("bucket", "hash").sortWithinPartitions("bucket", "hash"), "text-index")
 
