@@ -208,7 +208,9 @@ def read_captures(keys: DataFrame, folder: str, shards: list[tuple]) -> DataFram
                                  columns=[field.split()[0] for field in RECORD_FIELDS.split(", ")], dtype=object)
             yield found.astype({"refers_to": "Int64"})  # keeps large numbers exact beside nulls
 
-    return (keys.select("key").distinct().repartitionByRange("key").sortWithinPartitions("key").mapInPandas(read, RECORD_FIELDS))
+    # Keys are short but their records are not, so tasks are not merged by the size of their keys.
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (keys.select("key").distinct().repartitionByRange(tasks, "key").sortWithinPartitions("key").mapInPandas(read, RECORD_FIELDS))
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
