@@ -51,6 +51,8 @@ def drop_boilerplate(pages: DataFrame, max_share: float = 0.2, min_pages: int =
     lines = store(pages.select("page_id", F.coalesce(url_host(F.col("url")), F.lit("")).alias("host"),
                                text_lines(F.col("html")).alias("lines")), "page-lines")
     kept = F.filter("lines", lambda line: ~F.array_contains("common", F.xxhash64(line)))
-    return (lines.join(boilerplate(lines, max_share, min_pages), "host", "left")
+    # Once stored, the sets have a known size: Spark sends them to the pages if they are small enough.
+    common = store(boilerplate(lines, max_share, min_pages), "boilerplate")
+    return (lines.join(common, "host", "left")
             .select("page_id", "host", F.size("lines").alias("lines"), F.when(F.col("common").isNull(), F.col("lines")).otherwise(kept).alias("kept"))
             .select("page_id", "host", F.array_join("kept", "\n").alias("text"), "lines", (F.col("lines") - F.size("kept")).alias("lines_dropped")))
