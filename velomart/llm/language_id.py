@@ -7,9 +7,8 @@ last is estimated from all documents by grouped aggregation and smoothed in
 steps: a host with few documents leans on its domain, and a domain on the whole
 corpus.
 
-Letter statistics are fitted on `SAMPLE_DOCUMENTS` documents per declared
-language, those with the smallest hash values of doc_id; all else covers every
-document.  A further class, "other", expects all sequences equally and wins
+Letter statistics are fitted on about `SAMPLE_DOCUMENTS` documents per declared
+language, drawn by hash value of doc_id; all else covers every document.  A further class, "other", expects all sequences equally and wins
 where no known language fits.
 """
 
@@ -19,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -65,13 +64,15 @@ def count_sequences(texts: Iterator[bytes]) -> np.ndarray:
 def fit_letters(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> np.ndarray:
     """Log-likelihood of each sequence per class, fitted on a bounded sample of labelled documents."""
     labelled = documents.select("doc_id", "lang").where(F.col("lang").isin(*LANGUAGES))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sample = store(labelled.withColumn("rank", rank).where(F.col("rank") <= sample_documents).select("doc_id"), "language-sample")
+    shares = {row["lang"]: sample_documents / row["count"] for row in labelled.groupBy("lang").count().collect()}
+    share = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(value)) for lang, value in shares.items()), F.lit(0.0))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0 ** 53)
+    sample = store(labelled.where(draw < share).select("doc_id"), "language-sample")
 
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([(key[0], count_sequences(rows["text"]).tobytes())], columns=["lang", "counts"])
 
-    # The sample holds at most `sample_documents` numbers per language.
+    # The sample holds about `sample_documents` numbers per language, whatever the size of the corpus.
     texts = documents.join(F.broadcast(sample.distinct()), "doc_id").where(F.col("lang").isin(*LANGUAGES))
     fitted = {row["lang"]: np.frombuffer(row["counts"]) for row in
               texts.select("lang", F.col("text").cast("binary").alias("text")).groupBy("lang")
