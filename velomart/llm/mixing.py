@@ -60,9 +60,9 @@ def _factor(value: Column, factors: Mapping[str, float]) -> Column:
     return F.coalesce(*(F.when(value == name, F.lit(factor)) for name, factor in factors.items()), F.lit(0.0))
 
 
-def describe(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, source, language, topic and tokens; a null source is the empty one."""
-    return documents.select("doc_id", F.coalesce("source", F.lit("")).alias("source"),
+def describe(documents: DataFrame, *carried: Column) -> DataFrame:
+    """Per document: doc_id, source, language, topic, tokens and what else to carry; a null source is the empty one."""
+    return documents.select(*carried, "doc_id", F.coalesce("source", F.lit("")).alias("source"),
                             _listed(F.col("lang"), LANGUAGE_SHARES).alias("language"),
                             topic_of(F.col("text")).alias("topic"), token_estimate(F.col("text")).alias("tokens"))
 
@@ -142,5 +142,6 @@ def mix_documents(documents: DataFrame) -> DataFrame:
 
 def sample_documents(documents: DataFrame) -> DataFrame:
     """The sampled documents, with their columns as they were."""
-    left_out = mix_documents(documents).where(~F.col("sampled")).select("doc_id")
-    return documents.join(store(left_out, "not-sampled"), "doc_id", "left_anti").select(*documents.columns)
+    mix = rake(store(describe(documents), "described"))
+    # The factors travel to the documents: texts are read again but not shuffled.
+    return sampling(describe(documents, F.struct("*").alias("document")), mix).where("sampled").select("document.*")
