@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from velomart.functions.scalar import text_to_timestamp
 from velomart.operators import watermarks as wm
 from velomart.operators.audit import LOG_SCHEMA, ExecutionLog
-from velomart.operators.scd2 import make_window, parse_key_list, sanitize_columns, sanitize_name, scd2_initial
+from velomart.operators.scd2 import make_window, parse_key_list, sanitize_columns, sanitize_name, scd2_apply, scd2_initial
 from velomart.plans import mart
 from velomart.plans.bronze import load_bronze_trips, load_bronze_weather
 from velomart.plans.gold import Mart, weather_watermark_values
@@ -58,11 +58,11 @@ def snapshot_specs_run(spark: SparkSession, tables_dir: str, work: str, run_ts:
         if stored is not None:
             old = read_table(spark, tables_dir, stored)
             old = old.select(*history_columns([c for c in source.columns]))
-            write_history(old, path, ts)
             if window is not None:
+                write_history(old, path, ts)
                 hist, path = apply_window_to_table(spark, path, source, keys, window, run_ts)
             else:
-                hist = write_history(scd2_initial(source, keys, run_ts), path, ts)
+                hist = write_history(scd2_apply(old, source, keys, run_ts), path, ts)
         else:
             hist = write_history(scd2_initial(source, keys, run_ts, window), path, ts)
         paths[name] = path
@@ -135,12 +135,12 @@ def load_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path).filter(F.col("step_status").isin("STARTED", "SUCCESS", "FAILED"))
 
 
-def snapshot_catchup(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
-                     max_runs: int = 1000) -> DataFrame:
-    """Windowed trip snapshots, the cursor advanced after each, until history has caught up.
+def snapshot_catchup(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Windowed trip snapshots, one after another, until history has caught up with bronze.
 
-    Stops when the cursor reaches bronze's newest start time or stops moving
-    (a gap in the data longer than the window); returns the history.
+    Each window starts where the last one ended, or at the next start time in
+    bronze if there are none for a while; clock errors in the history do not
+    move it.  Returns the history.
     """
     specs = read_table(spark, tables_dir, "snapshot_specs")
     spec = [s for s in spec_rows(specs) if s["source_table_name"] == "trip_raw"][0]
@@ -151,16 +151,10 @@ def snapshot_catchup(spark: SparkSession, tables_dir: str, run_ts: datetime = DE
     source = write_table(load_bronze_trips(spark, tables_dir), f"{work}/bronze_trips")
     path = f"{work}/trip_history"
     hist = write_history(read_table(spark, tables_dir, "trip_history"), path, ts)
-    target = source.agg(F.max(text_to_timestamp(ts)).alias("m")).collect()[0]["m"]
-    cursor = spec["extract_timestamp_from"]
-    for i in range(max_runs):
-        window = make_window(ts, cursor, spec["extract_range_in_days"])
-        hist, path = apply_window_to_table(spark, path, source, keys, window, run_ts + timedelta(seconds=i))
-        # Only event-date partitions from the cursor's day on can hold a newer time.
-        recent = spark.read.schema(stored_history_schema(source)).parquet(path).filter(
-            F.col(EVENT_DATE) >= F.lit(window.start.date()))
-        newest = recent.agg(F.max(text_to_timestamp(ts)).alias("m")).collect()[0]["m"]
-        if newest is None or newest <= cursor or (target is not None and newest >= target):
-            break
-        cursor = newest
+    window, runs = make_window(ts, spec["extract_timestamp_from"], spec["extract_range_in_days"]), 0
+    while window is not None:
+        hist, path = apply_window_to_table(spark, path, source, keys, window, run_ts + timedelta(seconds=runs))
+        start = text_to_timestamp(ts)
+        following = source.where(start > F.lit(window.end).cast("timestamp_ntz")).agg(F.min(start)).first()[0]
+        window, runs = make_window(ts, following, spec["extract_range_in_days"]), runs + 1
     return hist

@@ -9,10 +9,12 @@ changes nothing either way.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.functions.scalar import text_to_timestamp
+from velomart.functions.scalar import text_to_timestamp, to_timestamp_ms
 from velomart.operators.dedup import drop_null_keys, latest_per_key
 from velomart.plans.bronze import trip_files, weather_winner_order
 from velomart.plans.ingest import BRONZE_DATE, TripBronze, _exists
@@ -38,7 +40,7 @@ def _epoch_done(bronze_log: str, spark: SparkSession, run_id: str) -> bool:
 
 
 def upsert_trip_batch(bronze: TripBronze, rows: DataFrame, landing: DataFrame, run_id: str) -> None:
-    """Upsert one batch of landed trip rows; within the batch the file latest in path order wins."""
+    """Upsert one batch of landed trip rows; of all files delivered so far, the latest in path order wins."""
     spark = bronze.spark
     if _epoch_done(bronze.load_log, spark, run_id):
         return
@@ -46,9 +48,10 @@ def upsert_trip_batch(bronze: TripBronze, rows: DataFrame, landing: DataFrame, r
     rows = rows.select(*TRIP_COLUMNS).join(order, F.col("meta_filename") == F.col("file_name"), "left").drop(
         "file_name")
     good, bad = drop_null_keys(rows, TRIP_KEYS)
-    append_rows(bad.select(*TRIP_COLUMNS, F.lit(run_id).alias("run_id")), bronze.quarantine)
+    if not _epoch_done(bronze.quarantine, spark, run_id):
+        append_rows(bad.select(*TRIP_COLUMNS, F.lit(run_id).alias("run_id")), bronze.quarantine)
     batch = latest_per_key(good, TRIP_KEYS, [F.col("__file_path").desc_nulls_last()], tie_break=TRIP_COLUMNS)
-    batch = batch.select(*TRIP_COLUMNS).withColumn(BRONZE_DATE, F.to_date(text_to_timestamp("starttime")))
+    batch = batch.select(*TRIP_COLUMNS).withColumn(BRONZE_DATE, F.to_date(to_timestamp_ms("starttime")))
     staging = f"{bronze.root}/_run-{run_id}"
     batch.write.mode("overwrite").parquet(staging)
     batch = spark.read.parquet(staging)
@@ -58,8 +61,10 @@ def upsert_trip_batch(bronze: TripBronze, rows: DataFrame, landing: DataFrame, r
     else:
         touched = batch.select(BRONZE_DATE).distinct()
         old = current.join(touched, current[BRONZE_DATE].eqNullSafe(touched[BRONZE_DATE]), "left_semi")
-        merged = old.join(batch.select(*TRIP_KEYS), TRIP_KEYS, "left_anti").unionByName(batch)
-        merged_path = f"{bronze.root}/_merged-{run_id}"
+        ranked = old.unionByName(batch).join(order, F.col("meta_filename") == F.col("file_name"), "left")
+        merged = latest_per_key(ranked, TRIP_KEYS, [F.col("__file_path").desc_nulls_last()], tie_break=TRIP_COLUMNS)
+        merged = merged.select(*current.columns)
+        merged_path = f"{bronze.root}/_merged-{run_id}-{uuid.uuid4().hex[:8]}"
         rebalanced(merged, [BRONZE_DATE]).write.partitionBy(BRONZE_DATE).parquet(merged_path)
         overwrite_partitions(spark.read.schema(current.schema).parquet(merged_path), bronze.table, [BRONZE_DATE])
     files = batch.select(F.col("meta_filename").alias("file_name")).distinct()
@@ -104,7 +109,8 @@ class WeatherBronze:
         if _epoch_done(self.log, spark, run_id):
             return
         good, bad = drop_null_keys(rows.select(*WEATHER_COLUMNS), WEATHER_KEYS)
-        append_rows(bad.withColumn("run_id", F.lit(run_id)), self.quarantine)
+        if not _epoch_done(self.quarantine, spark, run_id):
+            append_rows(bad.withColumn("run_id", F.lit(run_id)), self.quarantine)
         batch = good.withColumn(BRONZE_DATE, F.to_date(text_to_timestamp("time_readable")))
         staging = f"{self.root}/_run-{run_id}"
         batch.write.mode("overwrite").parquet(staging)
@@ -118,7 +124,7 @@ class WeatherBronze:
         if current is None:
             rebalanced(best, [BRONZE_DATE]).write.partitionBy(BRONZE_DATE).parquet(self.table)
         else:
-            merged_path = f"{self.root}/_merged-{run_id}"
+            merged_path = f"{self.root}/_merged-{run_id}-{uuid.uuid4().hex[:8]}"
             rebalanced(best, [BRONZE_DATE]).write.partitionBy(BRONZE_DATE).parquet(merged_path)
             overwrite_partitions(spark.read.schema(current.schema).parquet(merged_path), self.table, [BRONZE_DATE])
         append_rows(spark.createDataFrame([(run_id,)], "run_id string"), self.log)

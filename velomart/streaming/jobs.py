@@ -14,14 +14,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.functions.scalar import float_text_to_int, text_to_timestamp
+from velomart.functions.scalar import float_text_to_int, text_to_timestamp, to_timestamp_ms
 from velomart.operators.dedup import latest_per_key
 from velomart.operators.joins import broadcast_key_set
 from velomart.operators.scd2 import scd2_apply
 from velomart.plans import mart
 from velomart.plans.bronze import trip_files
 from velomart.plans.gold import build_mart
-from velomart.plans.ingest import BRONZE_DATE, TripBronze
+from velomart.plans.ingest import BRONZE_DATE, TripBronze, _exists
 from velomart.plans.snapshot import EVENT_DATE, with_event_date, write_history
 from velomart.plans.staging import DEFAULT_RUN_TS, TRIP_TIE_BREAK, cast_trips, derive_trips
 from velomart.session import new_work_dir
@@ -87,7 +87,7 @@ def stream_fact_to(spark: SparkSession, source_dir: str, glob: str, landing: Dat
     def apply(batch: DataFrame, epoch_id: int) -> None:
         run_id = f"epoch-{epoch_id}"
         upsert_trip_batch(bronze, batch, landing, run_id)
-        touched = batch.select(F.to_date(text_to_timestamp("starttime")).alias("__date")).distinct()
+        touched = batch.select(F.to_date(to_timestamp_ms("starttime")).alias("__date")).distinct()
         outside = F.col("__date").isNull() | ~F.col("__date").between(F.lit(lo), F.lit(hi))
         if not touched.filter(outside).isEmpty():
             every = bronze.read_with_dates().select(F.col(BRONZE_DATE).alias("__date")).distinct()
@@ -119,7 +119,7 @@ def hourly_departures(stream: DataFrame) -> DataFrame:
     key, however late, must still count once); the session's RocksDB state
     store keeps that state on local disk rather than in executor memory.
     """
-    valid = stream.filter(text_to_timestamp("starttime").isNotNull() & F.col("bikeid").isNotNull()
+    valid = stream.filter(text_to_timestamp("starttime").isNotNull() & float_text_to_int("bikeid").isNotNull()
                           & float_text_to_int("start_station_id").isNotNull())
     distinct = valid.dropDuplicates(["starttime", "bikeid"])
     return distinct.groupBy(
@@ -181,7 +181,8 @@ def stream_snapshot_to(spark: SparkSession, source_dir: str, glob: str | None, l
     """
     bronze = TripBronze(spark, f"{root}/bronze")
     hist_path = f"{root}/trip_history"
-    write_history(history.select(*history_columns(TRIP_COLUMNS)), hist_path, "starttime")
+    if not _exists(spark, hist_path):  # a restart goes on with the history it finds
+        write_history(history.select(*history_columns(TRIP_COLUMNS)), hist_path, "starttime")
     hist_schema = spark.read.parquet(hist_path).schema
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
