@@ -29,7 +29,12 @@ SCD_COLUMNS = ["scd_start_timestamp", "scd_end_timestamp", "scd_is_current"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One stored table, `<tables_dir>/<name>.parquet`."""
+    """One stored table, `<tables_dir>/<name>.parquet`.
+
+    Zone-less times keep their clock reading only in a UTC session, so every
+    job that reads tables pins it here.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

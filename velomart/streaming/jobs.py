@@ -38,16 +38,15 @@ def stream_ingest_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed trip rows into bronze trips, each file once."""
     work = new_work_dir(spark, "stream_trips")
     landing = read_table(spark, tables_dir, "landing_files")
-    bronze = stream_ingest_trips_to(spark, tables_dir, landing, f"{work}/bronze", f"{work}/_checkpoint",
-                                    glob="trip_raw.parquet", schema=_table_schema(spark, tables_dir, "trip_raw"))
+    bronze = stream_ingest_trips_to(spark, f"{tables_dir}/trip_raw.parquet", landing, f"{work}/bronze", f"{work}/_checkpoint",
+                                    schema=_table_schema(spark, tables_dir, "trip_raw"))
     return bronze.read().select(*TRIP_COLUMNS)
 
 
 def stream_ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed weather rows into bronze weather by observation time."""
     work = new_work_dir(spark, "stream_weather")
-    bronze = stream_ingest_weather_to(spark, tables_dir, f"{work}/bronze", f"{work}/_checkpoint",
-                                      glob="weather_raw.parquet",
+    bronze = stream_ingest_weather_to(spark, f"{tables_dir}/weather_raw.parquet", f"{work}/bronze", f"{work}/_checkpoint",
                                       schema=_table_schema(spark, tables_dir, "weather_raw"))
     return bronze.read().select(*WEATHER_COLUMNS)
 
@@ -70,7 +69,7 @@ def restage_bronze_dates(bronze: TripBronze, dates: DataFrame, landing: DataFram
     return derive_trips(best.drop("__file_path")).drop("scd_key")
 
 
-def stream_fact_to(spark: SparkSession, source_dir: str, glob: str, landing: DataFrame, dim: DataFrame,
+def stream_fact_to(spark: SparkSession, source_dir: str, glob: str | None, landing: DataFrame, dim: DataFrame,
                    root: str, schema) -> DataFrame:
     """Keep the trip fact current from a stream of landed trip rows against a static dimension.
 
@@ -108,7 +107,7 @@ def stream_fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trip fact kept current as landed trip rows stream in."""
     work = new_work_dir(spark, "stream_fact")
     dim = write_table(build_mart(spark, tables_dir).dim_weather, f"{work}/dim_weather")
-    return stream_fact_to(spark, tables_dir, "trip_raw.parquet", read_table(spark, tables_dir, "landing_files"),
+    return stream_fact_to(spark, f"{tables_dir}/trip_raw.parquet", None, read_table(spark, tables_dir, "landing_files"),
                           dim, work, _table_schema(spark, tables_dir, "trip_raw"))
 
 
@@ -156,7 +155,7 @@ def stream_hourly_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
     so a batch's cost follows what it touched, not the size of the result.
     """
     work = new_work_dir(spark, "stream_departures")
-    stream = file_stream(spark, tables_dir, _table_schema(spark, tables_dir, "trip_raw"), "trip_raw.parquet")
+    stream = file_stream(spark, f"{tables_dir}/trip_raw.parquet", _table_schema(spark, tables_dir, "trip_raw"))
     out_path = f"{work}/hourly_departures"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -211,6 +210,6 @@ def stream_snapshot_to(spark: SparkSession, source_dir: str, glob: str | None, l
 def stream_snapshot_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trip history kept current by streaming every landed trip file through SCD2."""
     work = new_work_dir(spark, "stream_snapshot")
-    return stream_snapshot_to(spark, tables_dir, "trip_raw.parquet", read_table(spark, tables_dir, "landing_files"),
+    return stream_snapshot_to(spark, f"{tables_dir}/trip_raw.parquet", None, read_table(spark, tables_dir, "landing_files"),
                               read_table(spark, tables_dir, "trip_history"), work, DEFAULT_RUN_TS,
                               _table_schema(spark, tables_dir, "trip_raw"))
