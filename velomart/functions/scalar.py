@@ -173,3 +173,8 @@ def wkt_point(lon, lat) -> Column:
 def scd_key(keys: list[str], epoch_ms: int) -> Column:
     """Key values and the run's epoch milliseconds joined by '-' (NULL parts skipped)."""
     return F.concat_ws("-", *[F.col(k).cast("string") for k in keys], F.lit(str(epoch_ms)))
+
+
+def text_point(lon, lat) -> Column:
+    """'POINT(lon lat)' of coordinate texts exactly as written; NULL if either is."""
+    return F.concat(F.lit("POINT("), _col(lon), F.lit(" "), _col(lat), F.lit(")"))

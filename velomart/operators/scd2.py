@@ -15,13 +15,11 @@ A run compares the source (one row per key) with the current versions:
 Closed versions and, for a windowed run, rows outside the window always pass
 through untouched.
 
-Plan shape: the source holds one row per key, so each current version takes
-a many-to-one left join to its source row (no fan-out; adaptive execution
-splits a key that holds a large share of the versions across tasks).  The
-replacement rows come from those pairs, deduplicated by key with partial
-aggregation before their shuffle, and new keys from an anti join against
-the distinct current keys.  A key with many current versions (a broken
-history) gets at most one new row.
+Plan shape: one full outer join by key pairs the current versions with the
+source, and each pair yields the versions that remain and open.  The current
+versions are numbered within their key on the way; the join reuses that
+shuffle.  A key with many current versions (a broken history) gets at most
+one new row.
 """
 
 from __future__ import annotations
@@ -29,12 +27,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velomart.functions.scalar import scd_key, text_to_timestamp
-from velomart.operators.joins import materialize
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -53,7 +52,7 @@ class TimeWindow:
     """
     column: str
     start: datetime
-    days: int
+    days: float
 
     @property
     def end(self) -> datetime:
@@ -114,48 +113,35 @@ def scd2_initial(source: DataFrame, keys: Sequence[str], run_ts: datetime,
     )
 
 
-def _keys_match(keys: Sequence[str], prefix: str) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & (F.col(k) == F.col(f"{prefix}{k}"))
-    return cond
+def compare_with_current(history_current: DataFrame, source: DataFrame, keys: Sequence[str],
+                         tracked: Sequence[str]) -> DataFrame:
+    """Pair current versions with the source: `version`, `source`, `equal`, `first` and `opens`.
 
+    There is a row per current version (`source` is NULL without a source row)
+    and one per source row without a version.  `equal` tells that all tracked
+    columns agree, NULL equal to NULL; `first` marks one version of each key;
+    `opens` is true once per key whose source row becomes a new version.
 
-def compare_with_current(history_current: DataFrame, source: DataFrame, keys: Sequence[str],
-                         tracked: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Tell each current version what the source holds, and find the source rows to open.
-
-    Returns (versions, new, changed):
-    * versions: every current version with `__has_src` and `__equal` (all
-      tracked columns equal, NULL equal to NULL);
-    * new: source rows whose key has no current version;
-    * changed: the source row of each key where at least one current version
-      differs from it (one row per key).
-
-    `changed` is taken from the joined (version, source) pairs and
-    deduplicated by key with partial aggregation, so a key with many
-    differing versions collapses before its shuffle; `new` is an anti join
-    against the distinct current keys.  The source takes part three times,
-    so it is computed once into the checkpoint folder (a deduplicated source
-    is a shuffle of everything landed; reading it back is far cheaper).
+    Either side is shuffled by key once.  A key with several current versions
+    opens one new version: if its versions differ among themselves, at least
+    one differs from the source, so its first version can tell alone.
     """
     keys, tracked = list(keys), list(tracked)
-    source = materialize(source)
-    src = source.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.struct(*[F.col(c) for c in tracked]).alias("__src"))
-    joined = history_current.join(src, _keys_match(keys, "__k_"), "left").drop(*[f"__k_{k}" for k in keys])
-    eq = F.lit(True)
-    for c in tracked:
-        eq = eq & F.col(c).eqNullSafe(F.col(f"__src.{c}"))
-    flagged = joined.withColumn("__has_src", F.col("__src").isNotNull()).withColumn(
-        "__equal", F.col("__has_src") & eq)
-    versions = flagged.drop("__src")
-    # Every pair of one key carries the same source row, so any of them will do.
-    changed = (flagged.filter(F.col("__has_src") & ~F.col("__equal"))
-               .groupBy(*[F.col(k).alias(f"__g_{k}") for k in keys]).agg(F.any_value("__src").alias("__src"))
-               .select("__src.*"))
-    current_keys = history_current.select(*[F.col(k).alias(f"__h_{k}") for k in keys]).distinct()
-    new = source.join(current_keys, _keys_match(keys, "__h_"), "left_anti")
-    return versions, new, changed
+    in_order = Window.partitionBy(*keys).orderBy("scd_key")
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = F.struct(*tracked)
+    versions = history_current.select(
+        *[F.col(k).alias(f"__h_{k}") for k in keys], F.struct(*history_current.columns).alias("version"),
+        (F.row_number().over(in_order) == 1).alias("first"),
+        (~F.min(values).over(whole_key).eqNullSafe(F.max(values).over(whole_key))).alias("__varied"))
+    rows = source.select(*[F.col(k).alias(f"__s_{k}") for k in keys],
+                         F.struct(*dict.fromkeys([*keys, *tracked])).alias("source"))
+    same_key = reduce(and_, [F.col(f"__h_{k}") == F.col(f"__s_{k}") for k in keys])
+    held, given = F.col("version").isNotNull(), F.col("source").isNotNull()
+    equal = reduce(and_, [F.col(f"version.{c}").eqNullSafe(F.col(f"source.{c}")) for c in tracked], held & given)
+    return (versions.join(rows, same_key, "full_outer").withColumn("equal", equal)
+            .select("version", "source", "equal", "first",
+                    (given & (~held | (F.col("first") & (F.col("__varied") | ~F.col("equal"))))).alias("opens")))
 
 
 def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_ts: datetime,
@@ -170,41 +156,33 @@ def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_t
     """
     if on_missing not in ("drop", "keep"):
         raise ValueError("on_missing must be 'drop' or 'keep'")
-    keys = list(keys)
-    tracked = [c for c in source.columns]
+    keys, tracked = list(keys), list(source.columns)
     out_cols = ["scd_key", *tracked, "scd_start_timestamp", "scd_end_timestamp", "scd_is_current"]
     history = history.select(*out_cols)
-    in_window = window.contains_or_false() if window is not None else F.lit(True)
-    current = F.col("scd_is_current")
-    part_of_run = current & in_window
-    passthrough = history.filter(~part_of_run)
-    run_rows = history.filter(part_of_run)
-    candidates = run_rows.filter(_all_set(keys))
-    null_key_rows = run_rows.filter(~_all_set(keys))
-    src = source.filter(_all_set(keys))
+    part_of_run = F.col("scd_is_current")
     if window is not None:
-        src = src.filter(window.contains_or_false())
-
-    versions, new, changed = compare_with_current(candidates, src, keys, tracked)
-    run_lit = F.lit(run_ts).cast("timestamp_ntz")
-    ms = epoch_ms(run_ts)
-    keep = F.col("__equal") | (~F.col("__has_src") & F.lit(on_missing == "keep"))
-    close = F.col("__has_src") & ~F.col("__equal")
-    kept_or_closed = versions.filter(keep | close).select(
-        "scd_key", *tracked, "scd_start_timestamp",
-        F.when(close, run_lit).otherwise(F.col("scd_end_timestamp")).alias("scd_end_timestamp"),
-        F.when(close, F.lit(False)).otherwise(F.col("scd_is_current")).alias("scd_is_current"))
-
-    def opened(rows: DataFrame, key_ms: int) -> DataFrame:
-        return rows.select(scd_key(keys, key_ms).alias("scd_key"), *tracked, run_lit.alias("scd_start_timestamp"),
-                           F.lit(None).cast("timestamp_ntz").alias("scd_end_timestamp"),
-                           F.lit(True).alias("scd_is_current"))
-
-    result = (passthrough.unionByName(kept_or_closed).unionByName(opened(new, ms))
-              .unionByName(opened(changed, ms + replacement_offset_ms)))
+        part_of_run = part_of_run & window.contains_or_false()
+        source = source.filter(window.contains_or_false())
+    stays = ~part_of_run
     if on_missing == "keep":
-        result = result.unionByName(null_key_rows)
-    return result
+        stays = stays | (part_of_run & ~_all_set(keys))
+
+    pairs = compare_with_current(history.filter(part_of_run & _all_set(keys)), source.filter(_all_set(keys)), keys, tracked)
+    run_time, ms = F.lit(run_ts).cast("timestamp_ntz"), epoch_ms(run_ts)
+    held, given = F.col("version").isNotNull(), F.col("source").isNotNull()
+    closes = held & given & ~F.col("equal")
+    keeps = held & (given | F.lit(on_missing == "keep"))
+    old = F.when(keeps, F.struct(
+        F.col("version.scd_key").alias("scd_key"), *[F.col(f"version.{c}").alias(c) for c in tracked],
+        F.col("version.scd_start_timestamp").alias("scd_start_timestamp"),
+        F.when(closes, run_time).otherwise(F.col("version.scd_end_timestamp")).alias("scd_end_timestamp"),
+        (~closes).alias("scd_is_current")))
+    source_keys = [f"source.{k}" for k in keys]
+    new = F.when(F.col("opens"), F.struct(
+        F.when(held, scd_key(source_keys, ms + replacement_offset_ms)).otherwise(scd_key(source_keys, ms)).alias("scd_key"),
+        *[F.col(f"source.{c}").alias(c) for c in tracked], run_time.alias("scd_start_timestamp"),
+        F.lit(None).cast("timestamp_ntz").alias("scd_end_timestamp"), F.lit(True).alias("scd_is_current")))
+    return history.filter(stays).unionByName(pairs.select(F.inline(F.array_compact(F.array(old, new)))))
 
 
 def classify_changes(history: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -213,19 +191,15 @@ def classify_changes(history: DataFrame, source: DataFrame, keys: Sequence[str],
 
     History side: current versions with every key part set.  'unchanged' means
     every current version equals the source row in all tracked columns.
-    Aggregates per key (partial aggregation before the shuffle).
     """
     keys = list(keys)
     tracked = list(tracked or source.columns)
-    cur = history.filter(F.col("scd_is_current") & _all_set(keys))
-    src = source.filter(_all_set(keys))
-    versions, new, _ = compare_with_current(cur, src, keys, tracked)
-    held = versions.groupBy(*keys).agg(F.max(F.col("__has_src")).alias("__in_src"),
-                                       F.min(F.col("__equal").cast("int")).alias("__all_equal"))
-    label = (F.when(~F.col("__in_src"), "missing").when(F.col("__all_equal") == 1, "unchanged")
-             .otherwise("changed"))
-    return held.select(*keys, label.alias("change")).unionByName(
-        new.select(*keys, F.lit("new").alias("change")))
+    current = history.filter(F.col("scd_is_current") & _all_set(keys)).select(*dict.fromkeys(["scd_key", *keys, *tracked]))
+    pairs = compare_with_current(current, source.filter(_all_set(keys)), keys, tracked)
+    label = (F.when(F.col("version").isNull(), "new").when(F.col("source").isNull(), "missing")
+             .when(F.col("opens"), "changed").otherwise("unchanged"))
+    return pairs.filter(F.col("version").isNull() | F.col("first")).select(
+        *[F.coalesce(f"version.{k}", f"source.{k}").alias(k) for k in keys], label.alias("change"))
 
 
 def rows_valid_at(history: DataFrame, t: datetime) -> DataFrame:

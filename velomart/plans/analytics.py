@@ -175,3 +175,28 @@ def weather_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = stats.join(mode, [stats[k].eqNullSafe(mode[k]) for k in keys], "left")
     return joined.select(*[stats[k] for k in keys], "observations", "min_celsius", "max_celsius", "avg_celsius",
                          "avg_humidity", F.col("m.weather_main").alias("main_condition"))
+
+
+def bike_moves(bronze: DataFrame) -> DataFrame:
+    """Bikes carried between stations without a ride, per station and month: moved_away and moved_here.
+
+    A bike was moved if a trip starts elsewhere than its previous trip ended.
+    A bike makes few trips a day, so the trips of one bike fit a task; they
+    are narrowed to four columns before they are sorted.
+    """
+    trips = bronze.select(
+        fx.float_text_to_int("bikeid").alias("bike"), fx.text_to_timestamp("starttime").alias("start"), "starttime", "bikeid",
+        fx.float_text_to_int("start_station_id").alias("from_station"), fx.float_text_to_int("end_station_id").alias("to_station")
+    ).filter(F.col("bike").isNotNull() & F.col("start").isNotNull())
+    before = F.lag("to_station").over(Window.partitionBy("bike").orderBy("start", "starttime", "bikeid"))
+    moves = trips.withColumn("left_at", before).filter(F.col("left_at") != F.col("from_station"))
+    one, none = F.lit(1), F.lit(0)
+    ends = F.array(F.struct(F.col("left_at").alias("station_id"), one.alias("away"), none.alias("here")),
+                   F.struct(F.col("from_station").alias("station_id"), none.alias("away"), one.alias("here")))
+    return (moves.select(fx.year_month("start").alias("month"), F.inline(ends)).groupBy("station_id", "month")
+            .agg(F.sum("away").alias("moved_away"), F.sum("here").alias("moved_here")))
+
+
+def station_bike_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes moved away from and to each station per month, from bronze trips."""
+    return bike_moves(load_bronze_trips(spark, tables_dir))

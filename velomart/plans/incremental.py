@@ -10,6 +10,7 @@ recomputes the same days and repairs the load.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,12 @@ from pyspark.sql import functions as F
 
 from velomart.functions import scalar as fx
 from velomart.operators import watermarks as wm
-from velomart.operators.joins import broadcast_key_set
 from velomart.plans import mart
 from velomart.plans.gold import build_mart, fact_watermark_values
 from velomart.plans.snapshot import merged_trip_history
 from velomart.plans.staging import DEFAULT_RUN_TS
 from velomart.session import new_work_dir
-from velomart.sources.sinks import overwrite_partitions, write_table
+from velomart.sources.sinks import in_partitions, partition_values, replace_partitions, write_table
 from velomart.sources.tables import read_table
 
 DATE_KEY = "dim_date_id_trip"
@@ -43,45 +43,15 @@ def day_keys(spark: SparkSession, start: date, end: date) -> DataFrame:
     return mart.dim_date(spark, start, end).select(F.col("dim_date_id").alias(DATE_KEY))
 
 
-def day_set(days: DataFrame) -> DataFrame:
-    """The distinct date keys of `days` as column `__day`, stored once and size-checked for broadcast."""
-    return broadcast_key_set(days.select(F.col(DATE_KEY).alias("__day")).distinct())
+def reload_days(spark: SparkSession, fact_path: str, trips: DataFrame, days: Collection, work: str) -> DataFrame:
+    """Recompute the fact's partitions of `days` (None: outside the calendar) from all trips of those days.
 
-
-def reload_days(fact: DataFrame, trips: DataFrame, days: DataFrame) -> DataFrame:
-    """Fact rows of other days unchanged, plus the full aggregate of the trips of `days`.
-
-    `days` is a key set from `day_set` (stored once, broadcast only after its
-    row count is checked).  Matching is NULL-safe so the NULL date key
-    reloads too.
-    """
-    kept = fact.join(days, fact[DATE_KEY].eqNullSafe(days["__day"]), "left_anti")
-    fresh = mart.fact_trips(trips.join(days, trips[DATE_KEY].eqNullSafe(days["__day"]), "left_semi"))
-    return kept.select(*mart.FACT_COLUMNS).unionByName(fresh.select(*mart.FACT_COLUMNS))
-
-
-def write_fact_days(spark: SparkSession, fact_path: str | None, new_fact: DataFrame, days: DataFrame | None,
-                    work: str) -> DataFrame:
-    """Persist a reloaded fact, replacing only the reloaded date partitions.
-
-    The reloaded rows are written to a folder of this run first.  Dynamic
-    overwrite cannot empty a partition, so when a reloaded day has no rows
-    left (or no fact table exists yet) the whole fact is written as a new
-    version; the returned frame reads whichever table holds the result.
-    `days` is a key set from `day_set`.
+    The reloaded rows are written to a folder of this run first; the files of
+    other days stay as they are, even when a reloaded day has no trips left.
     """
-    def new_version() -> DataFrame:
-        return write_table(new_fact, f"{work}/fact_trips-{uuid.uuid4().hex[:12]}", partition_by=[DATE_KEY])
-
-    if fact_path is None:
-        return new_version()
-    reloaded = new_fact.join(days, new_fact[DATE_KEY].eqNullSafe(days["__day"]), "left_semi")
-    staging = f"{work}/fact_reload-{uuid.uuid4().hex[:12]}"
-    staged = write_table(reloaded, staging, partition_by=[DATE_KEY])
-    emptied = days.join(staged.select(DATE_KEY).distinct(), days["__day"].eqNullSafe(staged[DATE_KEY]), "left_anti")
-    if not emptied.isEmpty():
-        return new_version()
-    overwrite_partitions(staged.select(*mart.FACT_COLUMNS), fact_path, [DATE_KEY])
+    fresh = mart.fact_trips(trips.where(in_partitions(DATE_KEY, days)))
+    staged = write_table(fresh, f"{work}/fact_reload-{uuid.uuid4().hex[:12]}", partition_by=[DATE_KEY])
+    replace_partitions(staged, fact_path, DATE_KEY, days)
     return mart.read_fact(spark, fact_path)
 
 
@@ -91,16 +61,13 @@ def load_fact_incremental(spark: SparkSession, fact_path: str | None, trips: Dat
 
     Returns (fact, watermarks).  With no fact table yet every day is loaded.
     """
-    mark = wm.watermark_of(marks, "fact_trips")
-    days = touched_days(trips, mark)
-    if extra_days is not None:
-        days = days.unionByName(extra_days.select(DATE_KEY)).distinct()
     if fact_path is None:
-        written = write_fact_days(spark, None, mart.fact_trips(trips), None, work)
+        written = write_table(mart.fact_trips(trips), f"{work}/fact_trips", partition_by=[DATE_KEY])
     else:
-        days = day_set(days)
-        new_fact = reload_days(mart.read_fact(spark, fact_path), trips, days)
-        written = write_fact_days(spark, fact_path, new_fact, days, work)
+        days = partition_values(touched_days(trips, wm.watermark_of(marks, "fact_trips")), DATE_KEY)
+        if extra_days is not None:
+            days |= partition_values(extra_days, DATE_KEY)
+        written = reload_days(spark, fact_path, trips, days, work)
     new_marks = write_table(wm.commit_watermarks(marks, fact_watermark_values(written), run_ts),
                             f"{work}/extract_marks-{uuid.uuid4().hex[:12]}")
     return written, new_marks
@@ -113,14 +80,11 @@ def restate_fact_days(spark: SparkSession, tables_dir: str, start: date = RESTAT
     work = new_work_dir(spark, "restate")
     fact_path = f"{work}/fact_trips"
     write_table(old.fact(), fact_path, partition_by=[DATE_KEY])
-    # The staged trip key holds the start time, so trips of other days never compete with those of the
-    # range: stage and match only the range, dated exactly as staging dates them.
-    start_date = fx.event_date(fx.to_timestamp_ms("starttime"))
-    merged = merged_trip_history(spark, tables_dir, run_ts)
-    new = build_mart(spark, tables_dir, trip_history=merged.filter(start_date.between(F.lit(start), F.lit(end))))
-    days = day_set(day_keys(spark, start, end))
-    new_fact = reload_days(mart.read_fact(spark, fact_path), new.trips(), days)
-    return write_fact_days(spark, fact_path, new_fact, days, work)
+    # The trip key holds the start time, so trips of other days never compete with those of the
+    # range: merge, stage and match only the range, dated exactly as staging dates them.
+    in_range = fx.event_date(fx.to_timestamp_ms("starttime")).between(F.lit(start), F.lit(end))
+    new = build_mart(spark, tables_dir, trip_history=merged_trip_history(spark, tables_dir, run_ts, only=in_range))
+    return reload_days(spark, fact_path, new.trips(), partition_values(day_keys(spark, start, end), DATE_KEY), work)
 
 
 def lookback_fact_reload(spark: SparkSession, tables_dir: str, lookback_days: int = LOOKBACK_DAYS,
@@ -131,11 +95,13 @@ def lookback_fact_reload(spark: SparkSession, tables_dir: str, lookback_days: in
     fact_path = f"{work}/fact_trips"
     write_table(old.fact(), fact_path, partition_by=[DATE_KEY])
     marks = read_table(spark, tables_dir, "extract_marks")
-    mark = wm.watermark_of(marks, "fact_trips")
-    last = mark.date()
-    extra = day_keys(spark, last - timedelta(days=lookback_days - 1), last)
-    new = build_mart(spark, tables_dir, trip_history=merged_trip_history(spark, tables_dir, run_ts))
-    fact, _ = load_fact_incremental(spark, fact_path, new.trips(), marks, run_ts, work, extra_days=extra)
+    last = wm.watermark_of(marks, "fact_trips").date()
+    first = last - timedelta(days=lookback_days - 1)
+    # No calendar day before the look-back is reloaded.  Trips outside the calendar share one key and all take part.
+    settled = fx.event_date(fx.to_timestamp_ms("starttime")).between(F.lit(mart.CALENDAR_START), F.lit(first - timedelta(days=1)))
+    history = merged_trip_history(spark, tables_dir, run_ts, only=~F.coalesce(settled, F.lit(False)))
+    fact, _ = load_fact_incremental(spark, fact_path, build_mart(spark, tables_dir, trip_history=history).trips(), marks, run_ts,
+                                    work, extra_days=day_keys(spark, first, last))
     return fact
 
 

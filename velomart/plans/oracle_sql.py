@@ -697,3 +697,57 @@ SELECT p.bronze_lakehouse_name, p.silver_warehouse_name, p.source_table_name, p.
 FROM snapshot_specs p LEFT JOIN cursors c ON c.t = p.source_table_name
 """)
 ORACLE_SQL["snapshot_all_specs"] = SNAPSHOT_ALL_SPECS_SQL
+
+
+#: Published tables with their rows, repeated keys and fact rows without a dimension row.
+PUBLISH_GOLD_SQL = """
+SELECT 'dim_date' AS table_name, count(*) AS row_count, count(*) - count(DISTINCT dim_date_id) AS duplicate_keys,
+       CAST(NULL AS BIGINT) AS rows_without_day, CAST(NULL AS BIGINT) AS rows_without_weather FROM calendar
+UNION ALL
+SELECT 'dim_weather', (SELECT count(*) FROM dim_weather),
+       (SELECT count(*) FROM (SELECT 1 FROM dim_weather GROUP BY scd_dim_weather_id HAVING count(*) > 1)), NULL, NULL
+UNION ALL
+SELECT 'fact_trips', (SELECT count(*) FROM fact), 0,
+       (SELECT count(*) FROM fact WHERE dim_date_id_trip IS NULL OR dim_date_id_trip NOT IN (SELECT dim_date_id FROM calendar)),
+       (SELECT count(*) FROM fact WHERE scd_dim_weather_id IS NULL
+                                     OR scd_dim_weather_id NOT IN (SELECT scd_dim_weather_id FROM dim_weather))
+"""
+
+#: Trip points with the coordinate texts as stored.
+TRIP_POINTS_SQL = STAGED_TRIPS_TYPED_SQL.replace(
+    "scd_start_timestamp\nFROM", "scd_start_timestamp,\n       'POINT(' || t.start_station_longitude || ' ' || t.start_station_latitude || ')' AS start_location,"
+    "\n       'POINT(' || t.end_station_longitude || ' ' || t.end_station_latitude || ')' AS end_location\nFROM").replace(
+    "FROM trip_history WHERE", "FROM trip_history t WHERE")
+
+#: Current versions put in order; each but the last ends where the next starts.
+REPAIR_HISTORY_SQL = f"""
+WITH rows AS (SELECT DISTINCT {", ".join(_HCOLS)} FROM trip_history),
+ranked AS (
+  SELECT *, lead(scd_start_timestamp) OVER w AS next_start, row_number() OVER w < count(*) OVER (PARTITION BY starttime, bikeid) AS closed
+  FROM rows WHERE scd_is_current AND starttime IS NOT NULL AND bikeid IS NOT NULL
+  WINDOW w AS (PARTITION BY starttime, bikeid ORDER BY scd_start_timestamp NULLS FIRST, scd_key NULLS FIRST)
+)
+SELECT * FROM rows WHERE (scd_is_current AND starttime IS NOT NULL AND bikeid IS NOT NULL) IS NOT TRUE
+UNION
+SELECT {", ".join(_HCOLS[:-2])}, CASE WHEN closed THEN next_start ELSE scd_end_timestamp END, NOT closed FROM ranked
+"""
+
+#: Trips that start elsewhere than the bike's previous trip ended.
+BIKE_MOVES_SQL = f"""
+SELECT station_id, month, CAST(sum(away) AS BIGINT) AS moved_away, CAST(sum(1 - away) AS BIGINT) AS moved_here FROM (
+  SELECT unnest([left_at, from_station]) AS station_id, unnest([1, 0]) AS away, strftime(start, '%Y%m') AS month FROM (
+    SELECT *, lag(to_station) OVER (PARTITION BY bike ORDER BY start, starttime, bikeid) AS left_at FROM (
+      SELECT {_int("bikeid")} AS bike, TRY_CAST(starttime AS TIMESTAMP) AS start, starttime, bikeid,
+             {_int("start_station_id")} AS from_station, {_int("end_station_id")} AS to_station FROM bronze_trips)
+    WHERE bike IS NOT NULL AND start IS NOT NULL) WHERE left_at <> from_station)
+GROUP BY station_id, month
+"""
+
+ORACLE_SQL.update({
+    "publish_gold_tables": with_ctes(FACT_CTES, PUBLISH_GOLD_SQL),
+    "export_trip_points": with_ctes([("typed", TRIP_POINTS_SQL)], f"""
+SELECT bike_id, start_time, stop_time, start_station_id, start_location, end_station_id, end_location FROM typed
+QUALIFY row_number() OVER (PARTITION BY start_time, bike_id ORDER BY scd_start_timestamp DESC NULLS LAST, {_TRIP_TIE}) = 1"""),
+    "repair_trip_history": REPAIR_HISTORY_SQL,
+    "station_bike_moves": with_ctes(_BRONZE, BIKE_MOVES_SQL),
+})

@@ -52,7 +52,8 @@ def snapshot_specs_run(spark: SparkSession, tables_dir: str, work: str, run_ts:
         keys = parse_key_list(spec["key_columns"])
         ts = sanitize_name(spec["timestamp_column_name"]) if spec["timestamp_column_name"] else None
         window = make_window(ts, spec["extract_timestamp_from"], spec["extract_range_in_days"])
-        source = sanitize_columns(bronze_source(spark, tables_dir, name))
+        # Stored once: the run reads it several times, and its rows are counted for the log.
+        source = write_table(sanitize_columns(bronze_source(spark, tables_dir, name)), f"{work}/bronze/{name}")
         path = f"{work}/history/{name}"
         stored = STORED_HISTORIES.get(name)
         if stored is not None:
@@ -60,7 +61,7 @@ def snapshot_specs_run(spark: SparkSession, tables_dir: str, work: str, run_ts:
             old = old.select(*history_columns([c for c in source.columns]))
             if window is not None:
                 write_history(old, path, ts)
-                hist, path = apply_window_to_table(spark, path, source, keys, window, run_ts)
+                hist = apply_window_to_table(spark, path, source, keys, window, run_ts)
             else:
                 hist = write_history(scd2_apply(old, source, keys, run_ts), path, ts)
         else:
@@ -83,6 +84,12 @@ def snapshot_specs_run(spark: SparkSession, tables_dir: str, work: str, run_ts:
     return result, paths
 
 
+def snapshot_counts(spark: SparkSession, work: str, paths: dict[str, str]) -> dict[str, dict[str, int]]:
+    """Bronze rows read and history rows written per snapshot table, for the execution log."""
+    return {"rows_read": {name: spark.read.parquet(f"{work}/bronze/{name}").count() for name in paths},
+            "rows_written": {name: spark.read.parquet(path).count() for name, path in paths.items()}}
+
+
 def snapshot_all_specs(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Snapshot every active spec table, then advance each spec's cursor; returns the spec table."""
     work = new_work_dir(spark, "snapshot_all")
@@ -90,7 +97,7 @@ def snapshot_all_specs(spark: SparkSession, tables_dir: str, run_ts: datetime =
     with log.step("SNAPSHOT_ALL_SPECS") as ctx:
         specs, paths = snapshot_specs_run(spark, tables_dir, work, run_ts, log)
         specs = write_table(specs, f"{work}/snapshot_specs")
-        ctx.update({name: spark.read.parquet(p).count() for name, p in paths.items()})
+        ctx.update(snapshot_counts(spark, work, paths))
     return specs
 
 
@@ -106,20 +113,22 @@ def refresh_mart_run(spark: SparkSession, tables_dir: str, run_ts: datetime = DE
     with log.step("SNAPSHOT_ALL_SPECS") as ctx:
         specs, paths = snapshot_specs_run(spark, tables_dir, work, run_ts, log)
         write_table(specs, f"{work}/snapshot_specs")
-        ctx["histories"] = sorted(paths)
+        ctx.update(snapshot_counts(spark, work, paths))
     trip_history = spark.read.parquet(paths["trip_raw"]).drop("scd_event_date")
     weather_history = spark.read.parquet(paths["weather_raw"]).drop("scd_event_date")
     marks = read_table(spark, tables_dir, "extract_marks")
     with log.step("LOAD_DIM_WEATHER") as ctx:
+        calendar = write_table(mart.dim_date(spark), f"{work}/gold/dim_date")
         dim = write_table(mart.dim_weather(stage_weather(weather_history)), f"{work}/gold/dim_weather")
-        marks = write_table(wm.commit_watermarks(marks, weather_watermark_values(weather_history), run_ts),
-                            f"{work}/extract_marks-weather")
-        ctx["rows_written"] = dim.count()
+        values = weather_watermark_values(weather_history).unionByName(calendar.agg(
+            F.lit("dim_date").alias("entity_name"), F.max("date").cast("timestamp_ntz").alias("new_timestamp")))
+        marks = write_table(wm.commit_watermarks(marks, values, run_ts), f"{work}/extract_marks-dimensions")
+        ctx.update(rows_read=weather_history.count(), rows_written=dim.count())
     with log.step("LOAD_FACT_TRIPS") as ctx:
         m = Mart(staged=stage_trips(trip_history), weather_history=weather_history, dim_weather=dim,
-                 dim_date=mart.dim_date(spark))
+                 dim_date=calendar)
         fact, marks = load_fact_incremental(spark, gold_fact_path, m.trips(), marks, run_ts, f"{work}/gold")
-        ctx["rows_written"] = fact.count()
+        ctx.update(rows_read=trip_history.count(), rows_written=fact.count())
     return fact, f"{work}/execution_log"
 
 
@@ -153,7 +162,7 @@ def snapshot_catchup(spark: SparkSession, tables_dir: str, run_ts: datetime = DE
     hist = write_history(read_table(spark, tables_dir, "trip_history"), path, ts)
     window, runs = make_window(ts, spec["extract_timestamp_from"], spec["extract_range_in_days"]), 0
     while window is not None:
-        hist, path = apply_window_to_table(spark, path, source, keys, window, run_ts + timedelta(seconds=runs))
+        hist = apply_window_to_table(spark, path, source, keys, window, run_ts + timedelta(seconds=runs))
         start = text_to_timestamp(ts)
         following = source.where(start > F.lit(window.end).cast("timestamp_ntz")).agg(F.min(start)).first()[0]
         window, runs = make_window(ts, following, spec["extract_range_in_days"]), runs + 1

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType, TimestampNTZType
 
@@ -22,7 +24,7 @@ from velomart.plans.bronze import bronze_weather, load_bronze_trips
 from velomart.plans.specs import spec_row
 from velomart.plans.staging import DEFAULT_RUN_TS, weather_history_initial
 from velomart.session import new_work_dir
-from velomart.sources.sinks import overwrite_partitions, rebalanced, write_table
+from velomart.sources.sinks import partition_values, replace_partitions, write_table
 from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_KEYS, history_columns, read_table
 
 EVENT_DATE = "scd_event_date"
@@ -42,10 +44,6 @@ def write_history(history: DataFrame, path: str, ts_column: str | None) -> DataF
     return written.select(*cols)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def stored_history_schema(source: DataFrame) -> StructType:
     """Schema of a stored history of `source`: SCD2 columns around the source's, then the event date.
 
@@ -61,37 +59,20 @@ def stored_history_schema(source: DataFrame) -> StructType:
 
 
 def apply_window_to_table(spark: SparkSession, path: str, source: DataFrame, keys: list[str],
-                          window: TimeWindow, run_ts: datetime, **kw) -> tuple[DataFrame, str]:
+                          window: TimeWindow, run_ts: datetime, **kw) -> DataFrame:
     """One windowed SCD2 run against a stored history, rewriting only the window's partitions.
 
-    The run's new partitions are first written to a folder of this run (so the
-    table is never overwritten while being read), then swapped in with a dynamic
-    partition overwrite.  If a covered date would become empty, which dynamic
-    overwrite cannot express, the whole table is written as a new version
-    folder instead.  Returns the new history and the path that now holds it.
+    The run's new partitions are first written to a folder of this run, so the
+    table is never overwritten while being read.  Returns the new history.
     """
     schema = stored_history_schema(source)
     table = spark.read.schema(schema).parquet(path)
     cols = [c for c in table.columns if c != EVENT_DATE]
-    lo, hi = window.start.date(), window.end.date()
-    covered = F.col(EVENT_DATE).between(F.lit(lo), F.lit(hi))
-    old_slice = table.filter(covered)
-    new_slice = with_event_date(scd2_apply(old_slice.select(*cols), source, keys, run_ts, window, **kw),
-                                window.column)
-    staging = f"{path.rstrip('/')}__run-{uuid.uuid4().hex[:12]}"
-    rebalanced(new_slice, [EVENT_DATE]).write.mode("overwrite").partitionBy(EVENT_DATE).parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
-    # A covered date the run leaves empty cannot be cleared by a dynamic overwrite.
-    emptied = old_slice.select(EVENT_DATE).distinct().join(
-        staged.select(F.col(EVENT_DATE).alias("__kept")).distinct(),
-        F.col(EVENT_DATE).eqNullSafe(F.col("__kept")), "left_anti")
-    if not emptied.isEmpty():
-        version = f"{path.rstrip('/')}__v-{uuid.uuid4().hex[:12]}"
-        full = table.filter(~covered | F.col(EVENT_DATE).isNull()).unionByName(staged.select(*table.columns))
-        rebalanced(full, [EVENT_DATE]).write.partitionBy(EVENT_DATE).parquet(version)
-        return spark.read.schema(schema).parquet(version).select(*cols), version
-    overwrite_partitions(staged.select(*table.columns), path, [EVENT_DATE])
-    return spark.read.schema(schema).parquet(path).select(*cols), path
+    covered = table.filter(F.col(EVENT_DATE).between(F.lit(window.start.date()), F.lit(window.end.date())))
+    new = with_event_date(scd2_apply(covered.select(*cols), source, keys, run_ts, window, **kw), window.column)
+    staged = write_table(new.select(*table.columns), f"{path.rstrip('/')}__run-{uuid.uuid4().hex[:12]}", partition_by=[EVENT_DATE])
+    replace_partitions(staged, path, EVENT_DATE, partition_values(covered, EVENT_DATE))
+    return spark.read.schema(schema).parquet(path).select(*cols)
 
 
 # Jobs over a folder of stored tables -------------------------------------------------------------
@@ -116,14 +97,19 @@ def snapshot_trips_window(spark: SparkSession, tables_dir: str, run_ts: datetime
     path = f"{work}/trip_history"
     write_history(read_table(spark, tables_dir, "trip_history").select(*history_columns(TRIP_COLUMNS)),
                   path, "starttime")
-    hist, _ = apply_window_to_table(spark, path, load_bronze_trips(spark, tables_dir), TRIP_KEYS, window, run_ts)
-    return hist
+    return apply_window_to_table(spark, path, load_bronze_trips(spark, tables_dir), TRIP_KEYS, window, run_ts)
 
 
-def merged_trip_history(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Merge-form SCD2 of all bronze trips: no window, absent keys stay current."""
+def merged_trip_history(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
+                        only: Column | None = None) -> DataFrame:
+    """Merge-form SCD2 of all bronze trips: no window, absent keys stay current.
+
+    `only` restricts history and bronze alike; as a condition on the key's
+    columns it leaves every version of a key in or out.
+    """
+    only = F.lit(True) if only is None else only
     hist = read_table(spark, tables_dir, "trip_history").select(*history_columns(TRIP_COLUMNS))
-    return scd2_apply(hist, load_bronze_trips(spark, tables_dir), TRIP_KEYS, run_ts, window=None,
+    return scd2_apply(hist.filter(only), load_bronze_trips(spark, tables_dir).filter(only), TRIP_KEYS, run_ts, window=None,
                       on_missing="keep", replacement_offset_ms=0)
 
 
@@ -151,29 +137,20 @@ METRIC_NAMES = ["source_in_window", "source_outside_window", "history_outside_wi
 
 def change_metrics(history: DataFrame, source: DataFrame, keys: list[str], window: TimeWindow) -> DataFrame:
     """What one windowed run reads, inserts, versions, keeps and drops, as one row of counts."""
-    tracked = list(source.columns)
-    inside = window.contains_or_false()
-    all_keys = F.lit(True)
-    for k in keys:
-        all_keys = all_keys & F.col(k).isNotNull()
-    src_in = source.filter(inside)
-    labels = [
-        src_in.select(F.lit("source_in_window").alias("m")),
-        source.filter(~inside).select(F.lit("source_outside_window").alias("m")),
-        history.filter(~inside).select(F.lit("history_outside_window").alias("m")),
-        history.filter(inside & F.col("scd_is_current") & ~all_keys).select(F.lit("dropped_rows").alias("m")),
+    inside, current = window.contains_or_false(), F.col("scd_is_current")
+    all_keys = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    pairs = compare_with_current(history.filter(inside & current & all_keys).select("scd_key", *source.columns),
+                                 source.filter(inside & all_keys), keys, source.columns)
+    held = F.col("version").isNotNull()
+    counts = [
+        source.agg(F.count_if(inside).alias("source_in_window"), F.count_if(~inside).alias("source_outside_window")),
+        history.agg(F.count_if(~inside).alias("history_outside_window"),
+                    F.count_if(inside & current & ~all_keys).alias("dropped_rows")),
+        pairs.agg(F.count_if(~held).alias("new_keys"), F.count_if(held & F.col("opens")).alias("changed_keys"),
+                  F.count_if("equal").alias("unchanged_rows"), F.count_if(F.col("source").isNull()).alias("dropped_rows")),
     ]
-    versions, new, changed = compare_with_current(history.filter(inside & F.col("scd_is_current") & all_keys),
-                                                  src_in.filter(all_keys), keys, tracked)
-    labels.append(new.select(F.lit("new_keys").alias("m")))
-    labels.append(changed.select(F.lit("changed_keys").alias("m")))
-    labels.append(versions.select(F.when(F.col("__equal"), "unchanged_rows").when(~F.col("__has_src"), "dropped_rows")
-                                  .alias("m")).filter(F.col("m").isNotNull()))
-    allm = labels[0]
-    for part in labels[1:]:
-        allm = allm.unionByName(part)
-    return allm.agg(*[F.sum((F.col("m") == n).cast("long")).alias(n) for n in METRIC_NAMES]).select(
-        *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in METRIC_NAMES])
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    return rows.agg(*[F.sum(name).alias(name) for name in METRIC_NAMES])
 
 
 def snapshot_change_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,3 +225,26 @@ def apply_weather_revisions(history: DataFrame, raw_weather: DataFrame, window:
     """Version the weather history with bronze weather rebuilt from every delivered file."""
     return scd2_apply(history, bronze_weather(raw_weather), WEATHER_KEYS, run_ts, window=window)
 
+
+def repair_current_versions(history: DataFrame, keys: list[str]) -> DataFrame:
+    """The history without double rows and with one current version per key.
+
+    Of a key's current versions the one that started last stays; each earlier
+    one is closed at the start of the next.  Rows with a NULL key part and
+    closed versions stay as they are, and a second repair changes nothing.
+    """
+    rows = history.distinct()
+    competes = F.coalesce(reduce(and_, [F.col(k).isNotNull() for k in keys], F.col("scd_is_current")), F.lit(False))
+    following = F.lead(F.struct("scd_start_timestamp")).over(Window.partitionBy(*keys).orderBy("scd_start_timestamp", "scd_key"))
+    ranked = rows.filter(competes).withColumn("__next", following)
+    closed = F.col("__next").isNotNull()
+    repaired = ranked.withColumns({
+        "scd_end_timestamp": F.when(closed, F.col("__next.scd_start_timestamp")).otherwise(F.col("scd_end_timestamp")),
+        "scd_is_current": ~closed}).drop("__next")
+    return rows.filter(~competes).unionByName(repaired).distinct()
+
+
+def repair_trip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored trip history repaired and written anew."""
+    history = read_table(spark, tables_dir, "trip_history").select(*history_columns(TRIP_COLUMNS))
+    return write_history(repair_current_versions(history, TRIP_KEYS), f"{new_work_dir(spark, 'repaired')}/trip_history", "starttime")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions import scalar as fx
@@ -16,6 +16,8 @@ from velomart.operators.dedup import latest_per_key
 from velomart.operators.scd2 import TimeWindow, make_window, scd2_initial
 from velomart.plans.bronze import bronze_weather
 from velomart.plans.specs import spec_row
+from velomart.session import new_work_dir
+from velomart.sources.sinks import write_table
 from velomart.sources.tables import WEATHER_KEYS, read_table
 
 #: Run time of the nightly refresh the stored tables describe.
@@ -28,8 +30,8 @@ TYPED_TRIP_COLUMNS = [
 ]
 
 
-def cast_trips(df: DataFrame) -> DataFrame:
-    """Types and renames raw trip text; the end station id comes from its own column."""
+def cast_trips(df: DataFrame, *carried: Column) -> DataFrame:
+    """Types and renames raw trip text, with what else to carry; the end station id comes from its own column."""
     return df.select(
         fx.float_text_to_int("tripduration").alias("trip_duration_seconds"),
         fx.to_timestamp_ms("starttime").alias("start_time"),
@@ -48,6 +50,7 @@ def cast_trips(df: DataFrame) -> DataFrame:
         fx.float_text_to_int("gender").alias("gender_code"),
         F.col("scd_key"),
         F.col("scd_start_timestamp"),
+        *carried,
     )
 
 
@@ -157,3 +160,16 @@ def stage_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_weather_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_weather(spark, tables_dir).select(*STAGED_WEATHER_OUTPUT)
+
+
+def trip_points(history: DataFrame) -> DataFrame:
+    """Each staged trip with its start and end as map points, the coordinates written as stored."""
+    points = {f"{end}_location": fx.text_point(f"{end}_station_longitude", f"{end}_station_latitude") for end in ("start", "end")}
+    typed = cast_trips(history.filter(F.col("scd_is_current")), *[point.alias(name) for name, point in points.items()])
+    return dedup_trips(typed).select("bike_id", "start_time", "stop_time", "start_station_id", "start_location",
+                                     "end_station_id", "end_location")
+
+
+def export_trip_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips' map points, written as a table for mapping tools."""
+    return write_table(trip_points(read_table(spark, tables_dir, "trip_history")), f"{new_work_dir(spark, 'export')}/trip_points")

@@ -8,9 +8,10 @@ go to a new version folder and readers switch to it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -46,6 +47,30 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def read_table_at(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+def partition_values(df: DataFrame, column: str) -> set:
+    """The distinct values of a partition column: control data, as short as the table's list of partitions."""
+    return {row[0] for row in df.select(column).distinct().collect()}
+
+
+def in_partitions(column: str, values: Collection) -> Column:
+    """Whether a row lies in one of the given partitions, None standing for NULL.
+
+    The values are literals, so a scan lists and reads those partitions only.
+    """
+    inside = F.col(column).isin([value for value in values if value is not None])
+    return inside | F.col(column).isNull() if None in values else inside
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: Collection) -> None:
+    """Make `df` all that the stored table holds in the given partitions; the files of others stay as they are.
+
+    A dynamic overwrite replaces only partitions that it has rows for, so a
+    partition that loses all its rows is overwritten on its own with none.
+    """
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).where(in_partitions(column, values))
+    emptied = partition_values(stored, column) - partition_values(df, column)
+    overwrite_partitions(df, path, [column])
+    nothing = df.sparkSession.createDataFrame([], df.drop(column).schema)
+    for value in emptied:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={folder}")

@@ -14,11 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.functions.scalar import text_to_timestamp, to_timestamp_ms
+from velomart.functions.scalar import text_to_timestamp
 from velomart.operators.dedup import drop_null_keys, latest_per_key
-from velomart.plans.bronze import trip_files, weather_winner_order
-from velomart.plans.ingest import BRONZE_DATE, TripBronze, _exists
-from velomart.sources.sinks import append_rows, overwrite_partitions, rebalanced
+from velomart.plans.bronze import weather_winner_order
+from velomart.plans.ingest import BRONZE_DATE, TripBronze, _exists, run_recorded
+from velomart.sources.sinks import append_rows, in_partitions, overwrite_partitions, partition_values, rebalanced
 from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, WEATHER_KEYS
 
 
@@ -33,44 +33,14 @@ def file_stream(spark: SparkSession, source_dir: str, schema, glob: str | None =
     return reader.parquet(source_dir)
 
 
-def _epoch_done(bronze_log: str, spark: SparkSession, run_id: str) -> bool:
-    if not _exists(spark, bronze_log):
-        return False
-    return not spark.read.parquet(bronze_log).filter(F.col("run_id") == run_id).isEmpty()
-
-
 def upsert_trip_batch(bronze: TripBronze, rows: DataFrame, landing: DataFrame, run_id: str) -> None:
-    """Upsert one batch of landed trip rows; of all files delivered so far, the latest in path order wins."""
-    spark = bronze.spark
-    if _epoch_done(bronze.load_log, spark, run_id):
+    """Upsert one batch of landed trip rows once; a replayed batch that was finished is skipped."""
+    if run_recorded(bronze.spark, bronze.load_log, run_id):
         return
-    order = trip_files(landing).groupBy("file_name").agg(F.max("file_path").alias("__file_path"))
-    rows = rows.select(*TRIP_COLUMNS).join(order, F.col("meta_filename") == F.col("file_name"), "left").drop(
-        "file_name")
-    good, bad = drop_null_keys(rows, TRIP_KEYS)
-    if not _epoch_done(bronze.quarantine, spark, run_id):
-        append_rows(bad.select(*TRIP_COLUMNS, F.lit(run_id).alias("run_id")), bronze.quarantine)
-    batch = latest_per_key(good, TRIP_KEYS, [F.col("__file_path").desc_nulls_last()], tie_break=TRIP_COLUMNS)
-    batch = batch.select(*TRIP_COLUMNS).withColumn(BRONZE_DATE, F.to_date(to_timestamp_ms("starttime")))
-    staging = f"{bronze.root}/_run-{run_id}"
-    batch.write.mode("overwrite").parquet(staging)
-    batch = spark.read.parquet(staging)
-    current = bronze.read_with_dates()
-    if current is None:
-        rebalanced(batch, [BRONZE_DATE]).write.partitionBy(BRONZE_DATE).parquet(bronze.table)
-    else:
-        touched = batch.select(BRONZE_DATE).distinct()
-        old = current.join(touched, current[BRONZE_DATE].eqNullSafe(touched[BRONZE_DATE]), "left_semi")
-        ranked = old.unionByName(batch).join(order, F.col("meta_filename") == F.col("file_name"), "left")
-        merged = latest_per_key(ranked, TRIP_KEYS, [F.col("__file_path").desc_nulls_last()], tie_break=TRIP_COLUMNS)
-        merged = merged.select(*current.columns)
-        merged_path = f"{bronze.root}/_merged-{run_id}-{uuid.uuid4().hex[:8]}"
-        rebalanced(merged, [BRONZE_DATE]).write.partitionBy(BRONZE_DATE).parquet(merged_path)
-        overwrite_partitions(spark.read.schema(current.schema).parquet(merged_path), bronze.table, [BRONZE_DATE])
-    files = batch.select(F.col("meta_filename").alias("file_name")).distinct()
-    log = files.select(F.col("file_name").alias("file_path"), F.lit(run_id).alias("run_id"),
-                       F.current_timestamp().cast("timestamp_ntz").alias("loaded_at"))
-    append_rows(log, bronze.load_log)
+    bronze.upsert(rows, landing, run_id)
+    files = rows.select(F.col("meta_filename").alias("file_path")).distinct()
+    append_rows(files.select("file_path", F.lit(run_id).alias("run_id"),
+                             F.current_timestamp().cast("timestamp_ntz").alias("loaded_at")), bronze.load_log)
 
 
 def stream_ingest_trips_to(spark: SparkSession, source_dir: str, landing: DataFrame, bronze_root: str,
@@ -106,10 +76,10 @@ class WeatherBronze:
     def upsert(self, rows: DataFrame, run_id: str) -> None:
         """Rows compete with bronze by modification time, then row number; replays change nothing."""
         spark = self.spark
-        if _epoch_done(self.log, spark, run_id):
+        if run_recorded(spark, self.log, run_id):
             return
         good, bad = drop_null_keys(rows.select(*WEATHER_COLUMNS), WEATHER_KEYS)
-        if not _epoch_done(self.quarantine, spark, run_id):
+        if not run_recorded(spark, self.quarantine, run_id):
             append_rows(bad.withColumn("run_id", F.lit(run_id)), self.quarantine)
         batch = good.withColumn(BRONZE_DATE, F.to_date(text_to_timestamp("time_readable")))
         staging = f"{self.root}/_run-{run_id}"
@@ -117,8 +87,7 @@ class WeatherBronze:
         batch = spark.read.parquet(staging)
         current = self.read()
         if current is not None:
-            touched = batch.select(BRONZE_DATE).distinct()
-            old = current.join(touched, current[BRONZE_DATE].eqNullSafe(touched[BRONZE_DATE]), "left_semi")
+            old = current.where(in_partitions(BRONZE_DATE, partition_values(batch, BRONZE_DATE)))
             batch = old.unionByName(batch)
         best = latest_per_key(batch, WEATHER_KEYS, weather_winner_order(), tie_break=WEATHER_COLUMNS)
         if current is None:

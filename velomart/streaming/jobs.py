@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from velomart.functions.scalar import float_text_to_int, text_to_timestamp, to_timestamp_ms
 from velomart.operators.dedup import latest_per_key
-from velomart.operators.joins import broadcast_key_set
 from velomart.operators.scd2 import scd2_apply
 from velomart.plans import mart
 from velomart.plans.bronze import trip_files
@@ -25,7 +24,7 @@ from velomart.plans.ingest import BRONZE_DATE, TripBronze, _exists
 from velomart.plans.snapshot import EVENT_DATE, with_event_date, write_history
 from velomart.plans.staging import DEFAULT_RUN_TS, TRIP_TIE_BREAK, cast_trips, derive_trips
 from velomart.session import new_work_dir
-from velomart.sources.sinks import overwrite_partitions, rebalanced, write_table
+from velomart.sources.sinks import in_partitions, overwrite_partitions, partition_values, rebalanced, write_table
 from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, history_columns, read_table
 from velomart.streaming.ingest import (file_stream, stream_ingest_trips_to, stream_ingest_weather_to,
                                        upsert_trip_batch)
@@ -58,8 +57,7 @@ def restage_bronze_dates(bronze: TripBronze, dates: DataFrame, landing: DataFram
     (start_time, bike_id), the row from the file later in landing order wins.
     """
     rows = bronze.read_with_dates()
-    dates = broadcast_key_set(dates)
-    rows = rows.join(dates, rows[BRONZE_DATE].eqNullSafe(dates["__date"]), "left_semi")
+    rows = rows.where(in_partitions(BRONZE_DATE, partition_values(dates, "__date")))
     versioned = rows.withColumn("scd_key", F.col("meta_filename")).withColumn(
         "scd_start_timestamp", F.lit(None).cast("timestamp_ntz"))
     order = trip_files(landing).groupBy("file_name").agg(F.max("file_path").alias("__file_path"))
@@ -140,8 +138,7 @@ def merge_hourly_counts(spark: SparkSession, changed: DataFrame, table: str, run
     except AnalysisException:
         rebalanced(staged, [day]).write.partitionBy(day).parquet(table)
         return
-    touched = broadcast_key_set(staged.select(F.col(day).alias("__touched")).distinct())
-    old = current.join(touched, current[day] == touched["__touched"], "left_semi")
+    old = current.where(in_partitions(day, partition_values(staged, day)))
     kept = old.join(staged.select("hour_start", "start_station_id"), ["hour_start", "start_station_id"], "left_anti")
     merged = write_table(kept.unionByName(staged), f"{table}__merged-{run_id}", partition_by=[day])
     overwrite_partitions(merged, table, [day])
@@ -189,10 +186,8 @@ def stream_snapshot_to(spark: SparkSession, source_dir: str, glob: str | None, l
         upsert_trip_batch(bronze, batch, landing, run_id)
         keys = batch.filter(F.col("starttime").isNotNull() & F.col("bikeid").isNotNull()).select(*TRIP_KEYS).distinct()
         source = bronze.read().join(keys, TRIP_KEYS, "left_semi")
-        dates = broadcast_key_set(
-            with_event_date(keys, "starttime").select(F.col(EVENT_DATE).alias("__date")).distinct())
         table = spark.read.schema(hist_schema).parquet(hist_path)
-        old = table.join(dates, table[EVENT_DATE].eqNullSafe(dates["__date"]), "left_semi")
+        old = table.where(in_partitions(EVENT_DATE, partition_values(with_event_date(keys, "starttime"), EVENT_DATE)))
         new = scd2_apply(old.drop(EVENT_DATE), source, TRIP_KEYS, run_ts + timedelta(seconds=epoch_id),
                          on_missing="keep", replacement_offset_ms=0)
         staging = f"{root}/_history-{run_id}"
