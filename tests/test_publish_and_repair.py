@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from velomart.plans import analytics, publish, snapshot, staging
+from velomart.plans import analytics, publish, reports, snapshot, staging
+from velomart.plans.gold import build_mart
 from velomart.plans.oracle_sql import ORACLE_SQL
 from velomart.session import new_work_dir
 from velomart.sources.sinks import replace_partitions, write_table
@@ -42,3 +43,10 @@ def test_emptied_partitions_leave_the_files_of_others_alone(spark):
     replace_partitions(fresh, path, "day", {"a", "b", None})
     assert {(r.n, r.day) for r in spark.read.schema(rows.schema).parquet(path).collect()} == {(5, "a"), (3, "c")}
     assert files()["c"] == before["c"]
+
+
+@pytest.mark.parametrize("report", [reports.report_trips_by_weather, reports.report_trips_trend, reports.report_kpis])
+def test_reports_read_a_published_star(spark, sf_small, report):
+    built, folder = build_mart(spark, sf_small), new_work_dir(spark, "published")
+    publish.publish_star(built.dim_date, built.dim_weather, built.fact(), folder)
+    assert_same(report(spark, folder), sf_small, ORACLE_SQL[report.__name__])

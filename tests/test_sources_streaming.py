@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from velomart.plans.bronze import bronze_trips, bronze_weather
-from velomart.sources.csv import csv_scan_glob, file_lineage, read_landed_trips
+from velomart.sources.csv import csv_scan, csv_scan_glob, read_landed_trips
 from velomart.sources.tables import TRIP_COLUMNS, WEATHER_COLUMNS
 from velomart.streaming.ingest import stream_ingest_trips_to, stream_ingest_weather_to
 
@@ -24,18 +24,21 @@ def test_csv_binds_by_header_and_keeps_names(spark):
     with open(f"{root}/2019/05/rides a+b.csv", "w") as fh:
         fh.write('bikeid,starttime,start station name\n7,2019-05-01 10:00:00.0000,"Main St, \\"North\\""\n')
     with open(f"{root}/2019/rides_c.csv", "w") as fh:
-        fh.write("bikeid,starttime,start station name\n8,2019-05-02 11:00:00.0000,Elm\n")
+        fh.write('"Start_Station Name",bikeid,tip,starttime\nElm,8,1.5,2019-05-02 11:00:00.0000\n')
     with open(f"{root}/2019/header_only.csv", "w") as fh:
         fh.write("bikeid,starttime,start station name\n")
     with open(f"{root}/manifest.json", "w") as fh:
         fh.write("{}")
-    df = file_lineage(csv_scan_glob(spark, root, "*.csv", ["bikeid", "starttime", "start station name"]))
-    rows = sorted((r["bikeid"], r["starttime"], r["start station name"], r["meta_filename"]) for r in df.collect())
+    with open(f"{root}/2019/short.csv", "w") as fh:
+        fh.write("starttime\n2019-05-03 12:00:00.0000\n")
+    df = csv_scan_glob(spark, root, ["bikeid", "starttime", "start station name"], file_name="meta_filename")
+    rows = sorted((tuple(r) for r in df.collect()), key=lambda row: row[1])
     assert rows == [("7", "2019-05-01 10:00:00.0000", 'Main St, "North"', "rides a+b.csv"),
-                    ("8", "2019-05-02 11:00:00.0000", "Elm", "rides_c.csv")]
-    assert read_landed_trips(spark, root, ["bikeid", "starttime", "start station name"]).count() == 2
+                    ("8", "2019-05-02 11:00:00.0000", "Elm", "rides_c.csv"),
+                    (None, "2019-05-03 12:00:00.0000", None, "short.csv")]
+    assert read_landed_trips(spark, root, ["bikeid", "starttime", "start station name"]).count() == 3
     with pytest.raises(Exception):
-        csv_scan_glob(spark, root, "*.csv", ["starttime", "bikeid", "start station name"]).collect()
+        csv_scan(spark, f"{root}/2019/rides_c.csv", ["starttime", "bikeid", "start station name"]).collect()
 
 
 def _landing(spark, names):

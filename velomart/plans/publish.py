@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.plans import mart
-from velomart.plans.gold import build_mart
+from velomart.plans.gold import Mart, build_mart
 from velomart.session import new_work_dir
 from velomart.sources.sinks import write_table
+from velomart.sources.tables import table_exists
 
 #: Key of each published table.
 STAR_KEYS = {"dim_date": ["dim_date_id"], "dim_weather": ["scd_dim_weather_id"], "fact_trips": mart.FACT_KEYS}
@@ -27,6 +30,26 @@ def publish_star(dim_date: DataFrame, dim_weather: DataFrame, fact: DataFrame, f
     }
 
 
+@dataclass
+class PublishedStar:
+    """The published tables, with the same names as the frames of a mart that is still to be built."""
+    dim_date: DataFrame
+    dim_weather: DataFrame
+    stored_fact: DataFrame
+
+    def fact(self) -> DataFrame:
+        return self.stored_fact
+
+
+def open_star(spark: SparkSession, folder: str) -> PublishedStar | Mart:
+    """The star published under `folder`, or else the one that the bronze tables stored there give."""
+    if not table_exists(spark, f"{folder}/fact_trips"):  # written last, so the dimensions are there too
+        return build_mart(spark, folder)
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return PublishedStar(*(spark.read.parquet(f"{folder}/{name}") for name in ("dim_date", "dim_weather")),
+                         mart.read_fact(spark, f"{folder}/fact_trips"))
+
+
 def check_star(star: dict[str, DataFrame]) -> DataFrame:
     """One row per table: its rows, its repeated keys, and the fact rows that no dimension row explains."""
     def count_keys(name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 #: The 16 text columns of a landed trip row, in file order.
@@ -38,6 +39,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at `path`."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def history_columns(tracked: list[str]) -> list[str]:
     """Column order of an SCD2 history table over `tracked` columns."""
     return ["scd_key", *tracked, *SCD_COLUMNS]

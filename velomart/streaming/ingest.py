@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from velomart.functions.scalar import text_to_timestamp
 from velomart.operators.dedup import drop_null_keys, latest_per_key
 from velomart.plans.bronze import weather_winner_order
-from velomart.plans.ingest import BRONZE_DATE, TripBronze, _exists, run_recorded
+from velomart.plans.ingest import BRONZE_DATE, TripBronze, run_recorded
 from velomart.sources.sinks import append_rows, in_partitions, overwrite_partitions, partition_values, rebalanced
-from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, WEATHER_KEYS
+from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, WEATHER_KEYS, table_exists
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
@@ -68,7 +68,7 @@ class WeatherBronze:
         self.table, self.log, self.quarantine = f"{self.root}/weather", f"{self.root}/_batches", f"{self.root}/_quarantine"
 
     def read(self) -> DataFrame | None:
-        if not _exists(self.spark, self.table):
+        if not table_exists(self.spark, self.table):
             return None
         schema = "{}, {} date".format(", ".join(f"`{c}` string" for c in WEATHER_COLUMNS), BRONZE_DATE)
         return self.spark.read.schema(schema).parquet(self.table)

@@ -20,12 +20,12 @@ from velomart.operators.scd2 import scd2_apply
 from velomart.plans import mart
 from velomart.plans.bronze import trip_files
 from velomart.plans.gold import build_mart
-from velomart.plans.ingest import BRONZE_DATE, TripBronze, _exists
+from velomart.plans.ingest import BRONZE_DATE, TripBronze
 from velomart.plans.snapshot import EVENT_DATE, with_event_date, write_history
 from velomart.plans.staging import DEFAULT_RUN_TS, TRIP_TIE_BREAK, cast_trips, derive_trips
 from velomart.session import new_work_dir
 from velomart.sources.sinks import in_partitions, overwrite_partitions, partition_values, rebalanced, write_table
-from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, history_columns, read_table
+from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, history_columns, read_table, table_exists
 from velomart.streaming.ingest import (file_stream, stream_ingest_trips_to, stream_ingest_weather_to,
                                        upsert_trip_batch)
 
@@ -177,7 +177,7 @@ def stream_snapshot_to(spark: SparkSession, source_dir: str, glob: str | None, l
     """
     bronze = TripBronze(spark, f"{root}/bronze")
     hist_path = f"{root}/trip_history"
-    if not _exists(spark, hist_path):  # a restart goes on with the history it finds
+    if not table_exists(spark, hist_path):  # a restart goes on with the history it finds
         write_history(history.select(*history_columns(TRIP_COLUMNS)), hist_path, "starttime")
     hist_schema = spark.read.parquet(hist_path).schema
 
