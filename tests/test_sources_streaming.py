@@ -121,3 +121,19 @@ def test_stream_snapshot_versions_per_batch(spark):
     assert [r["scd_is_current"] for r in rows if r["bikeid"] == "2"] == [True]
     # A key absent from every batch keeps its version untouched.
     assert [(r["scd_key"], r["scd_is_current"]) for r in rows if r["bikeid"] == "9"] == [("k9", True)]
+
+
+def test_second_checkpoint_over_a_filled_table_loads_its_files(spark):
+    work = tempfile.mkdtemp(prefix="velomart-second-")
+    landing = _landing(spark, ["a.csv", "b.csv"])
+    weather_schema = ", ".join(f"`{c}` string" for c in WEATHER_COLUMNS)
+    for n, name in enumerate(["a.csv", "b.csv"]):
+        trips = [_trip(f"2019-05-0{n + 1} 10:00:00.0000", "1", file=name), _trip(None, "3", file=name)]
+        spark.createDataFrame(trips, RAW_TRIP_SCHEMA).write.parquet(f"{work}/trips-{n}")
+        weather = [{"time_readable": time, "metadata_filename": name} for time in (f"2019-05-0{n + 1} 10:00:00", None)]
+        spark.createDataFrame(weather, weather_schema).write.parquet(f"{work}/weather-{n}")
+        bronze = stream_ingest_trips_to(spark, f"{work}/trips-{n}", landing, f"{work}/bronze", f"{work}/trips-checkpoint-{n}")
+        observed = stream_ingest_weather_to(spark, f"{work}/weather-{n}", f"{work}/observed", f"{work}/weather-checkpoint-{n}")
+    assert {r.meta_filename for r in bronze.read().collect()} == {"a.csv", "b.csv"}
+    assert {r.metadata_filename for r in observed.read().collect()} == {"a.csv", "b.csv"}
+    assert spark.read.parquet(bronze.quarantine).count() == spark.read.parquet(observed.quarantine).count() == 2

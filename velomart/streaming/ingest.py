@@ -2,14 +2,17 @@
 
 The file source's checkpoint records which files were processed, so a stop
 and restart neither skips nor reloads a file.  Every micro-batch is applied
-with `foreachBatch` and recorded by its epoch in the table's load log; a
+with `foreachBatch` and recorded in the table's load log by its stream and epoch; a
 replayed epoch is skipped, and the upsert itself is idempotent, so a replay
-changes nothing either way.
+changes nothing either way.  A new checkpoint is a new stream: its epochs start
+at 0 again, and all of them are loaded.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,22 @@ def file_stream(spark: SparkSession, source_dir: str, schema, glob: str | None =
     return reader.parquet(source_dir)
 
 
+def run_batches(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, str], None]) -> None:
+    """Apply every batch landed so far (available-now trigger), each with a run id of its own.
+
+    The id joins the stream's, which its checkpoint keeps over restarts, and the
+    epoch: a replayed batch has the same one, and no batch of another checkpoint.
+    """
+    stream_id = Future()  # known once the stream has started, which may be after its first batch
+
+    def apply_epoch(batch: DataFrame, epoch_id: int) -> None:
+        apply(batch, f"{stream_id.result()}-{epoch_id}")
+
+    q = stream.writeStream.foreachBatch(apply_epoch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    stream_id.set_result(q.id)
+    q.awaitTermination()
+
+
 def upsert_trip_batch(bronze: TripBronze, rows: DataFrame, landing: DataFrame, run_id: str) -> None:
     """Upsert one batch of landed trip rows once; a replayed batch that was finished is skipped."""
     if run_recorded(bronze.spark, bronze.load_log, run_id):
@@ -50,13 +69,7 @@ def stream_ingest_trips_to(spark: SparkSession, source_dir: str, landing: DataFr
     bronze = TripBronze(spark, bronze_root)
     schema = schema or spark.read.option("pathGlobFilter", glob or "*").parquet(source_dir).schema
     stream = file_stream(spark, source_dir, schema, glob, max_files_per_trigger)
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        upsert_trip_batch(bronze, batch, landing, f"epoch-{epoch_id}")
-
-    q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    run_batches(stream, checkpoint, lambda batch, run_id: upsert_trip_batch(bronze, batch, landing, run_id))
     return bronze
 
 
@@ -105,11 +118,5 @@ def stream_ingest_weather_to(spark: SparkSession, source_dir: str, bronze_root:
     bronze = WeatherBronze(spark, bronze_root)
     schema = schema or spark.read.option("pathGlobFilter", glob or "*").parquet(source_dir).schema
     stream = file_stream(spark, source_dir, schema, glob, max_files_per_trigger)
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        bronze.upsert(batch, f"epoch-{epoch_id}")
-
-    q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    run_batches(stream, checkpoint, bronze.upsert)
     return bronze
