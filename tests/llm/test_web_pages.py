@@ -89,5 +89,14 @@ def test_common_lines_of_a_host_go(spark):
     rows = {r.page_id: r for r in line_dedup.drop_boilerplate(spark.createDataFrame(pages, SCHEMA).withColumn("host", F.lit(1))).collect()}
     assert len(rows) == 14
     assert all(rows[n].text == f"text {n} &lt; bold" and rows[n].lines_dropped == 1 for n in range(10))
-    assert rows[10].text == "Home\nsame &lt; bold" and rows[99].text == "" and rows[99].lines == 0
+    assert rows[10].text == "" and rows[10].lines_dropped == 2 and rows[99].text == "" and rows[99].lines == 0
     assert line_dedup.drop_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_the_share_decides_on_small_hosts_too(spark):
+    page = lambda n, host, *lines: (n, f"http://{host}/{n}", "".join(f"<p>{line}</p>" for line in lines))
+    pages = [page(n, "three.example", *["menu"] * (n < 2), f"text {n}") for n in range(3)]
+    pages += [page(n, "eight.example", *["menu"] * (n < 14), *["pair"] * (n < 12), f"text {n}") for n in range(10, 18)]
+    pages += [page(20, "one.example", "menu", "menu")]
+    texts = {r.page_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert texts == {n: f"text {n}" for n in (*range(3), *range(10, 18))} | {20: "menu\nmenu"}

@@ -29,7 +29,8 @@ def text_lines(html: Column) -> Column:
     text = F.regexp_replace(text, r"</?[A-Za-z!][^>]*>", "")
     for reference, character in REFERENCES.items():
         text = F.replace(text, F.lit(reference), F.lit(character))
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    # Without the lambda, `transform` would hand a line's place to `trim` as the characters to cut.
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def boilerplate(lines: DataFrame, max_share: float, min_pages: int) -> DataFrame:
@@ -41,12 +42,13 @@ def boilerplate(lines: DataFrame, max_share: float, min_pages: int) -> DataFrame
             .groupBy("host").agg(F.collect_list("line").alias("common")))
 
 
-def drop_boilerplate(pages: DataFrame, max_share: float = 0.2, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, max_share: float = 0.2, min_pages: int = 2) -> DataFrame:
     """One row per page: page_id, host, text without boilerplate lines, lines and lines_dropped.
 
     A line goes if more than `max_share` of its host's pages and at least
     `min_pages` of them hold it; how often it stands on one page does not
-    matter.  Pages without an address share the empty host.
+    matter.  By default the share decides wherever a line can repeat.  Pages
+    without an address share the empty host.
     """
     lines = store(pages.select("page_id", F.coalesce(url_host(F.col("url")), F.lit("")).alias("host"),
                                text_lines(F.col("html")).alias("lines")), "page-lines")
