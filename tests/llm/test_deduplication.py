@@ -51,6 +51,16 @@ def test_dropping_copies_keeps_columns_and_handles_empty_tables(spark):
     assert near_dedup.drop_near_copies(df.limit(0)).count() == 0
 
 
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    other = "quite another text of some more words than the first one has"
+    rows = [(1, "alpha"), (1, "alpha"), (1, other), (2, "ALPHA"), (None, "alpha"), (None, "nameless words"), (None, "nameless words")]
+    df = spark.createDataFrame([(n, text, None, None, None) for n, text in rows], SCHEMA)
+    exact = [(2, "ALPHA"), (1, other), (None, "nameless words")]
+    near = [(1, "alpha"), (1, other), (None, "nameless words")]
+    for drop, expected in ((exact_dedup.drop_copies, exact), (near_dedup.drop_near_copies, near)):
+        assert sorted(((r.doc_id, r.text) for r in drop(df).collect()), key=str) == sorted(expected, key=str)
+
+
 def plain_simhash(text, size=4):
     words = (text or "").translate(LOWER).encode().split()
     shingles = [b" ".join(words[i:i + size]) for i in range(len(words) - size + 1)] or ([b" ".join(words)] if words else [])

@@ -92,3 +92,6 @@ def test_languages_of_held_out_texts(spark):
     assert found[2003].language == "fr" and found[2000].language is None
     assert language_id.keep_identified(df).columns == df.columns
     assert language_id.identify(df.limit(0)).count() == 0
+    repeated = spark.createDataFrame([(0, "", "en", "www.en.example", None), (None, "", "en", None, None), (None, text("en", 60), "en", "www.en.example", None)], DOCUMENTS)
+    kept = language_id.keep_identified(spark.createDataFrame(rows, DOCUMENTS).unionByName(repeated)).collect()
+    assert len(kept) == 201 and all(r.text for r in kept)

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velomart.llm.storage import store
+from velomart.llm.storage import ROW, number_rows, store
 from velomart.llm.texts import ascii_lower
 
 #: Doublings allowed beyond those that evenly spread hash values need.
@@ -51,21 +51,21 @@ def grow_directory(entries: DataFrame, bucket_rows: int, max_depth: int) -> Data
                     F.col("leaf.depth").alias("depth")))
 
 
-def hashed(documents: DataFrame) -> DataFrame:
-    """Each document's normalised text and the hash value that places it in the index."""
-    return (documents.select("doc_id", ascii_lower(F.col("text")).alias("content"))
+def hashed(documents: DataFrame, *keys: str) -> DataFrame:
+    """The given columns with each document's normalised text and the hash value that places it in the index."""
+    return (documents.select(*keys, ascii_lower(F.col("text")).alias("content"))
             .withColumn("hash", F.xxhash64("content")))
 
 
-def build_index(documents: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame:
+def build_index(documents: DataFrame, bucket_rows: int = 1_000_000, key: str = "doc_id") -> DataFrame:
     """The stored index, one entry per distinct text.
 
-    Columns: bucket, hash, text_sha256, keep_id (largest doc_id with that text)
-    and group_size.  An empty table gives an empty index.
+    Columns: bucket, hash, text_sha256, keep_id (`key` of a row with the largest
+    doc_id of that text) and group_size.  An empty table gives an empty index.
     """
     entries = store(
-        hashed(documents).groupBy("hash", "content")
-        .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        hashed(documents, *{"doc_id", key}).groupBy("hash", "content")
+        .agg(F.coalesce(F.max_by(key, "doc_id"), F.max(key)).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .select("hash", F.sha2("content", 256).alias("text_sha256"), "keep_id", "group_size"), "distinct-texts")
     depth = directory_depth(entries.count(), bucket_rows)
     entries = entries.withColumn("slot", F.shiftrightunsigned("hash", 64 - depth).cast("int"))
@@ -74,18 +74,19 @@ def build_index(documents: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame
                  .repartitionByRange("bucket", "hash").sortWithinPartitions("bucket", "hash"), "text-index")
 
 
-def find_copies(documents: DataFrame, index: DataFrame) -> DataFrame:
-    """One row per document: doc_id, keep_id, group_size, kept and text_sha256.
+def find_copies(documents: DataFrame, index: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One row per document: its `key` column, keep_id, group_size, kept and text_sha256.
 
     Of equal texts the row with the largest doc_id is kept.  Rows that repeat a
-    doc_id together with its text are all kept or all dropped.
+    `key` together with its text are all kept or all dropped.
     """
-    probes = hashed(documents).select("doc_id", "hash", F.sha2("content", 256).alias("text_sha256"))
+    probes = hashed(documents, key).select(key, "hash", F.sha2("content", 256).alias("text_sha256"))
     return (probes.join(index, ["hash", "text_sha256"])
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"))
+            .select(key, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """The documents without those whose text a document of a larger doc_id repeats."""
-    copies = find_copies(documents, build_index(documents)).where(~F.col("kept")).select("doc_id")
-    return documents.join(store(copies, "exact-copies"), "doc_id", "left_anti").select(*documents.columns)
+    """The documents with one row of each text left, one of the largest doc_id."""
+    numbered = number_rows(documents)
+    copies = find_copies(numbered, build_index(numbered, key=ROW), ROW).where(~F.col("kept")).select(ROW)
+    return numbered.join(store(copies, "exact-copies"), ROW, "left_anti").select(*documents.columns)

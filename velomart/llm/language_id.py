@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from velomart.llm.storage import store
+from velomart.llm.storage import ROW, number_rows, store
 
 LANGUAGES = ("en", "de", "fr", "es")
 CLASSES = (*LANGUAGES, "other")
@@ -128,8 +128,9 @@ def smoothed_priors(evidence: DataFrame) -> DataFrame:
     return hosts.join(domains, "domain").select("host", smooth(F.col("host_seen"), F.col("domain_share")).alias("prior"))
 
 
-def identify(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, least_probability: float = 0.5) -> DataFrame:
-    """One row per document: doc_id, declared, language, probability and accepted.
+def identify(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, least_probability: float = 0.5,
+             key: str = "doc_id") -> DataFrame:
+    """One row per document: its `key` column, declared, language, probability and accepted.
 
     `source` is the host.  A document is accepted if its language is known and
     has at least `least_probability`.  Null, empty and blank texts give no
@@ -138,7 +139,7 @@ def identify(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, lea
     """
     letters = fit_letters(documents, sample_documents)
     evidence = store(documents.select(
-        "doc_id", F.col("lang").alias("declared"), F.coalesce("source", F.lit("")).alias("host"),
+        key, F.col("lang").alias("declared"), F.coalesce("source", F.lit("")).alias("host"),
         F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)).alias("has_text"), text_evidence(F.col("text"), letters).alias("text_score")), "language-evidence")
     suffix = F.coalesce(*(F.when(F.substring_index("host", ".", -1) == end, F.lit(name)) for end, name in SUFFIXES.items()))
     scores = _summed(F.transform("text_score", lambda score: score * TEXT_WEIGHT), _agreement(F.lower("declared"), DECLARED_RIGHT),
@@ -146,11 +147,12 @@ def identify(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, lea
     best = F.array_max("posterior")
     name = F.element_at(F.array(*map(F.lit, CLASSES)), F.array_position("posterior", best).cast("int"))
     return (evidence.join(smoothed_priors(evidence), "host").withColumn("scores", scores).withColumn("posterior", _softmax(F.col("scores")))
-            .select("doc_id", "declared", F.when(F.col("has_text"), name).alias("language"), best.alias("probability"),
+            .select(key, "declared", F.when(F.col("has_text"), name).alias("language"), best.alias("probability"),
                     (F.col("has_text") & (name != "other") & (best >= least_probability)).alias("accepted")))
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
     """The documents whose language is identified, with their columns as they were."""
-    rejected = identify(documents).where(~F.col("accepted")).select("doc_id")
-    return documents.join(store(rejected, "no-language"), "doc_id", "left_anti").select(*documents.columns)
+    numbered = number_rows(documents)
+    rejected = identify(numbered, key=ROW).where(~F.col("accepted")).select(ROW)
+    return numbered.join(store(rejected, "no-language"), ROW, "left_anti").select(*documents.columns)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from velomart.llm.components import smallest_reachable
-from velomart.llm.storage import store
+from velomart.llm.storage import ROW, number_rows, store
 
 #: Bytes of text split into words at a time; bounds the memory that a very long document takes.
 PART_BYTES = 1 << 20
@@ -167,6 +167,12 @@ def find_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The documents with one of each group left, that of the smallest doc_id."""
-    copies = find_groups(documents, shingle_words, max_distance).where("doc_id <> component_id").select("doc_id")
-    return documents.join(store(copies, "near-copies"), "doc_id", "left_anti").select(*documents.columns)
+    """The documents with one row of each group left, that of the smallest doc_id.
+
+    Of rows that repeat this doc_id one stays; rows without a doc_id stay only in
+    groups that have no other.
+    """
+    numbered = number_rows(documents)
+    ranked = numbered.select(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW).alias("doc_id"), "text")
+    copies = find_groups(ranked, shingle_words, max_distance).where("doc_id <> component_id").select(f"doc_id.{ROW}")
+    return numbered.join(store(copies, "near-copies"), ROW, "left_anti").select(*documents.columns)

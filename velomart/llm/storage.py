@@ -15,11 +15,15 @@ from functools import lru_cache
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import velomart
 from velomart.session import new_work_dir
 from velomart.sources.tables import read_table
 
+#: Column of `number_rows`.
+ROW = "__row"
+
 _shipped: set[str] = set()
 
 
@@ -44,6 +48,11 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def number_rows(df: DataFrame) -> DataFrame:
+    """`df` stored with a number in `ROW` that no other row has, for tables whose ids may repeat or be null."""
+    return store(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
 @lru_cache(maxsize=64)
 def open_storage(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a shared folder, and the folder's path in it."""
