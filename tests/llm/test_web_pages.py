@@ -18,7 +18,7 @@ def expected_records(pages):
     rows = []
     for page_id, url, html in pages:
         payload = (html or "").encode()
-        first = max(p for p, _, h in pages if (h or "").encode() == payload) if len(payload) >= 1000 else page_id
+        first = max((p for p, _, h in pages if (h or "").encode() == payload and p is not None), default=None) if len(payload) >= 1000 else page_id
         rows.append((page_id, url, len(payload), hashlib.sha1(payload).hexdigest(),
                      "response" if first == page_id else "revisit", None if first == page_id else first))
     return sorted(rows, key=str)
@@ -30,6 +30,7 @@ def test_pages_survive_the_archive(spark, monkeypatch):
     pages = [(1, "http://A.example.com/x?y=1", long), (2, "http://b.example.com/", long), (3, None, long), (4, "no address", None), (5, "http://a.example.com/x y\nz", ""),
              (6, "http://b.example.com/", "short"), (7, "http://b.example.com/", "short"), (2 ** 60 + 1, "http://b.example.com/", long), (9, "https://ü.example/é#f", "x" * 999)]
     pages += [(n, f"http://h{n % 7}.example.org/{n}", f"page {n % 9}" * 200) for n in range(20, 60)]
+    pages += [(None, "http://b.example.com/", long), (None, "http://b.example.com/", "short"), (None, None, None)] + [(None, "http://c.example.com/", "y" * 2000)] * 2
     df = spark.createDataFrame(pages, SCHEMA).withColumn("payload", F.lit(1))
     found = sorted((tuple(r) for r in warc.archive_round_trip(df).collect()), key=str)
     assert found == sorted([(i, u and u.replace("\n", "%0A"), *rest) for i, u, *rest in expected_records(pages)], key=str)

@@ -53,25 +53,27 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -
     """Pages with their payload, its SHA-1, and in `refers_to` the page whose payload they repeat.
 
     Of equal payloads of at least `min_revisit_bytes` the page with the largest
-    page_id keeps the payload.  A null page is an empty payload.
+    page_id keeps the payload.  A null page is an empty payload.  Page numbers
+    are given as text, which keeps large ones exact beside nulls.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     records = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
     repeated = (records.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
                 .agg(F.max("page_id").alias("first_id"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times"))
+    has_payload = F.col("first_id").isNull() | F.col("first_id").eqNullSafe(F.col("page_id"))
     return (records.join(repeated, "digest", "left")
-            .select("page_id", "url", "digest", capture_key(F.col("url"), F.col("page_id")).alias("key"),
-                    F.when(F.col("first_id") != F.col("page_id"), F.col("first_id").cast("string")).alias("refers_to"),
+            .select(F.col("page_id").cast("string").alias("page_id"), "url", "digest", capture_key(F.col("url"), F.col("page_id")).alias("key"),
+                    F.when(~has_payload, F.col("first_id").cast("string")).alias("refers_to"),
                     F.octet_length("payload").cast("long").alias("payload_bytes"),
-                    F.when(F.col("first_id").isNull() | (F.col("first_id") == F.col("page_id")), F.col("payload")).alias("payload")))
+                    F.when(has_payload, F.col("payload")).alias("payload")))
 
 
-def format_record(page_id: int, url: str | None, digest: str, payload_bytes: int, payload: bytes | None,
-                  refers_to: int | None, date: str) -> bytes:
-    """One WARC record; without `payload` a revisit of the page `refers_to`."""
+def format_record(page_id: str | None, url: str | None, digest: str, payload_bytes: int, payload: bytes | None,
+                  refers_to: str | None, date: str) -> bytes:
+    """One WARC record; without `payload` a revisit of the page `refers_to`.  The id of a page without a number ends in none."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n".encode()
     block = http + (payload or b"")
-    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{page_id}>"),
+    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{page_id or ''}>"),
               ("WARC-Date", date), ("Content-Type", "application/http; msgtype=response"), ("Content-Length", len(block)),
               ("WARC-Payload-Digest", f"sha1:{digest}")]
     if url is not None:
@@ -87,7 +89,7 @@ def parse_record(record: bytes) -> tuple:
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">"))
+    number = lambda name: int(digits) if (digits := fields[name].removeprefix("<urn:page:").removesuffix(">")) else None
     if fields["WARC-Type"] == "response":
         size, digest, refers_to = len(payload), hashlib.sha1(payload).hexdigest(), None
     else:
@@ -105,9 +107,8 @@ def archive_writer(folder: str, date: str) -> Callable[[Iterator[pd.DataFrame]],
                 captures = []
                 for row in batch.itertuples(index=False):
                     out = out or storage.open_output_stream(f"{root}/{name}", compression=None)
-                    refers_to = None if row.refers_to is None else int(row.refers_to)
                     member = gzip.compress(format_record(row.page_id, row.url, row.digest, row.payload_bytes,
-                                                         row.payload, refers_to, date), compresslevel=1, mtime=0)
+                                                         row.payload, row.refers_to, date), compresslevel=1, mtime=0)
                     out.write(member)
                     captures.append((row.key, name, offset, len(member)))
                     offset += len(member)
@@ -206,7 +207,7 @@ def read_captures(keys: DataFrame, folder: str, shards: list[tuple]) -> DataFram
         for batch in batches:
             found = pd.DataFrame([record for key in batch["key"] for record in index.records(key)],
                                  columns=[field.split()[0] for field in RECORD_FIELDS.split(", ")], dtype=object)
-            yield found.astype({"refers_to": "Int64"})  # keeps large numbers exact beside nulls
+            yield found.astype({"page_id": "Int64", "refers_to": "Int64"})  # keeps large numbers exact beside nulls
 
     # Keys are short but their records are not, so tasks are not merged by the size of their keys.
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
