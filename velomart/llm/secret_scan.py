@@ -4,8 +4,8 @@ Three known forms are found by pattern: values assigned to names such as
 ``password``, access key numbers, and long runs of hexadecimal digits.  Beyond
 them, a string is random if a vocabulary made for ordinary text needs many tokens
 for it: words take few tokens, random characters about one for every two.
-Digests of usual lengths, UUIDs, plain numbers and strings of letters alone are
-identifiers or words, and do not count as random.
+Digests of usual lengths, UUIDs and plain numbers are identifiers, and do not
+count as random.
 """
 
 from __future__ import annotations
@@ -45,8 +45,7 @@ class Span(NamedTuple):
 
 def is_random(string: str, encoding, limit: float = RANDOM_CHARACTERS_PER_TOKEN) -> bool:
     """Whether the string has few characters per token and is no known kind of identifier."""
-    has_letter, has_digit = any(map(str.isalpha, string)), any(map(str.isdigit, string))
-    if not (has_letter and has_digit) or UUID.fullmatch(string):
+    if not any(map(str.isalpha, string)) or UUID.fullmatch(string):
         return False
     if len(string) in DIGEST_LENGTHS and re.fullmatch(r"[0-9a-fA-F]+", string):
         return False
