@@ -37,9 +37,15 @@ def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with `token_ids`, packed little-endian 32-bit numbers, and how many there are in `token_count`."""
+    """Documents with their tokens.
+
+    `token_ids` are packed little-endian 32-bit numbers, `token_count` is how many
+    there are, and `text_restored` says whether they decode to the same text.
+    """
     encoded = documents.withColumn("token_ids", tokens.encode(F.col("text"), default_ranks_file()))
-    return encoded.withColumn("token_count", (F.octet_length("token_ids") / 4).cast("long"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return (encoded.withColumn("token_count", (F.octet_length("token_ids") / 4).cast("long"))
+            .withColumn("text_restored", tokens.decode(F.col("token_ids"), default_ranks_file()) == text))
 
 
 STAGES = [
