@@ -101,3 +101,9 @@ def test_the_share_decides_on_small_hosts_too(spark):
     pages += [page(20, "one.example", "menu", "menu")]
     texts = {r.page_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(pages, SCHEMA)).collect()}
     assert texts == {n: f"text {n}" for n in (*range(3), *range(10, 18))} | {20: "menu\nmenu"}
+
+
+def test_pattern_rules_ignore_case_and_site_paths_do_not(spark):
+    urls = ["http://shop.example/x?PHPSESSID=1", "http://shop.example/x?a=1&PhpSessId=1", "http://shop.example/Cart/1", "http://example.com/DE/"]
+    df = spark.createDataFrame([(n, url, None) for n, url in enumerate(urls)], SCHEMA)
+    assert {r.page_id: r.pattern for r in url_filter.judge(df).collect()} == {0: "?phpsessid=", 1: "&phpsessid=", 2: "/cart/", 3: None}

@@ -3,8 +3,8 @@
 There are two kinds of rules.  A site rule such as ``example.net/en/`` fits its
 host and all subdomains where the path starts with the rule's; the longest wins.
 A pattern rule such as ``/cart/*/pay.`` fits an address that contains it, `*`
-standing for anything; it decides where no site rule fits.  Addresses that no
-rule fits are allowed.
+standing for anything and case ignored; it decides where no site rule fits.
+Addresses that no rule fits are allowed.
 
 Each rule is filed under the one of its whole words that the fewest addresses
 contain.  The words of an address fetch the rules filed under them, and only
@@ -32,7 +32,7 @@ class Rule(NamedTuple):
     def regex(self) -> str:
         if self.is_site:
             return r"(?s)^(?:[^/?#]*\.)?" + re.escape(self.text)
-        return "(?s)" + ".*".join(map(re.escape, self.text.split("*")))
+        return "(?is)" + ".*".join(map(re.escape, self.text.split("*")))
 
     def words(self) -> list[str]:
         """Literal words that every fitting address has as whole words."""
