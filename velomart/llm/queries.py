@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm import exact_dedup, hnsw, language_id, line_dedup, mixing, near_dedup, secret_scan, tokens, url_filter, warc
+from velomart.llm import (exact_dedup, filter_audit, hnsw, language_id, line_dedup, mixing, near_dedup, secret_scan, sharding, tokens,
+                          url_filter, warc, whitening)
 from velomart.llm.storage import open_table
 
 
@@ -78,3 +79,25 @@ def document_secrets(spark: SparkSession, tables_dir: str, ranks_file: str | Non
     base = F.filter("findings", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
     return found.select("doc_id", *map(count, secret_scan.BASE_KINDS), F.sha2(secret_scan.joined(base), 256).alias("base_sha256"),
                         secret_scan.joined(F.col("findings")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """The shard of every document and its place there, shards being nearly equal in bytes.
+
+    `law` names what the shards have in common.  `grown_shard` would be a
+    document's place after adding a shard; cuts by bytes move then, so it is null.
+    """
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    placed = sharding.assign_shards(open_table(spark, tables_dir, "documents"), shards, text_crc32=checksum)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove per language, in every order of applying them."""
+    return filter_audit.audit(open_table(spark, tables_dir, "documents"), open_table(spark, tables_dir, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector along the four directions in which vectors vary most, scaled to equal variance."""
+    return whitening.whiten(open_table(spark, tables_dir, "embeddings"))
