@@ -52,8 +52,9 @@ def count_outcomes(documents: DataFrame, labels: DataFrame) -> DataFrame:
     checked = store(documents.select(
         "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"),
         sum((F.when(fails, F.lit(2 << place)).otherwise(0) for place, fails in enumerate(reversed(text_failures(F.col("text"))))), F.lit(0)).alias("outcome")), "checked-texts")
-    shared = (checked.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").select("digest", "first"))
+    # Stored, so that the join that follows can split a text with very many copies over several tasks.
+    shared = store(checked.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                   .where("first < last").select("digest", "first"), "shared-texts")
     judged = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     copy = F.when(F.col("doc_id") > F.col("first"), 1).otherwise(0)
     return (checked.join(shared, "digest", "left").withColumn("outcome", F.col("outcome") + copy).join(judged, "doc_id", "left")
