@@ -7,9 +7,11 @@ from itertools import combinations
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velomart.llm import exact_dedup, near_dedup
 from velomart.llm.components import smallest_reachable
+from velomart.llm.storage import ROW, number_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -61,6 +63,17 @@ def test_one_row_of_each_text_stays_whatever_the_ids(spark):
         assert sorted(((r.doc_id, r.text) for r in drop(df).collect()), key=str) == sorted(expected, key=str)
 
 
+def test_rows_of_files_are_told_apart_without_storing_them(spark, tmp_path):
+    df = documents(spark, ["a", "b", "a"] * 50, __row="mine").withColumn("doc_id", F.lit(None).cast("long"))
+    df.repartition(4).write.parquet(str(tmp_path / "documents"))
+    stored = spark.read.parquet(str(tmp_path / "documents"))
+    numbered = number_rows(stored)
+    assert numbered.select(ROW).distinct().count() == 150 and isinstance(numbered.schema[ROW].dataType, StructType)
+    assert not isinstance(number_rows(stored.union(stored)).schema[ROW].dataType, StructType)
+    for drop in (exact_dedup.drop_copies, near_dedup.drop_near_copies):
+        assert sorted((r.text, r["__row"]) for r in drop(stored).collect()) == [("a", "mine"), ("b", "mine")]
+
+
 def plain_simhash(text, size=4):
     words = (text or "").translate(LOWER).encode().split()
     shingles = [b" ".join(words[i:i + size]) for i in range(len(words) - size + 1)] or ([b" ".join(words)] if words else [])

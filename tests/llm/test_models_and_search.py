@@ -58,9 +58,21 @@ def test_mixing_reaches_its_targets(spark):
     assert kept.columns == df.columns and kept.count() == mixed.where("sampled").count()
 
 
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    df = spark.createDataFrame([(None, f"text number {n}", "en", "one", None) for n in range(300)], DOCUMENTS)
+    assert 150 < mixing.sample_documents(df).count() < 270
+
+
+def test_contradicting_targets_are_reported(spark):
+    rows = [("a", "de", "licensing", 1.0), ("a", "en", "other", 9.0)]  # licences would have to be both 5 % and over 17 %
+    df = spark.createDataFrame(rows, "source string, language string, topic string, tokens double")
+    with pytest.warns(UserWarning, match="contradict"):
+        mixing.rake(df, most_rounds=20)
+
+
 def test_raked_weights_hold_all_three_marginals(spark):
     rows = [(s + t + l, s, l, t, float(n)) for s, l, t, n in [("a", "en", "other", 50), ("a", "de", "other", 9), ("b", "en", "licensing", 4), ("b", "de", "other", 7), ("b", "en", "other", 2), ("a", "de", "licensing", 3)]]
-    mix = mixing.rake(df := spark.createDataFrame(rows, "doc_id string, source string, language string, topic string, tokens double"))
+    mix = mixing.rake(df := spark.createDataFrame(rows, "doc_id string, source string, language string, topic string, tokens double").withColumn("seed", F.hash("doc_id")))
     factors = {r.source: r.factor for r in mix.sources.collect()}
     weight = lambda r: r[4] * factors[r[1]] * mix.languages[r[2]] * mix.topics[r[3]]
     share = lambda place, value: sum(weight(r) for r in rows if r[place] == value)
@@ -95,3 +107,5 @@ def test_languages_of_held_out_texts(spark):
     repeated = spark.createDataFrame([(0, "", "en", "www.en.example", None), (None, "", "en", None, None), (None, text("en", 60), "en", "www.en.example", None)], DOCUMENTS)
     kept = language_id.keep_identified(spark.createDataFrame(rows, DOCUMENTS).unionByName(repeated)).collect()
     assert len(kept) == 201 and all(r.text for r in kept)
+    nameless = spark.createDataFrame([(None, *row[1:]) for row in rows], DOCUMENTS)
+    assert language_id.keep_identified(nameless).count() == 200

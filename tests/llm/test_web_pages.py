@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import time
 from urllib.parse import urlsplit
 
 import pytest
@@ -94,6 +95,14 @@ def test_common_lines_of_a_host_go(spark):
     assert line_dedup.drop_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_pages_of_unclosed_tags_take_linear_time(spark):
+    pages = [(n, f"http://h.example/{n}", f"<p>text {n}</p>" + part * (1_000_000 // len(part))) for n, part in enumerate(["<!-- ", "<p ", "<script>", "<b", "</script ", "<style "])]
+    start = time.monotonic()
+    rows = {r.page_id: r for r in line_dedup.drop_boilerplate(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert time.monotonic() - start < 60
+    assert all(rows[n].text.startswith(f"text {n}") for n in range(6)) and rows[0].text == "text 0" and rows[2].text == "text 2"
+
+
 def test_the_share_decides_on_small_hosts_too(spark):
     page = lambda n, host, *lines: (n, f"http://{host}/{n}", "".join(f"<p>{line}</p>" for line in lines))
     pages = [page(n, "three.example", *["menu"] * (n < 2), f"text {n}") for n in range(3)]

@@ -8,8 +8,9 @@ steps: a host with few documents leans on its domain, and a domain on the whole
 corpus.
 
 Letter statistics are fitted on about `SAMPLE_DOCUMENTS` documents per declared
-language, drawn by hash value of doc_id; all else covers every document.  A further class, "other", expects all sequences equally and wins
-where no known language fits.
+language, drawn by hash value of doc_id, or of the text where there is none; all
+else covers every document.  A further class, "other", expects all sequences
+equally and wins where no known language fits.
 """
 
 from __future__ import annotations
@@ -63,19 +64,17 @@ def count_sequences(texts: Iterator[bytes]) -> np.ndarray:
 
 def fit_letters(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> np.ndarray:
     """Log-likelihood of each sequence per class, fitted on a bounded sample of labelled documents."""
-    labelled = documents.select("doc_id", "lang").where(F.col("lang").isin(*LANGUAGES))
+    labelled = documents.where(F.col("lang").isin(*LANGUAGES))
     shares = {row["lang"]: sample_documents / row["count"] for row in labelled.groupBy("lang").count().collect()}
     share = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(value)) for lang, value in shares.items()), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0 ** 53)
-    sample = store(labelled.where(draw < share).select("doc_id"), "language-sample")
+    number = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    sample = labelled.where(F.shiftrightunsigned(number, 11) / F.lit(2.0 ** 53) < share)
 
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([(key[0], count_sequences(rows["text"]).tobytes())], columns=["lang", "counts"])
 
-    # The sample holds about `sample_documents` numbers per language, whatever the size of the corpus.
-    texts = documents.join(F.broadcast(sample.distinct()), "doc_id").where(F.col("lang").isin(*LANGUAGES))
     fitted = {row["lang"]: np.frombuffer(row["counts"]) for row in
-              texts.select("lang", F.col("text").cast("binary").alias("text")).groupBy("lang")
+              sample.select("lang", F.col("text").cast("binary").alias("text")).groupBy("lang")
               .applyInPandas(count, "lang string, counts binary").collect()}
     table = np.full((BUCKETS, len(CLASSES)), -np.log(BUCKETS), dtype=np.float32)
     for place, language in enumerate(LANGUAGES):

@@ -23,10 +23,15 @@ REFERENCES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "
 
 
 def text_lines(html: Column) -> Column:
-    """The non-empty lines of a page's visible text, in order; null pages have none."""
-    text = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->", "\n")
-    text = F.regexp_replace(text, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")
-    text = F.regexp_replace(text, r"</?[A-Za-z!][^>]*>", "")
+    """The non-empty lines of a page's visible text, in order; null pages have none.
+
+    As in browsers, a script, style or comment without an end hides the rest of
+    the page.  A tag ends before the next one starts, so no part of a page is
+    looked at again for each unclosed tag in it.
+    """
+    text = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<script\b.*?(?:</script\s*>|\z)|<style\b.*?(?:</style\s*>|\z)|<!--.*?(?:-->|\z)", "\n")
+    text = F.regexp_replace(text, rf"(?i)</?(?:{BLOCK_TAGS})\b[^<>]*>", "\n")
+    text = F.regexp_replace(text, r"</?[A-Za-z!][^<>]*>", "")
     for reference, character in REFERENCES.items():
         text = F.replace(text, F.lit(reference), F.lit(character))
     # Without the lambda, `transform` would hand a line's place to `trim` as the characters to cut.

@@ -12,6 +12,7 @@ aggregation over it that returns a total per language and topic.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -61,19 +62,26 @@ def _factor(value: Column, factors: Mapping[str, float]) -> Column:
 
 
 def describe(documents: DataFrame, *carried: Column) -> DataFrame:
-    """Per document: doc_id, source, language, topic, tokens and what else to carry; a null source is the empty one."""
+    """Per document: doc_id, source, language, topic, tokens, seed and what else to carry; a null source is the empty one.
+
+    `seed` decides the draw; it comes from the doc_id, or from the text where there is none.
+    """
     return documents.select(*carried, "doc_id", F.coalesce("source", F.lit("")).alias("source"),
                             _listed(F.col("lang"), LANGUAGE_SHARES).alias("language"),
-                            topic_of(F.col("text")).alias("topic"), token_estimate(F.col("text")).alias("tokens"))
+                            topic_of(F.col("text")).alias("topic"), token_estimate(F.col("text")).alias("tokens"),
+                            F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")).alias("seed"))
 
 
-def rake(described: DataFrame, sample_share: float = 0.7, source_power: float = 0.7, tolerance: float = 1e-4) -> Mix:
+def rake(described: DataFrame, sample_share: float = 0.7, source_power: float = 0.7, tolerance: float = 1e-4,
+         most_rounds: int = 100) -> Mix:
     """Fit the factors and the scale at which `sample_share` of all tokens are expected to be sampled.
 
     A source's target is its share of the tokens raised to `source_power`, which
     moves weight from large sources to small ones.  Targets of languages and
     topics without any token are spread over the others.  A document is sampled
-    once at most; what a small group cannot give is taken from the rest.
+    once at most; what a small group cannot give is taken from the rest.  Targets
+    that contradict each other never settle; after `most_rounds` the last factors
+    are used, with a warning.
     """
     cells = [(language, topic) for language in (*LANGUAGE_SHARES, "other") for topic in (*TOPIC_SHARES, "other")]
     amounts = [f"amount{n}" for n in range(len(cells))]
@@ -98,7 +106,7 @@ def rake(described: DataFrame, sample_share: float = 0.7, source_power: float =
         return F.when(fitted > 0, F.col("target") / totals["target"] / fitted).otherwise(0.0)
 
     change, rounds = 1.0, 0
-    while change > tolerance and rounds < 100:  # targets that contradict each other never settle
+    while change > tolerance and rounds < most_rounds:
         raked = sources.withColumn("factor", source_factor()).agg(*(F.sum(F.col("factor") * F.col(a)).alias(a) for a in amounts)).first()
         before, rounds = (*languages.values(), *topics.values()), rounds + 1
         for axis, factors, wanted in ((0, languages, language_targets), (1, topics, topic_targets)):
@@ -108,6 +116,8 @@ def rake(described: DataFrame, sample_share: float = 0.7, source_power: float =
                 factors[name] = wanted[name] / held if held else 0.0
         change = max(abs(new - old) / old if old else new for old, new in zip(before, (*languages.values(), *topics.values())))
 
+    if change > tolerance:
+        warnings.warn(f"the target shares contradict each other: still changing by {change:.1e} after {rounds} rounds", stacklevel=2)
     fitted = store(sources.withColumn("factor", source_factor()), "source-factors")
     wanted = sample_share * sum(totals[amount] for amount in amounts)
     scale = last = wanted
@@ -125,11 +135,12 @@ def rake(described: DataFrame, sample_share: float = 0.7, source_power: float =
 def sampling(described: DataFrame, mix: Mix, seed: int = 7) -> DataFrame:
     """`described` with each document's chance and whether it is sampled.
 
-    The draw depends on doc_id and seed alone, so repeated runs and repeated
-    tasks choose the same documents.
+    The draw depends on the document and `seed` alone, so repeated runs and
+    repeated tasks choose the same documents, and rows that repeat a doc_id are
+    all sampled or all left out.
     """
     chance = F.least(F.lit(1.0), F.col("factor") * _factor(F.col("language"), mix.languages) * _factor(F.col("topic"), mix.topics) * mix.scale)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(2.0 ** 53)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "seed"), 11) / F.lit(2.0 ** 53)
     return (described.join(mix.sources, "source").withColumn("chance", chance).withColumn("sampled", draw < F.col("chance"))
             .drop("factor"))
 

@@ -3,7 +3,8 @@
 Three known forms are found by pattern: values assigned to names such as
 ``password``, access key numbers, and long runs of hexadecimal digits.  Beyond
 them, a string is random if a vocabulary made for ordinary text needs many tokens
-for it: words take few tokens, random characters about one for every two.
+for it: words take few tokens, random characters about one for every two.  Strings
+of under `RANDOM_CHARACTERS` are found by the known forms only.
 Digests of usual lengths, UUIDs and plain numbers are identifiers, and do not
 count as random.
 """
@@ -11,6 +12,8 @@ count as random.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -30,7 +33,9 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Least length of an assigned value.
 ASSIGNED_CHARACTERS = 12
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: Least length of a string that can count as random; shorter ones have too few tokens to tell.
+RANDOM_CHARACTERS = 20
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{RANDOM_CHARACTERS},}}")
 DIGEST_LENGTHS = {32, 40, 48, 56, 64, 96, 128}
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
 #: Ordinary text has about four characters per token, and invented or foreign words over two.
@@ -57,11 +62,11 @@ def find_spans(text: str, encoding) -> list[Span]:
     spans = [Span(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= ASSIGNED_CHARACTERS]
     spans += [Span(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = tuple(spans)
-    for m in CANDIDATE.finditer(text):
-        if not any(s.start < m.end() and m.start() < s.end for s in known) and is_random(m[0], encoding):
-            spans.append(Span(m.start(), 3, m.end()))
-    return sorted(spans)
+    spans.sort()
+    starts, reach = [s.start for s in spans], [0, *accumulate((s.end for s in spans), max)]
+    # A string is free of known findings if all that start before its end have ended before it.
+    free = (m for m in CANDIDATE.finditer(text) if reach[bisect_left(starts, m.end())] <= m.start())
+    return sorted([*spans, *(Span(m.start(), 3, m.end()) for m in free if is_random(m[0], encoding))])
 
 
 def secret_spans(text: Column, ranks_file: str) -> Column:

@@ -14,6 +14,7 @@ import tempfile
 from functools import lru_cache
 
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +23,18 @@ from velomart.session import new_work_dir
 from velomart.sources.tables import read_table
 
 #: Column of `number_rows`.
-ROW = "__row"
+ROW = "__velomart_row"
+#: Bytes of rows that a Python worker gets at a time.  Texts take several times their size there.
+BATCH_BYTES = 4 << 20
 
 _shipped: set[str] = set()
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand rows to Python workers in small batches, whatever the length of their texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def open_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored table; Python workers can import this package from then on."""
     if spark.sparkContext.applicationId not in _shipped:
@@ -34,6 +42,7 @@ def open_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(), "velomart"), "zip", os.path.dirname(folder), os.path.basename(folder))
         spark.sparkContext.addPyFile(archive)
         _shipped.add(spark.sparkContext.applicationId)
+    limit_batches(spark)
     return read_table(spark, tables_dir, name)
 
 
@@ -49,7 +58,18 @@ def store(df: DataFrame, name: str) -> DataFrame:
 
 
 def number_rows(df: DataFrame) -> DataFrame:
-    """`df` stored with a number in `ROW` that no other row has, for tables whose ids may repeat or be null."""
+    """`df` with a value in `ROW` that no other row has, for tables whose ids may repeat or be null.
+
+    Rows of Parquet files are told apart by their place, which costs nothing.
+    Any other rows are numbered and stored, so that a repeated task finds the
+    same numbers.
+    """
+    limit_batches(df.sparkSession)
+    if not df._jdf.queryExecution().analyzed().children().size():  # straight from its source
+        try:
+            return df.withColumn(ROW, F.struct("_metadata.file_path", "_metadata.row_index"))
+        except AnalysisException:
+            pass  # not from Parquet files
     return store(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
 
 

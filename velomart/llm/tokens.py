@@ -6,11 +6,15 @@ is encoded again.  It grows on both sides until it ends between a visible
 character and a blank or line feed: the split pattern never matches across such
 a place, so no token outside the window can change.  Decoding halves the token
 sequence in the same way and joins the bytes.
+
+Matching the split pattern takes memory that grows with a run of white space, so
+long runs are cut out beforehand, where the pattern would cut them too.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters, or tokens, that are encoded or decoded in one go.
 LEAF = 8192
 
+#: A run of what the split pattern counts as white space, too long to be matched by it.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 @lru_cache(maxsize=2)
 def load_encoding(ranks_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -37,6 +44,20 @@ def load_encoding(ranks_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding(ranks_file, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def _encode_part(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
+    """Token numbers of a text in one go.
+
+    A run of white space is one match, without its last character if something
+    visible follows; that one may belong to the next match.
+    """
+    found, start = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += [encoding.encode_ordinary(text[start:run.start()]), encoding._encode_single_piece(text[run.start():end])]
+        start = end
+    return np.concatenate([np.array(ids, dtype="<u4") for ids in (*found, encoding.encode_ordinary(text[start:]))])
+
+
 def _splits_always(text: str, at: int) -> bool:
     """Whether tokens end before `at` whatever stands around it."""
     return text[at] in " \n" and not text[at - 1].isspace()
@@ -57,7 +78,7 @@ def encode_text(text: str, encoding: tiktoken.Encoding, lengths: np.ndarray, lea
     """Token numbers of the whole text, as if it were encoded in one go."""
     def encode(start: int, end: int) -> np.ndarray:
         if end - start <= leaf:
-            return np.array(encoding.encode_ordinary(text[start:end]), dtype="<u4")
+            return _encode_part(text[start:end], encoding)
         middle = (start + end) // 2
         left, right = encode(start, middle), encode(middle, end)
         low, high = _window(text, start, middle, end)
@@ -67,7 +88,7 @@ def encode_text(text: str, encoding: tiktoken.Encoding, lengths: np.ndarray, lea
         before, after = len(text[low:middle].encode()), len(text[middle:high].encode())
         left = left[: len(left) - np.searchsorted(np.cumsum(lengths[left[::-1]]), before, "left") - 1] if before else left
         right = right[np.searchsorted(np.cumsum(lengths[right]), after, "left") + 1:] if after else right
-        return np.concatenate([left, np.array(encoding.encode_ordinary(text[low:high]), dtype="<u4"), right])
+        return np.concatenate([left, _encode_part(text[low:high], encoding), right])
 
     return encode(0, len(text))
 
@@ -89,6 +110,25 @@ def encode(text: Column, ranks_file: str) -> Column:
     return of(text)
 
 
+def restores(tokens: np.ndarray, text: str, encoding: tiktoken.Encoding) -> bool:
+    """Whether the tokens decode to the text."""
+    return decode_tokens(tokens, encoding) == text.encode()
+
+
+def encode_checked(text: Column, ranks_file: str) -> Column:
+    """Struct of `tokens` as `encode` gives them and `restored`, whether they decode to the text.
+
+    Both happen in one Python worker, which holds the vocabulary once.
+    """
+    @pandas_udf("tokens binary, restored boolean")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        encoding, lengths = load_encoding(ranks_file)
+        rows = ((encode_text(text or "", encoding, lengths), text or "") for text in texts)
+        return pd.DataFrame([(tokens.tobytes(), restores(tokens, text, encoding)) for tokens, text in rows], columns=["tokens", "restored"])
+
+    return of(text)
+
+
 def decode(tokens: Column, ranks_file: str) -> Column:
     """The bytes that packed token numbers stand for; null counts as no tokens."""
     @pandas_udf("binary")
