@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from velomart.llm import exact_dedup, language_id, mixing, near_dedup, tokens
 from velomart.llm.queries import default_ranks_file
-from velomart.llm.storage import open_table, store
+from velomart.llm.storage import limit_batches, open_table, store
 
 
 def identify_languages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,10 +42,11 @@ def encode_documents(spark: SparkSession, documents: DataFrame, tables_dir: str)
     `token_ids` are packed little-endian 32-bit numbers, `token_count` is how many
     there are, and `text_restored` says whether they decode to the same text.
     """
-    encoded = documents.withColumn("token_ids", tokens.encode(F.col("text"), default_ranks_file()))
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return (encoded.withColumn("token_count", (F.octet_length("token_ids") / 4).cast("long"))
-            .withColumn("text_restored", tokens.decode(F.col("token_ids"), default_ranks_file()) == text))
+    limit_batches(spark)
+    encoded = documents.select("*", tokens.encode_checked(F.col("text"), default_ranks_file()).alias("encoded"))
+    return encoded.select(*documents.columns, F.col("encoded.tokens").alias("token_ids"),
+                          (F.octet_length("encoded.tokens") / 4).cast("long").alias("token_count"),
+                          F.col("encoded.restored").alias("text_restored"))
 
 
 STAGES = [
