@@ -2,8 +2,8 @@
 
 Bronze, trip history, dimensions, fact, cursor and execution log lie under one
 folder.  A night loads the files that are new, versions the trips between the
-cursor and the run time, rebuilds the gold tables and moves the cursor last,
-so a night that broke off can simply be run again.
+cursor and the run time, computes the fact of the days that this changed and
+moves the cursor last, so a night that broke off can simply be run again.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from velomart.functions.scalar import text_to_timestamp
 from velomart.operators.audit import ExecutionLog
 from velomart.operators.scd2 import TimeWindow
+from velomart.operators.joins import materialize
 from velomart.plans import mart
+from velomart.plans.corrections import FACT, release_fact
 from velomart.plans.ingest import TripBronze
-from velomart.plans.publish import publish_star
-from velomart.plans.snapshot import apply_window_to_table, weather_history_initial_of, write_history
-from velomart.plans.staging import stage_trips, stage_weather
+from velomart.plans.snapshot import apply_window_to_table, stored_history_schema, weather_history_initial_of, write_history
+from velomart.plans.staging import stage_weather
+from velomart.sources.releases import ReleasedTables
 from velomart.sources.sinks import append_rows
 from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, history_columns
 
@@ -31,7 +33,8 @@ class NightlyMart:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.bronze = TripBronze(spark, f"{self.root}/bronze")
-        self.history, self.cursors, self.gold = f"{self.root}/history/trips", f"{self.root}/cursors", f"{self.root}/gold"
+        self.history, self.cursors = f"{self.root}/history/trips", f"{self.root}/cursors"
+        self.gold = ReleasedTables(spark, f"{self.root}/gold")
 
     def start(self, history: DataFrame, cursor: datetime) -> None:
         """Begin with an existing trip history and the start time up to which it is complete."""
@@ -63,11 +66,11 @@ class NightlyMart:
             history = apply_window_to_table(self.spark, self.history, bronze, TRIP_KEYS, window, run_ts)
             context.update(cursor=cursor, rows_read=bronze.count(), rows_written=history.count())
         with log.step("PUBLISH_GOLD") as context:
-            dim_weather = mart.dim_weather(stage_weather(weather_history_initial_of(weather_raw, weather_window, run_ts)))
-            trips = mart.trips_for_fact(stage_trips(history), dim_weather)
-            star = publish_star(mart.dim_date(self.spark), dim_weather, mart.fact_trips(trips), self.gold)
-            context["rows_written"] = {name: table.count() for name, table in star.items()}
+            dim_weather = materialize(mart.dim_weather(stage_weather(weather_history_initial_of(weather_raw, weather_window, run_ts))))
+            dated = self.spark.read.schema(stored_history_schema(bronze)).parquet(self.history)
+            days = release_fact(self.gold, dated, dim_weather, {"dim_date": mart.dim_date(self.spark), "dim_weather": dim_weather})
+            context["days_computed"] = len(days)
         start = text_to_timestamp("starttime")
         newest = history.where(start <= F.lit(run_ts).cast("timestamp_ntz")).agg(F.max(start)).first()[0]
         self.save_cursor(run_ts, newest or cursor)
-        return star["fact_trips"]
+        return self.gold.read(FACT).select(*mart.FACT_COLUMNS)

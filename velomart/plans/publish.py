@@ -1,4 +1,4 @@
-"""Publishing the star for reports: calendar, weather dimension and trip fact as stored tables."""
+"""Publishing the star for reports: calendar, weather dimension and trip fact, released together."""
 
 from __future__ import annotations
 
@@ -10,24 +10,21 @@ from pyspark.sql import functions as F
 from velomart.plans import mart
 from velomart.plans.gold import Mart, build_mart
 from velomart.session import new_work_dir
-from velomart.sources.sinks import write_table
-from velomart.sources.tables import table_exists
+from velomart.sources.releases import ReleasedTables
 
 #: Key of each published table.
 STAR_KEYS = {"dim_date": ["dim_date_id"], "dim_weather": ["scd_dim_weather_id"], "fact_trips": mart.FACT_KEYS}
 
 
 def publish_star(dim_date: DataFrame, dim_weather: DataFrame, fact: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write the three tables under `folder`, each replacing its earlier copy, and read them back by name.
+    """Release the three tables under `folder` and read them back by name.
 
-    The dimensions come first, so the fact never refers to rows that are not there yet.
+    Readers switch from the earlier star to this one in a single step, once all
+    of it is written; if writing fails, they keep the earlier one.
     """
-    return {
-        "dim_date": write_table(dim_date, f"{folder}/dim_date"),
-        "dim_weather": write_table(dim_weather, f"{folder}/dim_weather"),
-        # Not partitioned: a full replacement must also drop days that no longer have trips.
-        "fact_trips": write_table(fact, f"{folder}/fact_trips"),
-    }
+    released = ReleasedTables(dim_date.sparkSession, folder)
+    released.release({"dim_date": dim_date, "dim_weather": dim_weather, "fact_trips": fact})
+    return released.read_all()
 
 
 @dataclass
@@ -42,12 +39,12 @@ class PublishedStar:
 
 
 def open_star(spark: SparkSession, folder: str) -> PublishedStar | Mart:
-    """The star published under `folder`, or else the one that the bronze tables stored there give."""
-    if not table_exists(spark, f"{folder}/fact_trips"):  # written last, so the dimensions are there too
+    """The latest star published under `folder`, or else the one that the bronze tables stored there give."""
+    star = ReleasedTables(spark, folder).read_all()
+    if not star:
         return build_mart(spark, folder)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return PublishedStar(*(spark.read.parquet(f"{folder}/{name}") for name in ("dim_date", "dim_weather")),
-                         mart.read_fact(spark, f"{folder}/fact_trips"))
+    return PublishedStar(star["dim_date"], star["dim_weather"], star["fact_trips"])
 
 
 def check_star(star: dict[str, DataFrame]) -> DataFrame:

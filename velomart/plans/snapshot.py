@@ -37,11 +37,11 @@ def with_event_date(history: DataFrame, ts_column: str | None) -> DataFrame:
     return history.withColumn(EVENT_DATE, d)
 
 
-def write_history(history: DataFrame, path: str, ts_column: str | None) -> DataFrame:
-    """Store a history table partitioned by event date; returns it read back."""
+def write_history(history: DataFrame, path: str, ts_column: str | None, keep_date: bool = False) -> DataFrame:
+    """Store a history table partitioned by event date; returns it read back, with that date if `keep_date`."""
     cols = history.columns
     written = write_table(with_event_date(history, ts_column), path, partition_by=[EVENT_DATE])
-    return written.select(*cols)
+    return written if keep_date else written.select(*cols)
 
 
 def stored_history_schema(source: DataFrame) -> StructType:

@@ -2,8 +2,9 @@
 
 Every write goes to a path; reading the written table back cuts the lineage,
 so a lost executor never forces the whole upstream chain to be recomputed.
-A table is never overwritten in place while it is being read: replacements
-go to a new version folder and readers switch to it.
+These functions write tables of one run and partitions of tables that one job
+owns.  Tables that others read while they are replaced are released instead
+(see `releases`), as a write that breaks off here can leave part of a table.
 """
 
 from __future__ import annotations
@@ -52,13 +53,14 @@ def partition_values(df: DataFrame, column: str) -> set:
     return {row[0] for row in df.select(column).distinct().collect()}
 
 
-def in_partitions(column: str, values: Collection) -> Column:
+def in_partitions(column: str | Column, values: Collection) -> Column:
     """Whether a row lies in one of the given partitions, None standing for NULL.
 
     The values are literals, so a scan lists and reads those partitions only.
     """
-    inside = F.col(column).isin([value for value in values if value is not None])
-    return inside | F.col(column).isNull() if None in values else inside
+    column = F.col(column) if isinstance(column, str) else column
+    inside = column.isin([value for value in values if value is not None])
+    return inside | column.isNull() if None in values else inside
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, values: Collection) -> None:
