@@ -10,9 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from velomart.operators.dedup import latest_per_key
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,23 +22,3 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     source_keys = source.select(*keys).distinct()
     kept = target.join(source_keys, on=keys, how="left_anti")
     return kept.unionByName(source.select(*target.columns))
-
-
-def upsert_ranked(target: DataFrame, source: DataFrame, keys: Sequence[str], winner_order: Sequence) -> DataFrame:
-    """Upsert where target and source rows compete by `winner_order`.
-
-    Used where a re-delivered older row must not overwrite a newer one (the
-    weather feed ranks rows by file modification time, then row number), so
-    a replayed or reordered batch gives the same table.
-    """
-    both = target.select(*target.columns).unionByName(source.select(*target.columns))
-    return latest_per_key(both, keys, winner_order)
-
-
-def null_safe_equal(cols: Sequence[str], left: str, right: str):
-    """True when every column of struct `left` equals that of `right`, NULL equal to NULL."""
-    cond = None
-    for c in cols:
-        eq = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-        cond = eq if cond is None else cond & eq
-    return cond

@@ -15,6 +15,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velomart.operators.upsert import upsert
+
 #: Watermark assumed for an entity that has none.
 NO_WATERMARK = datetime(1900, 1, 1)
 WATERMARK_COLUMNS = ["entity_name", "last_extracted_date", "last_extracted_timestamp", "increment_unit",
@@ -62,8 +64,7 @@ def commit_watermarks(marks: DataFrame, values: DataFrame, run_ts: datetime) ->
     `values` holds `entity_name` and `new_timestamp` (NULL for an empty table).
     """
     new = high_water_marks(values).withColumn("last_updated_at", F.lit(run_ts).cast("timestamp_ntz"))
-    kept = marks.join(new.select("entity_name"), "entity_name", "left_anti")
-    return kept.select(*WATERMARK_COLUMNS).unionByName(new.select(*WATERMARK_COLUMNS))
+    return upsert(marks.select(*WATERMARK_COLUMNS), new, ["entity_name"])
 
 
 def initialize_watermarks(marks: DataFrame, entities: Sequence[str], run_ts: datetime,

@@ -70,10 +70,6 @@ def calendar_key(date_col, start: date = CALENDAR_START, end: date = CALENDAR_EN
     return F.when(d.between(F.lit(start), F.lit(end)), F.date_format(d, "yyyyMMdd"))
 
 
-def calendar_days(start: date = CALENDAR_START, end: date = CALENDAR_END) -> int:
-    return (end - start).days + 1
-
-
 # Weather dimension -----------------------------------------------------------------------------
 
 DIM_WEATHER_COLUMNS = [

@@ -8,6 +8,8 @@ folder's values are bound by each file's own header, never by position.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,25 @@ def _plain_name(name: Column) -> Column:
     return F.translate(F.lower(F.trim(F.translate(name, '"\ufeff\r', ""))), " ", "_")
 
 
-def read_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+def landed_files(spark: SparkSession, folder: str, glob: str = "*.csv", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files under `folder` and its subfolders: file_path, file_name, size_bytes and modified_at.
+
+    The folder is listed and no file is opened.  With `max_files_per_trigger` the
+    listing is a stream of the files that are new.
+    """
+    reader = spark.read if max_files_per_trigger is None else spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = (reader.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+             .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(folder))
+    return files.select(F.col("path").alias("file_path"), F.substring_index("path", "/", -1).alias("file_name"),
+                        F.col("length").alias("size_bytes"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+
+
+def exact_path(path: str) -> str:
+    """A path for a reader to take as it is, where it would see a pattern in some characters."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def read_headers(spark: SparkSession, folder: str | list[str], glob: str = "*.csv") -> DataFrame:
     """`file_path` and `names`, the plain column names, of every file that is not blank."""
     lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(folder)
              .where("_metadata.file_block_start = 0")
@@ -51,9 +71,9 @@ def read_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataF
     return first.select("file_path", F.transform(F.split("header", ","), _plain_name).alias("names"))
 
 
-def csv_scan_glob(spark: SparkSession, folder: str, columns: list[str], glob: str = "*.csv",
+def csv_scan_glob(spark: SparkSession, folder: str | list[str], columns: list[str], glob: str = "*.csv",
                   file_name: str | None = None) -> DataFrame:
-    """`columns` of every file under `folder`, recursively, whose name matches `glob`.
+    """`columns` of every file under `folder`, recursively, whose name matches `glob`; `folder` may be a list of files.
 
     Capitals, and blanks for underscores, make no difference in column names.
     A column that a file lacks is NULL in its rows; further columns are left

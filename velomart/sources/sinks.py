@@ -9,7 +9,8 @@ owns.  Tables that others read while they are replaced are released instead
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,21 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> Iterator[DataFrame]:
+    """`df` written at `path` and read back for the time of a block, after which the copy is removed.
+
+    For a step between reading a table and writing it: what is written no longer
+    depends on what is read.  `path` must be a new one of this run.
+    """
+    spark = df.sparkSession
+    try:
+        yield write_table(df, path, partition_by)
+    finally:
+        written = spark._jvm.org.apache.hadoop.fs.Path(path)
+        written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions `df` has rows for (dynamic partition overwrite)."""
     (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -21,7 +21,7 @@ from velomart.functions.scalar import text_to_timestamp
 from velomart.operators.dedup import drop_null_keys, latest_per_key
 from velomart.plans.bronze import weather_winner_order
 from velomart.plans.ingest import BRONZE_DATE, TripBronze, run_recorded
-from velomart.sources.sinks import append_rows, in_partitions, overwrite_partitions, partition_values, rebalanced
+from velomart.sources.sinks import append_rows, in_partitions, overwrite_partitions, partition_values, stored_meanwhile, write_table
 from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, WEATHER_KEYS, table_exists
 
 
@@ -94,21 +94,16 @@ class WeatherBronze:
         good, bad = drop_null_keys(rows.select(*WEATHER_COLUMNS), WEATHER_KEYS)
         if not run_recorded(spark, self.quarantine, run_id):
             append_rows(bad.withColumn("run_id", F.lit(run_id)), self.quarantine)
-        batch = good.withColumn(BRONZE_DATE, F.to_date(text_to_timestamp("time_readable")))
-        staging = f"{self.root}/_run-{run_id}"
-        batch.write.mode("overwrite").parquet(staging)
-        batch = spark.read.parquet(staging)
-        current = self.read()
-        if current is not None:
-            old = current.where(in_partitions(BRONZE_DATE, partition_values(batch, BRONZE_DATE)))
-            batch = old.unionByName(batch)
-        best = latest_per_key(batch, WEATHER_KEYS, weather_winner_order(), tie_break=WEATHER_COLUMNS)
-        if current is None:
-            rebalanced(best, [BRONZE_DATE]).write.partitionBy(BRONZE_DATE).parquet(self.table)
-        else:
-            merged_path = f"{self.root}/_merged-{run_id}-{uuid.uuid4().hex[:8]}"
-            rebalanced(best, [BRONZE_DATE]).write.partitionBy(BRONZE_DATE).parquet(merged_path)
-            overwrite_partitions(spark.read.schema(current.schema).parquet(merged_path), self.table, [BRONZE_DATE])
+        attempt = f"{run_id}-{uuid.uuid4().hex[:8]}"
+        newest = lambda rows: latest_per_key(rows, WEATHER_KEYS, weather_winner_order(), tie_break=WEATHER_COLUMNS)
+        with stored_meanwhile(good.withColumn(BRONZE_DATE, F.to_date(text_to_timestamp("time_readable"))), f"{self.root}/_run-{attempt}") as batch:
+            current = self.read()
+            if current is None:
+                write_table(newest(batch), self.table, partition_by=[BRONZE_DATE])
+            else:
+                old = current.where(in_partitions(BRONZE_DATE, partition_values(batch, BRONZE_DATE)))
+                with stored_meanwhile(newest(old.unionByName(batch)), f"{self.root}/_merged-{attempt}", [BRONZE_DATE]) as merged:
+                    overwrite_partitions(merged, self.table, [BRONZE_DATE])
         append_rows(spark.createDataFrame([(run_id,)], "run_id string"), self.log)
 
 

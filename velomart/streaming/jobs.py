@@ -8,7 +8,9 @@ a schedule or with a processing-time trigger it keeps the tables current.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +19,20 @@ from pyspark.sql import functions as F
 from velomart.functions.scalar import float_text_to_int, text_to_timestamp, to_timestamp_ms
 from velomart.operators.dedup import latest_per_key
 from velomart.operators.scd2 import scd2_apply
+from velomart.operators.upsert import upsert
 from velomart.plans import mart
 from velomart.plans.bronze import trip_files
 from velomart.plans.gold import build_mart
 from velomart.plans.ingest import BRONZE_DATE, TripBronze
-from velomart.plans.snapshot import EVENT_DATE, with_event_date, write_history
+from velomart.plans.snapshot import EVENT_DATE, stored_history_schema, with_event_date, write_history
 from velomart.plans.staging import DEFAULT_RUN_TS, TRIP_TIE_BREAK, cast_trips, derive_trips
 from velomart.session import new_work_dir
-from velomart.sources.sinks import in_partitions, overwrite_partitions, partition_values, rebalanced, write_table
+from velomart.sources.sinks import in_partitions, overwrite_partitions, partition_values, rebalanced, stored_meanwhile, write_table
 from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, history_columns, read_table, table_exists
-from velomart.streaming.ingest import (file_stream, stream_ingest_trips_to, stream_ingest_weather_to,
+from velomart.streaming.ingest import (file_stream, run_batches, stream_ingest_trips_to, stream_ingest_weather_to,
                                        upsert_trip_batch)
 
+
 def _table_schema(spark: SparkSession, tables_dir: str, name: str):
     return read_table(spark, tables_dir, name).schema
 
@@ -68,21 +72,21 @@ def restage_bronze_dates(bronze: TripBronze, dates: DataFrame, landing: DataFram
 
 
 def stream_fact_to(spark: SparkSession, source_dir: str, glob: str | None, landing: DataFrame, dim: DataFrame,
-                   root: str, schema) -> DataFrame:
+                   root: str, schema, checkpoint: str | None = None) -> DataFrame:
     """Keep the trip fact current from a stream of landed trip rows against a static dimension.
 
     Each micro-batch upserts bronze, re-stages the bronze dates it touched and
     replaces the fact partitions of their date keys.  Dates outside the
     calendar share the NULL key, so touching one re-stages them all.  The
     weather match derives its slot table from `dim` and checks its size
-    before broadcasting it.
+    before broadcasting it.  A new `checkpoint` is a new stream over the tables
+    under `root`, and all of its files are loaded.
     """
     bronze = TripBronze(spark, f"{root}/bronze")
     fact_path = f"{root}/fact_trips"
     lo, hi = mart.CALENDAR_START, mart.CALENDAR_END
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        run_id = f"epoch-{epoch_id}"
+    def apply(batch: DataFrame, run_id: str) -> None:
         upsert_trip_batch(bronze, batch, landing, run_id)
         touched = batch.select(F.to_date(to_timestamp_ms("starttime")).alias("__date")).distinct()
         outside = F.col("__date").isNull() | ~F.col("__date").between(F.lit(lo), F.lit(hi))
@@ -90,14 +94,9 @@ def stream_fact_to(spark: SparkSession, source_dir: str, glob: str | None, landi
             every = bronze.read_with_dates().select(F.col(BRONZE_DATE).alias("__date")).distinct()
             touched = touched.unionByName(every.filter(outside)).distinct()
         trips = mart.trips_for_fact(restage_bronze_dates(bronze, touched, landing), dim)
-        fresh = mart.fact_trips(trips)
-        staging = write_table(fresh, f"{root}/_fact-{run_id}", partition_by=["dim_date_id_trip"])
-        overwrite_partitions(staging.select(*mart.FACT_COLUMNS), fact_path, ["dim_date_id_trip"])
+        overwrite_partitions(mart.fact_trips(trips), fact_path, ["dim_date_id_trip"])
 
-    stream = file_stream(spark, source_dir, schema, glob)
-    q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    run_batches(file_stream(spark, source_dir, schema, glob), checkpoint or f"{root}/_checkpoint", apply)
     return mart.read_fact(spark, fact_path)
 
 
@@ -132,16 +131,16 @@ def merge_hourly_counts(spark: SparkSession, changed: DataFrame, table: str, run
     are read and rewritten.
     """
     day = "__day"
-    staged = write_table(changed.withColumn(day, F.to_date("hour_start")), f"{table}__batch-{run_id}")
-    try:
-        current = spark.read.schema(staged.schema).parquet(table)
-    except AnalysisException:
-        rebalanced(staged, [day]).write.partitionBy(day).parquet(table)
-        return
-    old = current.where(in_partitions(day, partition_values(staged, day)))
-    kept = old.join(staged.select("hour_start", "start_station_id"), ["hour_start", "start_station_id"], "left_anti")
-    merged = write_table(kept.unionByName(staged), f"{table}__merged-{run_id}", partition_by=[day])
-    overwrite_partitions(merged, table, [day])
+    attempt = f"{run_id}-{uuid.uuid4().hex[:8]}"
+    with stored_meanwhile(changed.withColumn(day, F.to_date("hour_start")), f"{table}__batch-{attempt}") as staged:
+        try:
+            current = spark.read.schema(staged.schema).parquet(table)
+        except AnalysisException:
+            rebalanced(staged, [day]).write.partitionBy(day).parquet(table)
+            return
+        old = current.where(in_partitions(day, partition_values(staged, day)))
+        with stored_meanwhile(upsert(old, staged, ["hour_start", "start_station_id"]), f"{table}__merged-{attempt}", [day]) as merged:
+            overwrite_partitions(merged, table, [day])
 
 
 def stream_hourly_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,39 +165,37 @@ def stream_hourly_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_snapshot_to(spark: SparkSession, source_dir: str, glob: str | None, landing: DataFrame,
                        history: DataFrame, root: str, run_ts: datetime, schema,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Apply merge-form SCD2 to the trip history one micro-batch of landed rows at a time.
 
     Each batch is upserted into bronze, then the bronze rows of the batch's
     keys are versioned into the history.  Only the history dates those keys
     fall on are read and rewritten; keys absent from a batch stay as they are.
-    Micro-batch `n` runs at `run_ts` plus `n` seconds, so versions opened by
-    later batches sort after earlier ones.
+    The first micro-batch runs at `run_ts`, or right after the newest version if
+    that is later, and each further one a second after the last, so versions
+    opened by later batches sort after earlier ones.  A new `checkpoint` is a new
+    stream over the tables under `root`, and all of its files are loaded.
     """
     bronze = TripBronze(spark, f"{root}/bronze")
     hist_path = f"{root}/trip_history"
     if not table_exists(spark, hist_path):  # a restart goes on with the history it finds
         write_history(history.select(*history_columns(TRIP_COLUMNS)), hist_path, "starttime")
-    hist_schema = spark.read.parquet(hist_path).schema
+    hist_schema = stored_history_schema(history.select(*TRIP_COLUMNS))
+    newest = spark.read.schema(hist_schema).parquet(hist_path).agg(F.max("scd_start_timestamp")).first()[0]
+    first_run = run_ts if newest is None else max(run_ts, newest + timedelta(seconds=1))
+    run_times = (first_run + timedelta(seconds=n) for n in count())
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        run_id = f"epoch-{epoch_id}"
+    def apply(batch: DataFrame, run_id: str) -> None:
         upsert_trip_batch(bronze, batch, landing, run_id)
         keys = batch.filter(F.col("starttime").isNotNull() & F.col("bikeid").isNotNull()).select(*TRIP_KEYS).distinct()
         source = bronze.read().join(keys, TRIP_KEYS, "left_semi")
         table = spark.read.schema(hist_schema).parquet(hist_path)
         old = table.where(in_partitions(EVENT_DATE, partition_values(with_event_date(keys, "starttime"), EVENT_DATE)))
-        new = scd2_apply(old.drop(EVENT_DATE), source, TRIP_KEYS, run_ts + timedelta(seconds=epoch_id),
-                         on_missing="keep", replacement_offset_ms=0)
-        staging = f"{root}/_history-{run_id}"
-        rebalanced(with_event_date(new, "starttime"), [EVENT_DATE]).write.mode("overwrite").partitionBy(
-            EVENT_DATE).parquet(staging)
-        overwrite_partitions(spark.read.schema(hist_schema).parquet(staging).select(*table.columns), hist_path,
-                             [EVENT_DATE])
-
-    q = (file_stream(spark, source_dir, schema, glob, max_files_per_trigger).writeStream.foreachBatch(apply)
-         .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+        new = scd2_apply(old.drop(EVENT_DATE), source, TRIP_KEYS, next(run_times), on_missing="keep", replacement_offset_ms=0)
+        with stored_meanwhile(with_event_date(new, "starttime"), f"{root}/_history-{run_id}-{uuid.uuid4().hex[:8]}", [EVENT_DATE]) as versions:
+            overwrite_partitions(versions.select(*table.columns), hist_path, [EVENT_DATE])
+
+    run_batches(file_stream(spark, source_dir, schema, glob, max_files_per_trigger), checkpoint or f"{root}/_checkpoint", apply)
     return spark.read.schema(hist_schema).parquet(hist_path).drop(EVENT_DATE)
 
 
