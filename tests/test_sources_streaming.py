@@ -123,6 +123,30 @@ def test_stream_snapshot_versions_per_batch(spark):
     assert [(r["scd_key"], r["scd_is_current"]) for r in rows if r["bikeid"] == "9"] == [("k9", True)]
 
 
+def test_second_checkpoint_over_a_filled_history_and_fact(spark, sf_small):
+    from datetime import datetime
+
+    from velomart.plans.gold import build_mart
+    from velomart.streaming.jobs import stream_fact_to, stream_snapshot_to
+
+    work = tempfile.mkdtemp(prefix="velomart-second-")
+    landing = _landing(spark, ["a.csv", "b.csv"])
+    schema = spark.createDataFrame([], RAW_TRIP_SCHEMA).schema
+    nothing = spark.createDataFrame([], "scd_key string, " + RAW_TRIP_SCHEMA + ", scd_start_timestamp timestamp_ntz, "
+                                    "scd_end_timestamp timestamp_ntz, scd_is_current boolean")
+    dim = build_mart(spark, sf_small).dim_weather
+    for n, name in enumerate(["a.csv", "b.csv"]):
+        trips = [_trip(f"2019-05-0{n + 1} 10:00:00.0000", "1", file=name), _trip("2019-05-05 10:00:00.0000", "2", duration=f"{n + 5}00", file=name)]
+        spark.createDataFrame(trips, RAW_TRIP_SCHEMA).coalesce(1).write.parquet(f"{work}/trips-{n}")
+        history = stream_snapshot_to(spark, f"{work}/trips-{n}", None, landing, nothing, f"{work}/history", datetime(2020, 2, 1), schema,
+                                     checkpoint=f"{work}/history-checkpoint-{n}")
+        fact = stream_fact_to(spark, f"{work}/trips-{n}", None, landing, dim, f"{work}/fact", schema, checkpoint=f"{work}/fact-checkpoint-{n}")
+    current = history.where("scd_is_current").collect()
+    assert {(r.bikeid, r.starttime[:10], r.tripduration) for r in current} == {("1", "2019-05-01", "600"), ("1", "2019-05-02", "600"), ("2", "2019-05-05", "600")}
+    assert history.count() == 4 == history.select("scd_key").distinct().count()
+    assert {r.dim_date_id_trip: r.trip_count for r in fact.collect()} == {"20190501": 1, "20190502": 1, "20190505": 1}
+
+
 def test_second_checkpoint_over_a_filled_table_loads_its_files(spark):
     work = tempfile.mkdtemp(prefix="velomart-second-")
     landing = _landing(spark, ["a.csv", "b.csv"])

@@ -30,7 +30,7 @@ from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from velomart.functions.scalar import scd_key, text_to_timestamp
@@ -144,15 +144,23 @@ def compare_with_current(history_current: DataFrame, source: DataFrame, keys: Se
                     (given & (~held | (F.col("first") & (F.col("__varied") | ~F.col("equal"))))).alias("opens")))
 
 
+def change_counts() -> list[Column]:
+    """What a run does to its keys, counted over the pairs of `compare_with_current`."""
+    held = F.col("version").isNotNull()
+    return [F.count_if(~held).alias("new_keys"), F.count_if(held & F.col("opens")).alias("changed_keys"),
+            F.count_if("equal").alias("unchanged_rows"), F.count_if(F.col("source").isNull()).alias("absent_rows")]
+
+
 def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_ts: datetime,
                window: TimeWindow | None = None, on_missing: str = "drop",
-               replacement_offset_ms: int = 1) -> DataFrame:
+               replacement_offset_ms: int = 1, changes: Observation | None = None) -> DataFrame:
     """One SCD2 run of `source` (one row per non-NULL key) onto `history`.
 
     With a `window`, only history rows whose time lies inside it take part;
     rows outside it, or with a NULL or unreadable time, pass through.  Closed
     versions always pass through.  Replacement versions get the run's epoch
-    milliseconds plus `replacement_offset_ms` in their `scd_key`.
+    milliseconds plus `replacement_offset_ms` in their `scd_key`.  `changes`
+    observes the `change_counts` while the new history is written.
     """
     if on_missing not in ("drop", "keep"):
         raise ValueError("on_missing must be 'drop' or 'keep'")
@@ -168,6 +176,8 @@ def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_t
         stays = stays | (part_of_run & ~_all_set(keys))
 
     pairs = compare_with_current(history.filter(part_of_run & _all_set(keys)), source.filter(_all_set(keys)), keys, tracked)
+    if changes is not None:
+        pairs = pairs.observe(changes, *change_counts())
     run_time, ms = F.lit(run_ts).cast("timestamp_ntz"), epoch_ms(run_ts)
     held, given = F.col("version").isNotNull(), F.col("source").isNotNull()
     closes = held & given & ~F.col("equal")

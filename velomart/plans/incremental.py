@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from velomart.functions import scalar as fx
 from velomart.operators import watermarks as wm
+from velomart.operators.audit import RowCounts
 from velomart.plans import mart
 from velomart.plans.gold import build_mart, fact_watermark_values
 from velomart.plans.snapshot import merged_trip_history
@@ -43,31 +44,39 @@ def day_keys(spark: SparkSession, start: date, end: date) -> DataFrame:
     return mart.dim_date(spark, start, end).select(F.col("dim_date_id").alias(DATE_KEY))
 
 
-def reload_days(spark: SparkSession, fact_path: str, trips: DataFrame, days: Collection, work: str) -> DataFrame:
+def count_fact(trips: DataFrame, rows: RowCounts | None) -> DataFrame:
+    """The fact of some trips, with both counted if `rows` is given."""
+    return mart.fact_trips(trips) if rows is None else rows.watch("rows_written", mart.fact_trips(rows.watch("rows_read", trips)))
+
+
+def reload_days(spark: SparkSession, fact_path: str, trips: DataFrame, days: Collection, work: str,
+                rows: RowCounts | None = None) -> DataFrame:
     """Recompute the fact's partitions of `days` (None: outside the calendar) from all trips of those days.
 
     The reloaded rows are written to a folder of this run first; the files of
     other days stay as they are, even when a reloaded day has no trips left.
     """
-    fresh = mart.fact_trips(trips.where(in_partitions(DATE_KEY, days)))
+    fresh = count_fact(trips.where(in_partitions(DATE_KEY, days)), rows)
     staged = write_table(fresh, f"{work}/fact_reload-{uuid.uuid4().hex[:12]}", partition_by=[DATE_KEY])
     replace_partitions(staged, fact_path, DATE_KEY, days)
     return mart.read_fact(spark, fact_path)
 
 
 def load_fact_incremental(spark: SparkSession, fact_path: str | None, trips: DataFrame, marks: DataFrame,
-                          run_ts: datetime, work: str, extra_days: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                          run_ts: datetime, work: str, extra_days: DataFrame | None = None,
+                          rows: RowCounts | None = None) -> tuple[DataFrame, DataFrame]:
     """Reload the days touched after the fact watermark (plus `extra_days`); then the new marks.
 
     Returns (fact, watermarks).  With no fact table yet every day is loaded.
+    `rows` counts the trips read and the fact rows written.
     """
     if fact_path is None:
-        written = write_table(mart.fact_trips(trips), f"{work}/fact_trips", partition_by=[DATE_KEY])
+        written = write_table(count_fact(trips, rows), f"{work}/fact_trips", partition_by=[DATE_KEY])
     else:
         days = partition_values(touched_days(trips, wm.watermark_of(marks, "fact_trips")), DATE_KEY)
         if extra_days is not None:
             days |= partition_values(extra_days, DATE_KEY)
-        written = reload_days(spark, fact_path, trips, days, work)
+        written = reload_days(spark, fact_path, trips, days, work, rows)
     new_marks = write_table(wm.commit_watermarks(marks, fact_watermark_values(written), run_ts),
                             f"{work}/extract_marks-{uuid.uuid4().hex[:12]}")
     return written, new_marks

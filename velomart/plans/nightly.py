@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions.scalar import text_to_timestamp
@@ -19,7 +19,7 @@ from velomart.operators.scd2 import TimeWindow
 from velomart.operators.joins import materialize
 from velomart.plans import mart
 from velomart.plans.corrections import FACT, release_fact
-from velomart.plans.ingest import TripBronze
+from velomart.plans.ingest import BRONZE_DATE, TripBronze
 from velomart.plans.snapshot import apply_window_to_table, stored_history_schema, weather_history_initial_of, write_history
 from velomart.plans.staging import stage_weather
 from velomart.sources.releases import ReleasedTables
@@ -58,16 +58,16 @@ class NightlyMart:
         log = ExecutionLog(self.spark, f"{self.root}/execution_log", f"nightly-{run_ts:%Y%m%d}", "nightly_mart")
         with log.step("INGEST_TRIPS") as context:
             context["loaded"] = self.bronze.ingest_new_files(trip_raw, landing, max_files=None)
-            bronze = self.bronze.read()
-            context["rows_written"] = bronze.count()
+            bronze = self.bronze.read_with_dates()
         with log.step("SNAPSHOT_TRIPS") as context:
             cursor = self.cursor()
             window = TimeWindow("starttime", cursor, (run_ts - cursor) / timedelta(days=1))
-            history = apply_window_to_table(self.spark, self.history, bronze, TRIP_KEYS, window, run_ts)
-            context.update(cursor=cursor, rows_read=bronze.count(), rows_written=history.count())
+            changes = Observation()
+            history = apply_window_to_table(self.spark, self.history, bronze, TRIP_KEYS, window, run_ts, changes=changes)
+            context.update(changes.get, cursor=cursor)
         with log.step("PUBLISH_GOLD") as context:
             dim_weather = materialize(mart.dim_weather(stage_weather(weather_history_initial_of(weather_raw, weather_window, run_ts))))
-            dated = self.spark.read.schema(stored_history_schema(bronze)).parquet(self.history)
+            dated = self.spark.read.schema(stored_history_schema(bronze.drop(BRONZE_DATE))).parquet(self.history)
             days = release_fact(self.gold, dated, dim_weather, {"dim_date": mart.dim_date(self.spark), "dim_weather": dim_weather})
             context["days_computed"] = len(days)
         start = text_to_timestamp("starttime")

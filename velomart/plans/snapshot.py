@@ -9,7 +9,7 @@ outside the window is never read or written.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
 
@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType, TimestampNTZType
 
 from velomart.functions.scalar import text_to_timestamp
-from velomart.operators.scd2 import (TimeWindow, classify_changes, compare_with_current, make_window,
+from velomart.operators.scd2 import (TimeWindow, change_counts, classify_changes, compare_with_current, make_window,
                                      rows_valid_at, scd2_apply, scd2_initial)
 from velomart.plans.bronze import bronze_weather, load_bronze_trips
+from velomart.plans.ingest import BRONZE_DATE
 from velomart.plans.specs import spec_row
 from velomart.plans.staging import DEFAULT_RUN_TS, weather_history_initial
 from velomart.session import new_work_dir
-from velomart.sources.sinks import partition_values, replace_partitions, write_table
+from velomart.sources.sinks import partition_values, replace_partitions, stored_meanwhile, write_table
 from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_KEYS, history_columns, read_table
 
 EVENT_DATE = "scd_event_date"
@@ -63,15 +64,19 @@ def apply_window_to_table(spark: SparkSession, path: str, source: DataFrame, key
     """One windowed SCD2 run against a stored history, rewriting only the window's partitions.
 
     The run's new partitions are first written to a folder of this run, so the
-    table is never overwritten while being read.  Returns the new history.
+    table is never overwritten while being read.  Returns the new history.  A
+    `source` with its bronze dates is read for the window's days only.
     """
+    if BRONZE_DATE in source.columns:  # the date of a time rounded up may be the next one
+        days = F.col(BRONZE_DATE).between(F.lit(window.start.date()), F.lit(window.end.date() + timedelta(days=1)))
+        source = source.where(days).drop(BRONZE_DATE)
     schema = stored_history_schema(source)
     table = spark.read.schema(schema).parquet(path)
     cols = [c for c in table.columns if c != EVENT_DATE]
     covered = table.filter(F.col(EVENT_DATE).between(F.lit(window.start.date()), F.lit(window.end.date())))
     new = with_event_date(scd2_apply(covered.select(*cols), source, keys, run_ts, window, **kw), window.column)
-    staged = write_table(new.select(*table.columns), f"{path.rstrip('/')}__run-{uuid.uuid4().hex[:12]}", partition_by=[EVENT_DATE])
-    replace_partitions(staged, path, EVENT_DATE, partition_values(covered, EVENT_DATE))
+    with stored_meanwhile(new.select(*table.columns), f"{path.rstrip('/')}__run-{uuid.uuid4().hex[:12]}", [EVENT_DATE]) as staged:
+        replace_partitions(staged, path, EVENT_DATE, partition_values(covered, EVENT_DATE))
     return spark.read.schema(schema).parquet(path).select(*cols)
 
 
@@ -141,13 +146,11 @@ def change_metrics(history: DataFrame, source: DataFrame, keys: list[str], windo
     all_keys = reduce(and_, [F.col(k).isNotNull() for k in keys])
     pairs = compare_with_current(history.filter(inside & current & all_keys).select("scd_key", *source.columns),
                                  source.filter(inside & all_keys), keys, source.columns)
-    held = F.col("version").isNotNull()
     counts = [
         source.agg(F.count_if(inside).alias("source_in_window"), F.count_if(~inside).alias("source_outside_window")),
         history.agg(F.count_if(~inside).alias("history_outside_window"),
                     F.count_if(inside & current & ~all_keys).alias("dropped_rows")),
-        pairs.agg(F.count_if(~held).alias("new_keys"), F.count_if(held & F.col("opens")).alias("changed_keys"),
-                  F.count_if("equal").alias("unchanged_rows"), F.count_if(F.col("source").isNull()).alias("dropped_rows")),
+        pairs.agg(*change_counts()).withColumnRenamed("absent_rows", "dropped_rows"),
     ]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
     return rows.agg(*[F.sum(name).alias(name) for name in METRIC_NAMES])
