@@ -751,3 +751,39 @@ QUALIFY row_number() OVER (PARTITION BY start_time, bike_id ORDER BY scd_start_t
     "repair_trip_history": REPAIR_HISTORY_SQL,
     "station_bike_moves": with_ctes(_BRONZE, BIKE_MOVES_SQL),
 })
+
+#: Every departure and arrival, and the balance after each instant of a station's day.
+DOCK_NEED_SQL = f"""
+SELECT station_id, date, CAST(sum(departed) AS BIGINT) AS departures, CAST(sum(1 - departed) AS BIGINT) AS arrivals,
+       CAST(greatest(-min(balance), 0) AS BIGINT) AS bikes_needed, CAST(greatest(max(balance), 0) AS BIGINT) AS docks_needed
+FROM (SELECT *, sum(1 - 2 * departed) OVER (PARTITION BY station_id, date ORDER BY t RANGE UNBOUNDED PRECEDING) AS balance
+      FROM (SELECT *, CAST(t AS DATE) AS date FROM (
+        SELECT {_int("start_station_id")} AS station_id, TRY_CAST(starttime AS TIMESTAMP) AS t, 1 AS departed FROM bronze_trips
+        UNION ALL SELECT {_int("end_station_id")}, TRY_CAST(stoptime AS TIMESTAMP), 0 FROM bronze_trips)
+      WHERE station_id IS NOT NULL AND t IS NOT NULL))
+GROUP BY station_id, date
+"""
+
+#: Each hour looks up the observations around its beginning on its own.
+HOURLY_DEMAND_SQL = """
+, observed AS (
+  SELECT TRY_CAST(time_readable AS TIMESTAMP) AS t, TRY_CAST(temperature AS DOUBLE) - 273.15 AS celsius, weather_main FROM weather_raw
+  WHERE round(TRY_CAST(city_latitude AS DECIMAL(9,6)), 0) = 41 AND round(TRY_CAST(city_longitude AS DECIMAL(9,6)), 0) = -74
+    AND TRY_CAST(time_readable AS TIMESTAMP) IS NOT NULL AND TRY_CAST(temperature AS DOUBLE) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY TRY_CAST(time_readable AS TIMESTAMP) ORDER BY
+    TRY_CAST(metadata_file_last_modified AS TIMESTAMP) DESC NULLS LAST, TRY_CAST(metadata_file_row_number AS INTEGER) DESC NULLS LAST,
+    """ + ", ".join(f"{c} ASC NULLS FIRST" for c in _WEATHER_COLS) + """) = 1),
+hours AS (
+  SELECT h, (SELECT max(t) FROM observed WHERE t <= h) AS t0, (SELECT min(t) FROM observed WHERE t >= h) AS t1
+  FROM range(TIMESTAMP '2019-01-01', TIMESTAMP '2020-01-01', INTERVAL 1 HOUR) r(h))
+SELECT h AS hour_start, (SELECT count(*) FROM bronze_trips WHERE date_trunc('hour', TRY_CAST(starttime AS TIMESTAMP)) = h) AS trips,
+       CASE WHEN t0 < t1 THEN a.celsius + (b.celsius - a.celsius) * epoch(h - t0) / epoch(t1 - t0) ELSE coalesce(a.celsius, b.celsius) END
+         AS temperature_celsius,
+       CASE WHEN t0 IS NULL THEN b.weather_main ELSE a.weather_main END AS weather_main, coalesce(t0 = h, false) AS observed
+FROM hours LEFT JOIN observed a ON a.t = t0 LEFT JOIN observed b ON b.t = t1
+"""
+
+ORACLE_SQL.update({
+    "station_dock_need": with_ctes(_BRONZE, DOCK_NEED_SQL),
+    "hourly_demand_table": with_ctes(_BRONZE, HOURLY_DEMAND_SQL),
+})
