@@ -40,7 +40,7 @@ def test_exact_copies_match_brute_force(spark):
 def test_overfull_buckets_split(spark):
     texts = [f"text {n}" for n in range(300)]
     index = exact_dedup.build_index(documents(spark, texts), bucket_rows=20)
-    sizes = [r["count"] for r in index.groupBy("bucket").count().collect()]
+    sizes = [r["count"] for r in index.entries.groupBy("bucket").count().collect()]
     assert sum(sizes) == 300 and max(sizes) <= 20 and len(sizes) >= 15
     assert exact_dedup.find_copies(documents(spark, texts), index).where("kept").count() == 300
 

@@ -1,5 +1,6 @@
 """Nearest neighbours against brute force, source mixing against its targets, languages on held-out texts."""
 
+import os
 import random
 
 import numpy as np
@@ -9,6 +10,11 @@ from pyspark.sql import functions as F
 from velomart.llm import hnsw, language_id, mixing
 
 
+@pytest.fixture(scope="module")
+def ranks_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def test_neighbours_match_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(900, 16)).astype(np.float32)
@@ -41,26 +47,26 @@ def test_few_vectors(spark):
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def test_mixing_reaches_its_targets(spark):
+def test_mixing_reaches_its_targets(spark, ranks_file):
     rng = random.Random(6)
     languages = ["en"] * 6 + ["de", "fr", "es", None]
     rows = [(n, "word " * rng.randint(5, 40) + rng.choice(["", "", "", "Copyright x", "https://x.example"]), rng.choice(languages),
              rng.choice(["large"] * 5 + ["small", "other", None]), None) for n in range(6000)]
     df = spark.createDataFrame(rows, DOCUMENTS).withColumn("topic", F.lit("mine"))
-    mixed = mixing.mix_documents(df).cache()
+    mixed = mixing.mix_documents(df, ranks_file).cache()
     assert mixed.count() == 6000
     total = mixed.agg(F.sum("tokens")).first()[0]
     expected = {r.language: r.t for r in mixed.groupBy("language").agg(F.sum(F.col("tokens") * F.col("chance")).alias("t")).collect()}
     assert sum(expected.values()) / total == pytest.approx(0.7, abs=0.01)
     sampled = mixed.where("sampled").agg(F.sum("tokens")).first()[0]
     assert sampled / total == pytest.approx(0.7, abs=0.03)
-    kept = mixing.sample_documents(df)
+    kept = mixing.sample_documents(df, ranks_file)
     assert kept.columns == df.columns and kept.count() == mixed.where("sampled").count()
 
 
-def test_documents_without_an_id_are_drawn_one_by_one(spark):
+def test_documents_without_an_id_are_drawn_one_by_one(spark, ranks_file):
     df = spark.createDataFrame([(None, f"text number {n}", "en", "one", None) for n in range(300)], DOCUMENTS)
-    assert 150 < mixing.sample_documents(df).count() < 270
+    assert 150 < mixing.sample_documents(df, ranks_file).count() < 270
 
 
 def test_contradicting_targets_are_reported(spark):
@@ -109,3 +115,17 @@ def test_languages_of_held_out_texts(spark):
     assert len(kept) == 201 and all(r.text for r in kept)
     nameless = spark.createDataFrame([(None, *row[1:]) for row in rows], DOCUMENTS)
     assert language_id.keep_identified(nameless).count() == 200
+
+
+def test_languages_of_pages(spark):
+    rng = random.Random(9)
+    langs = list(SENTENCES)
+    text = lambda lang, words: " ".join(rng.choices(SENTENCES[lang].split(), k=words))
+    page = lambda n, lang, attribute, words: (n, f"https://www.{lang}-{n % 3}.example/{n}", f"<!doctype html><html {attribute}><script>var the = 'the the'</script><p>{text(lang, words)}</p></html>")
+    pages = [page(n, langs[n % 4], f'class="x" lang="{langs[n % 4].upper()}-XX"', 60) for n in range(200)]
+    held_out = [page(1000 + n, langs[n % 4], "", 12) for n in range(80)]
+    odd = [(2000, None, None), (2001, "http://a.de/", "<html lang='de'></html>")]
+    found = {r.page_id: r for r in language_id.identify_pages(spark.createDataFrame(pages + held_out + odd, "page_id long, url string, html string")).collect()}
+    assert len(found) == 282 and {found[n].declared for n in range(200)} == set(langs) and found[1000].declared is None
+    assert np.mean([found[1000 + n].language == langs[n % 4] for n in range(80)]) >= 0.95
+    assert not found[2000].accepted and found[2001].language is None

@@ -5,8 +5,9 @@ levels: every vector lies on level 0 and each further level keeps one vector in
 `LINKS`.  A level's links are flat arrays, one row of neighbour positions per
 vector, chosen from its nearest vectors so that they point in different
 directions.  A search enters at the top level, follows links towards the query
-and goes down with the best vectors found.  Query blocks visit every shard, and
-the nearest of all shards are merged.
+and goes down with the best vectors found.  Query blocks visit every shard, whose
+graph is sent and opened once for all of them, and the nearest of all shards are
+merged.
 """
 
 from __future__ import annotations
@@ -197,7 +198,8 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The k nearest vectors found for each query row: query_id, rank, vec_id and Euclidean distance as score.
 
     Queries are the rows where `is_query` holds; a row is never its own
-    neighbour, and ties go to the smaller vec_id.  Rows that are not `usable`
+    neighbour, and ties go to the smaller vec_id.  Rows that repeat a vec_id with
+    its vector each count as a neighbour.  Rows that are not `usable`
     take no part, and vectors are compared with those of equal length only.
     """
     vectors = store(embeddings.where(usable(F.col("embedding"))).select("vec_id", "embedding", is_query.alias("is_query")), "usable")
@@ -215,12 +217,20 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     visits = packed.join(index.groupBy("dims").agg(F.collect_list("shard").alias("shards")), "dims").withColumn("shard", F.explode("shards"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard = {}
         for batch in batches:
             for row in batch.itertuples(index=False):
-                asked, shard = np.load(io.BytesIO(row.queries)), np.load(io.BytesIO(row.graph))
-                yield _search_block(asked["ids"], asked["vectors"], {name: shard[name] for name in shard.files}, k)
-
-    found = visits.join(index, ["dims", "shard"]).select("queries", "graph").mapInPandas(search, RESULT_FIELDS)
+                arrays = np.load(io.BytesIO(row.packed))
+                if row.is_query:
+                    yield _search_block(arrays["ids"], arrays["vectors"], shard, k)
+                else:
+                    shard = {name: arrays[name] for name in arrays.files}
+
+    # A shard's graph comes first, then all blocks that visit it.
+    found = (index.select("dims", "shard", F.lit(False).alias("is_query"), F.col("graph").alias("packed"))
+             .union(visits.select("dims", "shard", F.lit(True), "queries"))
+             .repartition("dims", "shard").sortWithinPartitions("dims", "shard", "is_query").select("is_query", "packed")
+             .mapInPandas(search, RESULT_FIELDS))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from velomart.llm.line_dedup import text_lines
 from velomart.llm.storage import ROW, number_rows, store
+from velomart.llm.texts import url_host
 
 LANGUAGES = ("en", "de", "fr", "es")
 CLASSES = (*LANGUAGES, "other")
@@ -150,6 +152,18 @@ def identify(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, lea
                     (F.col("has_text") & (name != "other") & (best >= least_probability)).alias("accepted")))
 
 
+def identify_pages(pages: DataFrame) -> DataFrame:
+    """One row per page: page_id, declared, language, probability and accepted, by the rules of `identify`.
+
+    The text is what a page shows, the declared language that of its ``html``
+    tag, without a region, and the host that of its address.
+    """
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^<>]*\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
+    readable = pages.select(F.col("page_id").alias("doc_id"), F.array_join(text_lines(F.col("html")), "\n").alias("text"),
+                            F.nullif(declared, F.lit("")).alias("lang"), url_host(F.col("url")).alias("source"))
+    return identify(store(readable, "readable-pages")).withColumnRenamed("doc_id", "page_id")
+
+
 def keep_identified(documents: DataFrame) -> DataFrame:
     """The documents whose language is identified, with their columns as they were."""
     numbered = number_rows(documents)

@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velomart.llm import tokens
 from velomart.llm.storage import store
 
 #: Phrases that place a text under a topic, in the order in which topics are tried.
@@ -40,11 +41,6 @@ class Mix(NamedTuple):
     scale: float
 
 
-def token_estimate(text: Column) -> Column:
-    """The number of blank-separated words, at least 1: a cheap measure that grows with the tokens."""
-    return F.greatest(F.size(F.split(F.coalesce(text, F.lit("")), " ")), F.lit(1)).cast("double")
-
-
 def topic_of(text: Column) -> Column:
     """The first topic with a phrase in the text, else "other"."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
@@ -61,14 +57,15 @@ def _factor(value: Column, factors: Mapping[str, float]) -> Column:
     return F.coalesce(*(F.when(value == name, F.lit(factor)) for name, factor in factors.items()), F.lit(0.0))
 
 
-def describe(documents: DataFrame, *carried: Column) -> DataFrame:
+def describe(documents: DataFrame, ranks_file: str, *carried: Column) -> DataFrame:
     """Per document: doc_id, source, language, topic, tokens, seed and what else to carry; a null source is the empty one.
 
+    A document without text counts as one token, so that it can be drawn too.
     `seed` decides the draw; it comes from the doc_id, or from the text where there is none.
     """
     return documents.select(*carried, "doc_id", F.coalesce("source", F.lit("")).alias("source"),
                             _listed(F.col("lang"), LANGUAGE_SHARES).alias("language"),
-                            topic_of(F.col("text")).alias("topic"), token_estimate(F.col("text")).alias("tokens"),
+                            topic_of(F.col("text")).alias("topic"), F.greatest(tokens.count(F.col("text"), ranks_file), F.lit(1)).cast("double").alias("tokens"),
                             F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")).alias("seed"))
 
 
@@ -145,14 +142,14 @@ def sampling(described: DataFrame, mix: Mix, seed: int = 7) -> DataFrame:
             .drop("factor"))
 
 
-def mix_documents(documents: DataFrame) -> DataFrame:
+def mix_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
     """One row per document: doc_id, source, language, topic, tokens, chance and sampled."""
-    described = store(describe(documents), "described")
+    described = store(describe(documents, ranks_file), "described")
     return sampling(described, rake(described)).select("doc_id", "source", "language", "topic", "tokens", "chance", "sampled")
 
 
-def sample_documents(documents: DataFrame) -> DataFrame:
+def sample_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
     """The sampled documents, with their columns as they were."""
-    mix = rake(store(describe(documents), "described"))
-    # The factors travel to the documents: texts are read again but not shuffled.
-    return sampling(describe(documents, F.struct("*").alias("document")), mix).where("sampled").select("document.*")
+    mix = rake(store(describe(documents, ranks_file), "described"))
+    # The factors travel to the documents: texts are read again but neither shuffled nor encoded.
+    return sampling(describe(documents, ranks_file, F.struct("*").alias("document")), mix).where("sampled").select("document.*")

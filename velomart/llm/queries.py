@@ -56,9 +56,9 @@ def pages_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame
     return line_dedup.drop_boilerplate(open_table(spark, tables_dir, "pages"))
 
 
-def sampling_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sampling_plan(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Each document's chance to be sampled under the target mix, and whether it is."""
-    return mixing.mix_documents(open_table(spark, tables_dir, "documents"))
+    return mixing.mix_documents(open_table(spark, tables_dir, "documents"), ranks_file or default_ranks_file())
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,6 +66,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify(open_table(spark, tables_dir, "documents"))
 
 
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language and its probability for every page, from its visible text, markup and address."""
+    return language_id.identify_pages(open_table(spark, tables_dir, "pages"))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the one that stays of all with the same text."""
     documents = open_table(spark, tables_dir, "documents")
