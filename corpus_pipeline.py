@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """A sample in which sources, languages and topics have their target shares."""
-    return mixing.sample_documents(documents)
+    return mixing.sample_documents(documents, default_ranks_file())
 
 
 def encode_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

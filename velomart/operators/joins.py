@@ -19,28 +19,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
-
-    The count is one small job over the candidate side.  Beyond the bound the
-    join falls back to a shuffle join, where adaptive execution may still
-    switch strategy or split skewed partitions at run time.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-#: Most rows a derived key set (days, files) may hold and still be broadcast.
-KEY_SET_BROADCAST_ROWS = 1_000_000
+#: Most bytes that a side may take up and still be sent to every task.
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_key_set(keys: DataFrame, max_rows: int = KEY_SET_BROADCAST_ROWS) -> DataFrame:
-    """A small derived key set (touched days, chosen files) ready to filter a large side.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """`df` marked for broadcast when its rows take up at most `max_bytes`, else unchanged.
 
-    The set is computed once into the checkpoint folder, then broadcast only
-    if its row count is within `max_rows`; a larger set stays a shuffle-join
-    side.  Callers use it for semi and anti joins, so a broadcast never
-    multiplies rows of the large side.
+    The rows are measured as text, lists included, in one small job over the
+    candidate side.  Beyond the bound the join falls back to a shuffle join, where
+    adaptive execution may still switch strategy or split skewed partitions.
     """
-    return broadcast_if_small(materialize(keys), max_rows)
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df

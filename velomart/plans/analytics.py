@@ -32,7 +32,10 @@ def _ranked(df: DataFrame, order, k: int, name: str = "rank") -> DataFrame:
 
 
 def station_directory_of(bronze: DataFrame) -> DataFrame:
-    """One row per station id: latest name and coordinates, starts, ends and distinct names."""
+    """One row per station id: latest name and coordinates, starts, ends and distinct names.
+
+    Of appearances at the same time, the one with the smallest name counts.
+    """
     def role(prefix: str, label: str) -> DataFrame:
         return bronze.select(
             fx.float_text_to_int(f"{prefix}_station_id").alias("station_id"),
@@ -43,7 +46,7 @@ def station_directory_of(bronze: DataFrame) -> DataFrame:
             F.lit(label).alias("role"))
     appearances = role("start", "start").unionByName(role("end", "end")).filter(F.col("station_id").isNotNull())
     newest_first = F.coalesce(-F.unix_micros(F.col("ts").cast("timestamp")), F.lit(2 ** 62).cast("long"))
-    pick = F.min(F.struct(newest_first.alias("k"), F.col("name"), F.col("lat"), F.col("lon"))).alias("p")
+    pick = F.min(F.struct(newest_first.alias("k"), F.isnull("name").alias("unnamed"), F.col("name"), F.col("lat"), F.col("lon"))).alias("p")
     out = appearances.groupBy("station_id").agg(
         pick,
         F.sum((F.col("role") == "start").cast("long")).alias("trips_started"),

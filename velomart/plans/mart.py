@@ -10,7 +10,7 @@ hour, plus the day's first observation.  The trips then take a single
 many-to-one left join on (cell, date, hour) and pick their observation with
 array expressions, so there is no fan-out and no per-trip regrouping.  The
 slot table grows with cells x days x 24, not with trips; it is broadcast
-only after its row count is checked, otherwise the join shuffles on the
+only after its size is checked, otherwise the join shuffles on the
 three keys and adaptive execution splits hot (cell, date, hour) partitions.
 """
 
@@ -22,15 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions import scalar as fx
-from velomart.operators.joins import broadcast_if_small, materialize
+from velomart.operators.joins import BROADCAST_BYTES, broadcast_if_small, materialize
 
 #: Calendar range deployed for the mart: 2018-01-01 to 2020-01-31 (761 days).
 CALENDAR_START = date(2018, 1, 1)
 CALENDAR_END = date(2020, 1, 31)
 #: Minutes either side of a trip start within which an observation counts as near.
 MATCH_MINUTES = 31
-#: Largest slot table that is broadcast to the trip side.
-SLOT_BROADCAST_ROWS = 2_000_000
 
 FACT_KEYS = ["dim_date_id_trip", "scd_dim_weather_id", "trip_duration_min_range", "period_of_day",
              "trip_distance_range", "user_type", "age_range", "gender"]
@@ -138,10 +136,10 @@ def weather_slots(dim: DataFrame, minutes: int = MATCH_MINUTES) -> DataFrame:
 
 def match_weather(trips: DataFrame, dim: DataFrame, minutes: int = MATCH_MINUTES,
                   calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END),
-                  slot_broadcast_rows: int = SLOT_BROADCAST_ROWS) -> DataFrame:
+                  broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Staged trips with `dim_date_id_trip`, `scd_dim_weather_id`, `trip_weather_time_diff`
     and the chosen observation time `weather_time` (NULL without a candidate)."""
-    slots = broadcast_if_small(materialize(weather_slots(dim, minutes)), slot_broadcast_rows)
+    slots = broadcast_if_small(materialize(weather_slots(dim, minutes)), broadcast_bytes)
     s = F.col("start_time")
     keyed = trips.withColumns({"__lat_b": F.col("start_lat_bucket"), "__lon_b": F.col("start_lon_bucket"),
                                "__d": F.col("start_date"), "__h": F.hour(s)})

@@ -408,7 +408,7 @@ WITH app AS (
   UNION ALL
   SELECT {_STATION.format('end_station_id')}, end_station_name, TRY_CAST(end_station_latitude AS DECIMAL(9,6)),
          TRY_CAST(end_station_longitude AS DECIMAL(9,6)), TRY_CAST(starttime AS TIMESTAMP), 'end' FROM bronze_trips),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts DESC NULLS LAST, name ASC NULLS FIRST,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts DESC NULLS LAST, name ASC NULLS LAST,
                                         lat ASC NULLS FIRST, lon ASC NULLS FIRST) AS rn
            FROM app WHERE station_id IS NOT NULL)
 SELECT station_id, any_value(name) FILTER (WHERE rn = 1) AS station_name,
