@@ -74,6 +74,17 @@ def test_counting_reads_no_further_columns(spark, sf_small):
     assert rows.get() == {"rows_read": build_mart(spark, sf_small).staged.count(), "rows_written": written}
 
 
+def test_nothing_to_count_counts_as_zero(spark):
+    from pyspark.sql import Observation
+
+    from velomart.operators.audit import observed_counts
+    rows, seen = RowCounts(), Observation()
+    left, right = (spark.createDataFrame([("1", "a", n)], "starttime string, bikeid string, x int").where("x > 5").repartition(2) for n in (1, 2))
+    pairs = left.join(right.drop("x"), ["starttime", "bikeid"]).observe(seen, F.count(F.lit(1)).alias("pairs"))
+    rows.watch("rows", pairs).write.parquet(f"{new_work_dir(spark, 'none')}/none")
+    assert observed_counts(seen, ["pairs"]) == {"pairs": 0} and rows.get() == {"rows": 0}
+
+
 def test_a_bucketed_history_is_not_shuffled(spark, sf_small):
     history = read_table(spark, sf_small, "trip_history").select(*history_columns(TRIP_COLUMNS))
     bronze, folder = load_bronze_trips(spark, sf_small), new_work_dir(spark, "bucketed")

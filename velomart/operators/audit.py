@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 import threading
+from collections.abc import Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,18 @@ LOG_SCHEMA = ("execution_id string, pipeline_name string, step_name string, step
               "log_timestamp timestamp_ntz, additional_context string")
 
 
+def observed_counts(observation: Observation, names: Sequence[str]) -> dict[str, int]:
+    """The observed counts by name, all 0 if there was nothing to observe.
+
+    Where Spark finds on the way that no rows can come, it drops that part of the
+    plan together with its observation, whose result then cannot be read.
+    """
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return dict.fromkeys(names, 0)
+
+
 class RowCounts:
     """Numbers of rows, observed while the frames given to `watch` are written."""
 
@@ -33,7 +47,7 @@ class RowCounts:
 
     def get(self) -> dict[str, int]:
         """The counts of all watched frames, each of which must have been computed."""
-        return {name: observed.get.get("rows", 0) for name, observed in self._observed.items()}
+        return {name: observed_counts(observed, ["rows"])["rows"] for name, observed in self._observed.items()}
 
 
 class ExecutionLog:

@@ -144,11 +144,15 @@ def compare_with_current(history_current: DataFrame, source: DataFrame, keys: Se
                     (given & (~held | (F.col("first") & (F.col("__varied") | ~F.col("equal"))))).alias("opens")))
 
 
+#: Names of the `change_counts`.
+CHANGES = ["new_keys", "changed_keys", "unchanged_rows", "absent_rows"]
+
+
 def change_counts() -> list[Column]:
     """What a run does to its keys, counted over the pairs of `compare_with_current`."""
     held = F.col("version").isNotNull()
-    return [F.count_if(~held).alias("new_keys"), F.count_if(held & F.col("opens")).alias("changed_keys"),
-            F.count_if("equal").alias("unchanged_rows"), F.count_if(F.col("source").isNull()).alias("absent_rows")]
+    counted = [~held, held & F.col("opens"), F.col("equal"), F.col("source").isNull()]
+    return [F.count_if(condition).alias(name) for name, condition in zip(CHANGES, counted)]
 
 
 def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_ts: datetime,

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions.scalar import text_to_timestamp
-from velomart.operators.audit import ExecutionLog
-from velomart.operators.scd2 import TimeWindow
+from velomart.operators.audit import ExecutionLog, observed_counts
+from velomart.operators.scd2 import CHANGES, TimeWindow
 from velomart.operators.joins import materialize
 from velomart.plans import mart
 from velomart.plans.corrections import FACT, release_fact
@@ -64,7 +64,7 @@ class NightlyMart:
             window = TimeWindow("starttime", cursor, (run_ts - cursor) / timedelta(days=1))
             changes = Observation()
             history = apply_window_to_table(self.spark, self.history, bronze, TRIP_KEYS, window, run_ts, changes=changes)
-            context.update(changes.get, cursor=cursor)
+            context.update(observed_counts(changes, CHANGES), cursor=cursor)
         with log.step("PUBLISH_GOLD") as context:
             dim_weather = materialize(mart.dim_weather(stage_weather(weather_history_initial_of(weather_raw, weather_window, run_ts))))
             dated = self.spark.read.schema(stored_history_schema(bronze.drop(BRONZE_DATE))).parquet(self.history)

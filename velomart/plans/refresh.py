@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from velomart.functions.scalar import text_to_timestamp, to_timestamp_ms
 from velomart.operators import watermarks as wm
-from velomart.operators.audit import LOG_SCHEMA, ExecutionLog, RowCounts
-from velomart.operators.scd2 import make_window, parse_key_list, sanitize_columns, sanitize_name, scd2_apply, scd2_initial
+from velomart.operators.audit import LOG_SCHEMA, ExecutionLog, RowCounts, observed_counts
+from velomart.operators.scd2 import CHANGES, make_window, parse_key_list, sanitize_columns, sanitize_name, scd2_apply, scd2_initial
 from velomart.plans import mart
 from velomart.plans.bronze import load_bronze_trips, load_bronze_weather
 from velomart.plans.gold import Mart, weather_watermark_values
@@ -65,7 +65,7 @@ def snapshot_spec(spark: SparkSession, tables_dir: str, work: str, run_ts: datet
             hist = write_history(scd2_apply(old, source, keys, run_ts, changes=changes), path, ts)
     newest = hist.agg(F.max(text_to_timestamp(ts)).alias("m")).first()["m"] if ts else None
     return {"name": name, "path": path, "moves": ts is not None, "newest": newest, "stalled": newest in (None, spec["extract_timestamp_from"]),
-            "counts": rows.get() | (changes.get if changes else {})}
+            "counts": rows.get() | (observed_counts(changes, CHANGES) if changes else {})}
 
 
 def run_together(work: Callable[[dict], dict], items: list[dict], at_once: int) -> list[dict]:
