@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -45,6 +46,7 @@ def test_few_vectors(spark):
 
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+TOPIC_SHARES = {"licensing": 0.05, "contact": 0.05, "computing": 0.05}
 
 
 def test_mixing_reaches_its_targets(spark, ranks_file):
@@ -69,22 +71,40 @@ def test_documents_without_an_id_are_drawn_one_by_one(spark, ranks_file):
     assert 150 < mixing.sample_documents(df, ranks_file).count() < 270
 
 
+def test_topics_are_learned_within_languages(spark, ranks_file):
+    rng = random.Random(5)
+    words = {("en", 0): "river boat water bridge shore", ("en", 1): "engine wheel brake gear fuel",
+             ("de", 0): "Wald Baum Blatt Moos Pilz", ("de", 1): "Brot Salz Mehl Teig Ofen"}
+    common = {"en": "the of and to in".split(), "de": "der die und in zu".split()}
+    kinds = [("en", 0)] * 3 + [("en", 1)] * 3 + [("de", 0), ("de", 1)]
+    text = lambda kind: " ".join(rng.choices(words[kind].split() + common[kind[0]], k=80))
+    rows = [(n, text(kinds[n % 8]), kinds[n % 8][0], "one", None) for n in range(800)] + [(800, None, None, None, None), (801, "", "en", "one", None)]
+    topics = {r.doc_id: r.topic for r in mixing.describe(spark.createDataFrame(rows, DOCUMENTS), ranks_file).collect()}
+    assert len(topics) == 802 and topics[800] == topics[801] == "1+"
+    for language in ("en", "de"):
+        of_kind = [Counter(topics[n] for n in range(800) if kinds[n % 8] == (language, kind)).most_common(1)[0] for kind in (0, 1)]
+        assert of_kind[0][0] != of_kind[1][0]
+        assert sum(size for _, size in of_kind) >= 0.95 * sum(kinds[n % 8][0] == language for n in range(800))
+    assert mixing.sample_documents(spark.createDataFrame(rows[:1], DOCUMENTS), ranks_file).count() <= 1
+    assert mixing.sample_documents(spark.createDataFrame([], DOCUMENTS), ranks_file).count() == 0
+
+
 def test_contradicting_targets_are_reported(spark):
     rows = [("a", "de", "licensing", 1.0), ("a", "en", "other", 9.0)]  # licences would have to be both 5 % and over 17 %
     df = spark.createDataFrame(rows, "source string, language string, topic string, tokens double")
     with pytest.warns(UserWarning, match="contradict"):
-        mixing.rake(df, most_rounds=20)
+        mixing.rake(df, TOPIC_SHARES, most_rounds=20)
 
 
 def test_raked_weights_hold_all_three_marginals(spark):
     rows = [(s + t + l, s, l, t, float(n)) for s, l, t, n in [("a", "en", "other", 50), ("a", "de", "other", 9), ("b", "en", "licensing", 4), ("b", "de", "other", 7), ("b", "en", "other", 2), ("a", "de", "licensing", 3)]]
-    mix = mixing.rake(df := spark.createDataFrame(rows, "doc_id string, source string, language string, topic string, tokens double").withColumn("seed", F.hash("doc_id")))
+    mix = mixing.rake(df := spark.createDataFrame(rows, "doc_id string, source string, language string, topic string, tokens double").withColumn("seed", F.hash("doc_id")), TOPIC_SHARES)
     factors = {r.source: r.factor for r in mix.sources.collect()}
     weight = lambda r: r[4] * factors[r[1]] * mix.languages[r[2]] * mix.topics[r[3]]
     share = lambda place, value: sum(weight(r) for r in rows if r[place] == value)
     assert share(2, "en") == pytest.approx(0.5 / 0.67, rel=1e-3) and share(3, "licensing") == pytest.approx(0.05 / 0.9, rel=1e-3)
     assert share(1, "a") == pytest.approx(62 ** 0.7 / (62 ** 0.7 + 13 ** 0.7), rel=1e-3)
-    assert mixing.sampling(df.limit(0), mixing.rake(df.limit(0))).count() == 0
+    assert mixing.sampling(df.limit(0), mixing.rake(df.limit(0), TOPIC_SHARES)).count() == 0
 
 
 # Sentences made up for the tests.

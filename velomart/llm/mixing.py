@@ -5,9 +5,10 @@ languages, then topics to their targets, again and again, until all three hold.
 A document's weight is the product of the three factors it ends up with, and its
 chance to be sampled is proportional to that weight.
 
-Languages and topics are short lists.  Sources may be many: their token counts
-stay in a table with one row per source, and each round of fitting is one
-aggregation over it that returns a total per language and topic.
+Languages, and the topics learned from the texts, are short lists.  Sources may
+be many: their token counts stay in a table with one row per source, and each
+round of fitting is one aggregation over it that returns a total per language
+and topic.
 """
 
 from __future__ import annotations
@@ -19,18 +20,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velomart.llm import tokens
-from velomart.llm.storage import store
+from velomart.llm import topics
+from velomart.llm.storage import ROW, number_rows, store
 
-#: Phrases that place a text under a topic, in the order in which topics are tried.
-TOPIC_PHRASES = {
-    "licensing": ("licensed under", "all rights reserved", "copyright"),
-    "contact": ("@", "phone:", "address:"),
-    "computing": ("http://", "https://", "software"),
-}
 #: Wanted token shares; what is not named counts as "other" with the share that is left.
 LANGUAGE_SHARES = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.13}
-TOPIC_SHARES = {"licensing": 0.05, "contact": 0.05, "computing": 0.05}
+#: Sources and topics are to have their share of the tokens raised to this power, which moves weight from large to small ones.
+FLATTENING = 0.7
 
 
 class Mix(NamedTuple):
@@ -41,14 +37,6 @@ class Mix(NamedTuple):
     scale: float
 
 
-def topic_of(text: Column) -> Column:
-    """The first topic with a phrase in the text, else "other"."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    found = F.coalesce(*(F.when(F.contains(lowered, F.lit(phrase)), F.lit(topic))
-                         for topic, phrases in TOPIC_PHRASES.items() for phrase in phrases), F.lit("other"))
-    return found
-
-
 def _listed(value: Column, shares: Mapping[str, float]) -> Column:
     return F.when(value.isin(*shares), value).otherwise(F.lit("other"))
 
@@ -57,30 +45,36 @@ def _factor(value: Column, factors: Mapping[str, float]) -> Column:
     return F.coalesce(*(F.when(value == name, F.lit(factor)) for name, factor in factors.items()), F.lit(0.0))
 
 
-def describe(documents: DataFrame, ranks_file: str, *carried: Column) -> DataFrame:
-    """Per document: doc_id, source, language, topic, tokens, seed and what else to carry; a null source is the empty one.
+def describe(documents: DataFrame, ranks_file: str, *keys: str) -> DataFrame:
+    """Stored per document: `keys`, doc_id, source, language, topic, tokens and seed; a null source is the empty one.
 
     A document without text counts as one token, so that it can be drawn too.
     `seed` decides the draw; it comes from the doc_id, or from the text where there is none.
     """
-    return documents.select(*carried, "doc_id", F.coalesce("source", F.lit("")).alias("source"),
-                            _listed(F.col("lang"), LANGUAGE_SHARES).alias("language"),
-                            topic_of(F.col("text")).alias("topic"), F.greatest(tokens.count(F.col("text"), ranks_file), F.lit(1)).cast("double").alias("tokens"),
-                            F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")).alias("seed"))
+    used = store(documents.select(*keys, "doc_id", F.coalesce("source", F.lit("")).alias("source"), _listed(F.col("lang"), LANGUAGE_SHARES).alias("language"),
+                                  F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")).alias("seed"),
+                                  topics.token_use(F.col("text"), ranks_file).alias("used")).select("*", "used.*").drop("used"), "token-use")
+    return store(topics.assign_topics(used).withColumn("tokens", F.greatest("tokens", F.lit(1)).cast("double")), "described")
+
+
+def flattened_shares(described: DataFrame, power: float = FLATTENING) -> dict[str, float]:
+    """Target share of each topic: its share of the tokens raised to `power`."""
+    held = {row["topic"]: row["tokens"] ** power for row in described.groupBy("topic").agg(F.sum("tokens").alias("tokens")).collect()}
+    return {topic: amount / sum(held.values()) for topic, amount in held.items()}
 
 
-def rake(described: DataFrame, sample_share: float = 0.7, source_power: float = 0.7, tolerance: float = 1e-4,
-         most_rounds: int = 100) -> Mix:
+def rake(described: DataFrame, topic_shares: Mapping[str, float], sample_share: float = 0.7, source_power: float = FLATTENING,
+         tolerance: float = 1e-4, most_rounds: int = 100) -> Mix:
     """Fit the factors and the scale at which `sample_share` of all tokens are expected to be sampled.
 
-    A source's target is its share of the tokens raised to `source_power`, which
-    moves weight from large sources to small ones.  Targets of languages and
+    A source's target is its share of the tokens raised to `source_power`.  Topics
+    that `topic_shares` leaves out are called "other".  Targets of languages and
     topics without any token are spread over the others.  A document is sampled
     once at most; what a small group cannot give is taken from the rest.  Targets
     that contradict each other never settle; after `most_rounds` the last factors
     are used, with a warning.
     """
-    cells = [(language, topic) for language in (*LANGUAGE_SHARES, "other") for topic in (*TOPIC_SHARES, "other")]
+    cells = [(language, topic) for language in (*LANGUAGE_SHARES, "other") for topic in (*topic_shares, "other")]
     amounts = [f"amount{n}" for n in range(len(cells))]
     sources = store(described.groupBy("source").agg(*(
         F.sum(F.when((F.col("language") == language) & (F.col("topic") == topic), F.col("tokens")).otherwise(0.0)).alias(amount)
@@ -94,7 +88,7 @@ def rake(described: DataFrame, sample_share: float = 0.7, source_power: float =
         wanted = {name: share for name, share in {**shares, "other": 1 - sum(shares.values())}.items() if name in held}
         return {name: share / sum(wanted.values()) for name, share in wanted.items()}
 
-    language_targets, topic_targets = targets(LANGUAGE_SHARES, 0), targets(TOPIC_SHARES, 1)
+    language_targets, topic_targets = targets(LANGUAGE_SHARES, 0), targets(topic_shares, 1)
     languages, topics = dict.fromkeys(language_targets, 1.0), dict.fromkeys(topic_targets, 1.0)
     weight = lambda cell: languages.get(cell[0], 0.0) * topics.get(cell[1], 0.0)
 
@@ -142,14 +136,15 @@ def sampling(described: DataFrame, mix: Mix, seed: int = 7) -> DataFrame:
             .drop("factor"))
 
 
-def mix_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
-    """One row per document: doc_id, source, language, topic, tokens, chance and sampled."""
-    described = store(describe(documents, ranks_file), "described")
-    return sampling(described, rake(described)).select("doc_id", "source", "language", "topic", "tokens", "chance", "sampled")
+def mix_documents(documents: DataFrame, ranks_file: str, *keys: str) -> DataFrame:
+    """One row per document: `keys`, doc_id, source, language, topic, tokens, chance and sampled."""
+    described = describe(documents, ranks_file, *keys)
+    return (sampling(described, rake(described, flattened_shares(described)))
+            .select(*keys, "doc_id", "source", "language", "topic", "tokens", "chance", "sampled"))
 
 
 def sample_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
     """The sampled documents, with their columns as they were."""
-    mix = rake(store(describe(documents, ranks_file), "described"))
-    # The factors travel to the documents: texts are read again but neither shuffled nor encoded.
-    return sampling(describe(documents, ranks_file, F.struct("*").alias("document")), mix).where("sampled").select("document.*")
+    numbered = number_rows(documents)
+    left_out = mix_documents(numbered, ranks_file, ROW).where(~F.col("sampled")).select(ROW)
+    return numbered.join(store(left_out, "not-sampled"), ROW, "left_anti").select(*documents.columns)

@@ -110,16 +110,6 @@ def encode(text: Column, ranks_file: str) -> Column:
     return of(text)
 
 
-def count(text: Column, ranks_file: str) -> Column:
-    """Number of tokens of each text; null counts as empty."""
-    @pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        encoding, lengths = load_encoding(ranks_file)
-        return pd.Series([len(encode_text(text or "", encoding, lengths)) for text in texts], dtype="int64")
-
-    return of(text)
-
-
 def restores(tokens: np.ndarray, text: str, encoding: tiktoken.Encoding) -> bool:
     """Whether the tokens decode to the text."""
     return decode_tokens(tokens, encoding) == text.encode()
