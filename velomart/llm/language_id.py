@@ -167,5 +167,8 @@ def identify_pages(pages: DataFrame) -> DataFrame:
 def keep_identified(documents: DataFrame) -> DataFrame:
     """The documents whose language is identified, with their columns as they were."""
     numbered = number_rows(documents)
-    rejected = identify(numbered, key=ROW).where(~F.col("accepted")).select(ROW)
-    return numbered.join(store(rejected, "no-language"), ROW, "left_anti").select(*documents.columns)
+    # Stored before the filter, which would otherwise compute all scores a second time, and after it, so that
+    # the join knows how few rows there are and need not shuffle the texts.
+    judged = store(identify(numbered, key=ROW).select(ROW, "accepted"), "judged-languages")
+    rejected = store(judged.where(~F.col("accepted")).select(ROW), "no-language")
+    return numbered.join(rejected, ROW, "left_anti").select(*documents.columns)
