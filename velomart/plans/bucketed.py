@@ -13,12 +13,13 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.operators.scd2 import scd2_apply
+from velomart.plans.bronze import bronze_trips
 from velomart.sources.sinks import append_rows
+from velomart.sources.tables import TRIP_COLUMNS
 
 VERSION_SCHEMA = "version int, name string, columns string"
 
@@ -66,3 +67,15 @@ class BucketedHistory:
         version, _ = self._current()
         self._note(version + 1, self._store(self.merged(self._store(source, "source", deal=True), run_ts), "history", deal=False))
         return self.read()
+
+
+def merge_landed_trips(history: BucketedHistory, trip_raw: DataFrame, landing: DataFrame, arrived: DataFrame, run_ts: datetime) -> DataFrame:
+    """Version the trips that new files brought into a trip history; returns the new history.
+
+    `landing` lists all files there are, `arrived` those since the last merge.
+    Trips whose valid row comes from an earlier file were merged with that file,
+    so only rows of the new files are dealt out.
+    """
+    names = arrived.select(F.col("file_name").alias("meta_filename"))
+    valid = bronze_trips(trip_raw, landing).join(names, "meta_filename", "left_semi")
+    return history.merge(valid.select(*TRIP_COLUMNS), run_ts)
