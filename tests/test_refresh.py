@@ -11,7 +11,7 @@ from velomart.operators.scd2 import TimeWindow, scd2_apply
 from velomart.operators.watermarks import WATERMARK_COLUMNS, step_extract
 from velomart.plans import refresh
 from velomart.plans.bronze import bronze_trips, load_bronze_trips
-from velomart.plans.bucketed import BucketedHistory
+from velomart.plans.bucketed import BucketedHistory, merge_landed_trips
 from velomart.plans.gold import build_mart
 from velomart.plans.mart import FACT_COLUMNS
 from velomart.plans.nightly import NightlyMart
@@ -105,6 +105,21 @@ def test_a_bucketed_history_is_not_shuffled(spark, sf_small):
     assert rows_of(again.merge(bronze, RUN + timedelta(days=1))) == rows_of(expected)
 
 
+def test_merging_only_new_files_gives_the_whole_history(spark, sf_small):
+    history = read_table(spark, sf_small, "trip_history").select(*history_columns(TRIP_COLUMNS)).limit(0)  # each night has something to version
+    raw, landing = read_table(spark, sf_small, "trip_raw"), read_table(spark, sf_small, "landing_files")
+    early, first_night = F.col("modified_at") < F.lit(datetime(2019, 7, 1)), datetime(2019, 7, 1)
+    store = BucketedHistory(spark, new_work_dir(spark, "bucketed"), TRIP_KEYS, buckets=4)
+    store.start(history)
+    merge_landed_trips(store, raw, landing.where(early), landing.where(early), first_night)
+    merged = rows_of(merge_landed_trips(store, raw, landing, landing.where(~early), RUN))
+    expected = history
+    for files, run in ((landing.where(early), first_night), (landing, RUN)):
+        expected = scd2_apply(expected, bronze_trips(raw, files), TRIP_KEYS, run, on_missing="keep", replacement_offset_ms=0)
+    assert merged == rows_of(expected)
+    assert {first_night, RUN} <= {row.scd_start_timestamp for row in store.read().select("scd_start_timestamp").distinct().collect()}
+
+
 def test_the_slice_of_a_watermark_step(spark):
     marks = spark.createDataFrame([("daily", date(2019, 5, 1), None, " day", None), ("hourly", None, datetime(2019, 5, 1, 10), "HOUR", None),
                                    ("unset", None, None, "HOUR", None)],
