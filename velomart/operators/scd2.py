@@ -130,10 +130,12 @@ def compare_with_current(history_current: DataFrame, source: DataFrame, keys: Se
     in_order = Window.partitionBy(*keys).orderBy("scd_key")
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     values = F.struct(*tracked)
-    versions = history_current.select(
-        *[F.col(k).alias(f"__h_{k}") for k in keys], F.struct(*history_current.columns).alias("version"),
-        (F.row_number().over(in_order) == 1).alias("first"),
-        (~F.min(values).over(whole_key).eqNullSafe(F.max(values).over(whole_key))).alias("__varied"))
+    numbered = history_current.withColumns({
+        "__first": F.row_number().over(in_order) == 1,
+        "__varied": ~F.min(values).over(whole_key).eqNullSafe(F.max(values).over(whole_key))})
+    # Named after the windows, the keys are still known to be those that the rows are dealt by.
+    versions = numbered.select(*[F.col(k).alias(f"__h_{k}") for k in keys], F.struct(*history_current.columns).alias("version"),
+                               F.col("__first").alias("first"), "__varied")
     rows = source.select(*[F.col(k).alias(f"__s_{k}") for k in keys],
                          F.struct(*dict.fromkeys([*keys, *tracked])).alias("source"))
     same_key = reduce(and_, [F.col(f"__h_{k}") == F.col(f"__s_{k}") for k in keys])
