@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 
 from velomart.functions.scalar import text_to_timestamp, to_timestamp_ms
 from velomart.operators import watermarks as wm
+from velomart.operators.dedup import drop_null_keys
 from velomart.operators.audit import LOG_SCHEMA, ExecutionLog, RowCounts, observed_counts
 from velomart.operators.scd2 import CHANGES, make_window, parse_key_list, sanitize_columns, sanitize_name, scd2_apply, scd2_initial
 from velomart.plans import mart
-from velomart.plans.bronze import load_bronze_trips, load_bronze_weather
+from velomart.plans.bronze import bronze_trips, load_bronze_trips, load_bronze_weather, trip_files, with_file_order
 from velomart.plans.gold import Mart, weather_watermark_values
 from velomart.plans.incremental import load_fact_incremental
 from velomart.plans.ingest import BRONZE_DATE
-from velomart.plans.snapshot import EVENT_DATE, apply_window_to_table, stored_history_schema, write_history
+from velomart.plans.snapshot import apply_window_to_table, window_days, write_history
 from velomart.plans.specs import SPEC_COLUMNS, spec_rows
 from velomart.plans.staging import DEFAULT_RUN_TS, stage_trips, stage_weather
 from velomart.session import new_work_dir
 from velomart.sources.sinks import write_table
-from velomart.sources.tables import history_columns, read_table
+from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, history_columns, read_table
 
 #: Histories that already exist among the stored tables, by source table.
 STORED_HISTORIES = {"trip_raw": "trip_history"}
@@ -168,16 +169,20 @@ def snapshot_catchup(spark: SparkSession, tables_dir: str, run_ts: datetime = DE
     ts = sanitize_name(spec["timestamp_column_name"])
     keys = parse_key_list(spec["key_columns"])
     work = new_work_dir(spark, "catchup")
-    # Derived from the landed rows once and stored by date, so that each run reads the days of its window.
-    dated = load_bronze_trips(spark, tables_dir).withColumn(BRONZE_DATE, F.to_date(to_timestamp_ms(ts)))
-    source = write_table(dated, f"{work}/bronze_trips", partition_by=[BRONZE_DATE])
+    # The landed rows are stored by date once; each run derives the bronze trips of its window's days from them.
+    landing = read_table(spark, tables_dir, "landing_files")
+    listed = with_file_order(read_table(spark, tables_dir, "trip_raw").select(*TRIP_COLUMNS), trip_files(landing)).drop("__file_path")
+    dated = drop_null_keys(listed, TRIP_KEYS)[0].withColumn(BRONZE_DATE, F.to_date(to_timestamp_ms(ts)))
+    dated.write.partitionBy(BRONZE_DATE).parquet(f"{work}/landed_trips")
+    landed = spark.read.schema(dated.schema).parquet(f"{work}/landed_trips")
     path = f"{work}/trip_history"
     hist = write_history(read_table(spark, tables_dir, "trip_history"), path, ts)
     window, runs = make_window(ts, spec["extract_timestamp_from"], spec["extract_range_in_days"]), 0
     while window is not None:
+        source = bronze_trips(landed.where(window_days(window)), landing)
         hist = apply_window_to_table(spark, path, source, keys, window, run_ts + timedelta(seconds=runs))
         start = text_to_timestamp(ts)
         later = (F.col(BRONZE_DATE) >= F.lit(window.end.date())) & (start > F.lit(window.end).cast("timestamp_ntz"))
-        following = source.where(later).agg(F.min(start)).first()[0]
+        following = landed.where(later).agg(F.min(start)).first()[0]
         window, runs = make_window(ts, following, spec["extract_range_in_days"]), runs + 1
     return hist

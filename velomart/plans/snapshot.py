@@ -59,24 +59,32 @@ def stored_history_schema(source: DataFrame) -> StructType:
     return StructType([fields[c] for c in history_columns(source.columns)] + [StructField(EVENT_DATE, DateType())])
 
 
+def window_days(window: TimeWindow) -> Column:
+    """Whether a bronze date can hold trips of the window; the date of a time rounded up may be the next one."""
+    return F.col(BRONZE_DATE).between(F.lit(window.start.date()), F.lit(window.end.date() + timedelta(days=1)))
+
+
+def windowed_versions(table: DataFrame, source: DataFrame, keys: list[str], window: TimeWindow, run_ts: datetime,
+                      **kw) -> tuple[DataFrame, set]:
+    """What the window's partitions of a stored history hold after one SCD2 run, and the dates that they held rows of."""
+    covered = table.filter(F.col(EVENT_DATE).between(F.lit(window.start.date()), F.lit(window.end.date())))
+    new = with_event_date(scd2_apply(covered.drop(EVENT_DATE), source, keys, run_ts, window, **kw), window.column)
+    return new.select(*table.columns), partition_values(covered, EVENT_DATE)
+
+
 def apply_window_to_table(spark: SparkSession, path: str, source: DataFrame, keys: list[str],
                           window: TimeWindow, run_ts: datetime, **kw) -> DataFrame:
     """One windowed SCD2 run against a stored history, rewriting only the window's partitions.
 
     The run's new partitions are first written to a folder of this run, so the
-    table is never overwritten while being read.  Returns the new history.  A
-    `source` with its bronze dates is read for the window's days only.
+    table is never overwritten while being read.  Returns the new history.
     """
-    if BRONZE_DATE in source.columns:  # the date of a time rounded up may be the next one
-        days = F.col(BRONZE_DATE).between(F.lit(window.start.date()), F.lit(window.end.date() + timedelta(days=1)))
-        source = source.where(days).drop(BRONZE_DATE)
     schema = stored_history_schema(source)
     table = spark.read.schema(schema).parquet(path)
     cols = [c for c in table.columns if c != EVENT_DATE]
-    covered = table.filter(F.col(EVENT_DATE).between(F.lit(window.start.date()), F.lit(window.end.date())))
-    new = with_event_date(scd2_apply(covered.select(*cols), source, keys, run_ts, window, **kw), window.column)
-    with stored_meanwhile(new.select(*table.columns), f"{path.rstrip('/')}__run-{uuid.uuid4().hex[:12]}", [EVENT_DATE]) as staged:
-        replace_partitions(staged, path, EVENT_DATE, partition_values(covered, EVENT_DATE))
+    new, dates = windowed_versions(table, source, keys, window, run_ts, **kw)
+    with stored_meanwhile(new, f"{path.rstrip('/')}__run-{uuid.uuid4().hex[:12]}", [EVENT_DATE]) as staged:
+        replace_partitions(staged, path, EVENT_DATE, dates)
     return spark.read.schema(schema).parquet(path).select(*cols)
 
 
