@@ -22,7 +22,7 @@ from velomart.operators.dedup import drop_null_keys, latest_per_key
 from velomart.plans.bronze import weather_winner_order
 from velomart.plans.ingest import BRONZE_DATE, TripBronze, run_recorded
 from velomart.sources.sinks import append_rows, in_partitions, overwrite_partitions, partition_values, stored_meanwhile, write_table
-from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, WEATHER_KEYS, table_exists
+from velomart.sources.tables import WEATHER_COLUMNS, WEATHER_KEYS, table_exists
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
@@ -54,12 +54,10 @@ def run_batches(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame,
 
 def upsert_trip_batch(bronze: TripBronze, rows: DataFrame, landing: DataFrame, run_id: str) -> None:
     """Upsert one batch of landed trip rows once; a replayed batch that was finished is skipped."""
-    if run_recorded(bronze.spark, bronze.load_log, run_id):
+    if bronze.has_loaded(run_id):
         return
     bronze.upsert(rows, landing, run_id)
-    files = rows.select(F.col("meta_filename").alias("file_path")).distinct()
-    append_rows(files.select("file_path", F.lit(run_id).alias("run_id"),
-                             F.current_timestamp().cast("timestamp_ntz").alias("loaded_at")), bronze.load_log)
+    bronze.log_files(rows.select(F.col("meta_filename").alias("file_path")).distinct(), run_id)
 
 
 def stream_ingest_trips_to(spark: SparkSession, source_dir: str, landing: DataFrame, bronze_root: str,
@@ -103,7 +101,7 @@ class WeatherBronze:
             else:
                 old = current.where(in_partitions(BRONZE_DATE, partition_values(batch, BRONZE_DATE)))
                 with stored_meanwhile(newest(old.unionByName(batch)), f"{self.root}/_merged-{attempt}", [BRONZE_DATE]) as merged:
-                    overwrite_partitions(merged, self.table, [BRONZE_DATE])
+                    overwrite_partitions(merged, self.table, [BRONZE_DATE], arranged=True)
         append_rows(spark.createDataFrame([(run_id,)], "run_id string"), self.log)
 
 
