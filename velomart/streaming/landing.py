@@ -11,31 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.plans.ingest import TripBronze, run_recorded
+from velomart.plans.ingest import TripBronze
 from velomart.sources.csv import csv_scan_glob, exact_path, landed_files
-from velomart.sources.sinks import append_rows
-from velomart.sources.tables import TRIP_COLUMNS, table_exists
+from velomart.sources.tables import TRIP_COLUMNS
 from velomart.streaming.ingest import run_batches
 
 
-def known_files(bronze: TripBronze, files: DataFrame) -> DataFrame:
-    """`files` and all that the load log names, as a listing that ranks deliveries by path."""
-    if table_exists(bronze.spark, bronze.load_log):
-        files = files.unionByName(bronze.spark.read.parquet(bronze.load_log).select("file_path"))
-    return files.distinct().select("file_path", F.substring_index("file_path", "/", -1).alias("file_name"), F.lit("trips").alias("container"))
-
-
 def load_files(bronze: TripBronze, files: DataFrame, run_id: str) -> None:
     """Upsert the rows of some CSV files once; of all files loaded so far, the latest in path order wins."""
-    if run_recorded(bronze.spark, bronze.load_log, run_id):
+    if bronze.has_loaded(run_id):
         return
-    files = bronze.spark.createDataFrame(files.select("file_path").collect(), "file_path string")  # as many as a batch may hold
+    files = bronze.spark.createDataFrame(files.select("file_path", "file_name").collect(), "file_path string, file_name string")  # as many as a batch may hold
     paths = [exact_path(row.file_path) for row in files.collect()]
     if paths:
         rows = csv_scan_glob(bronze.spark, paths, TRIP_COLUMNS[:-1], file_name=TRIP_COLUMNS[-1])
-        bronze.upsert(rows, known_files(bronze, files), run_id)
-        append_rows(files.select("file_path", F.lit(run_id).alias("run_id"), F.current_timestamp().cast("timestamp_ntz").alias("loaded_at")),
-                    bronze.load_log)
+        bronze.upsert(rows, files.withColumn("container", F.lit("trips")), run_id)
+        bronze.log_files(files, run_id)
 
 
 def follow_folder(spark: SparkSession, folder: str, bronze_root: str, checkpoint: str, max_files_per_trigger: int = 1000) -> TripBronze:
