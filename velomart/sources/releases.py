@@ -45,12 +45,13 @@ class ReleasedTables:
         return releases.agg(F.max_by(F.struct("*"), F.struct("number", "run")).alias("latest")).first()["latest"]
 
     def release(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None,
-                only: Mapping[str, Collection] | None = None) -> None:
+                only: Mapping[str, Collection] | None = None, shuffled: bool = True) -> None:
         """Write tables and then switch readers to them; tables not given stay as released before.
 
         `partition_by` names a table's partition column.  Of a table in `only`,
         just the partitions named there are replaced (None for NULL), those
-        without new rows being emptied.
+        without new rows being emptied.  Not `shuffled` by partition beforehand, rows
+        are written where they are read, in up to a file per task and partition.
         """
         partition_by, only, run = partition_by or {}, only or {}, uuid.uuid4().hex
         before = self.latest()
@@ -61,7 +62,7 @@ class ReleasedTables:
                 rows.write.parquet(path)
                 parts = [(run, None)]
             else:
-                rebalanced(rows, [column]).write.partitionBy(column).parquet(path)
+                (rebalanced(rows, [column]) if shuffled else rows).write.partitionBy(column).parquet(path)
                 written = self.spark.read.schema(rows.schema).parquet(path).select(F.col(column).cast("string").alias("value")).distinct()
                 values = {row.value for row in written.collect()}  # as short as the table's list of partitions
                 parts = [(run, value) for value in values]

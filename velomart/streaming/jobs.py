@@ -17,18 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions.scalar import float_text_to_int, text_to_timestamp, to_timestamp_ms
-from velomart.operators.dedup import latest_per_key
+from velomart.operators.dedup import drop_null_keys, latest_per_key
 from velomart.operators.scd2 import scd2_apply
 from velomart.operators.upsert import upsert
 from velomart.plans import mart
 from velomart.plans.bronze import trip_files
 from velomart.plans.gold import build_mart
 from velomart.plans.ingest import BRONZE_DATE, TripBronze
-from velomart.plans.snapshot import EVENT_DATE, stored_history_schema, with_event_date, write_history
+from velomart.plans.snapshot import EVENT_DATE, with_event_date
 from velomart.plans.staging import DEFAULT_RUN_TS, TRIP_TIE_BREAK, cast_trips, derive_trips
 from velomart.session import new_work_dir
+from velomart.sources.releases import ReleasedTables
 from velomart.sources.sinks import in_partitions, overwrite_partitions, partition_values, rebalanced, stored_meanwhile, write_table
-from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, history_columns, read_table, table_exists
+from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, history_columns, read_table
 from velomart.streaming.ingest import (file_stream, run_batches, stream_ingest_trips_to, stream_ingest_weather_to,
                                        upsert_trip_batch)
 
@@ -60,8 +61,7 @@ def restage_bronze_dates(bronze: TripBronze, dates: DataFrame, landing: DataFram
     Bronze holds one row per text key; where two texts type to the same
     (start_time, bike_id), the row from the file later in landing order wins.
     """
-    rows = bronze.read_with_dates()
-    rows = rows.where(in_partitions(BRONZE_DATE, partition_values(dates, "__date")))
+    rows = bronze.read(in_partitions(BRONZE_DATE, partition_values(dates, "__date")))
     versioned = rows.withColumn("scd_key", F.col("meta_filename")).withColumn(
         "scd_start_timestamp", F.lit(None).cast("timestamp_ntz"))
     order = trip_files(landing).groupBy("file_name").agg(F.max("file_path").alias("__file_path"))
@@ -91,7 +91,7 @@ def stream_fact_to(spark: SparkSession, source_dir: str, glob: str | None, landi
         touched = batch.select(F.to_date(to_timestamp_ms("starttime")).alias("__date")).distinct()
         outside = F.col("__date").isNull() | ~F.col("__date").between(F.lit(lo), F.lit(hi))
         if not touched.filter(outside).isEmpty():
-            every = bronze.read_with_dates().select(F.col(BRONZE_DATE).alias("__date")).distinct()
+            every = bronze.deliveries().select(F.col(BRONZE_DATE).alias("__date")).distinct()
             touched = touched.unionByName(every.filter(outside)).distinct()
         trips = mart.trips_for_fact(restage_bronze_dates(bronze, touched, landing), dim)
         overwrite_partitions(mart.fact_trips(trips), fact_path, ["dim_date_id_trip"])
@@ -140,7 +140,7 @@ def merge_hourly_counts(spark: SparkSession, changed: DataFrame, table: str, run
             return
         old = current.where(in_partitions(day, partition_values(staged, day)))
         with stored_meanwhile(upsert(old, staged, ["hour_start", "start_station_id"]), f"{table}__merged-{attempt}", [day]) as merged:
-            overwrite_partitions(merged, table, [day])
+            overwrite_partitions(merged, table, [day], arranged=True)
 
 
 def stream_hourly_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,35 +168,36 @@ def stream_snapshot_to(spark: SparkSession, source_dir: str, glob: str | None, l
                        max_files_per_trigger: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Apply merge-form SCD2 to the trip history one micro-batch of landed rows at a time.
 
-    Each batch is upserted into bronze, then the bronze rows of the batch's
-    keys are versioned into the history.  Only the history dates those keys
-    fall on are read and rewritten; keys absent from a batch stay as they are.
+    Each batch is upserted into bronze, then the bronze rows of the dates that
+    it touches are versioned into the history.  Only those dates are read and
+    rewritten; keys absent from a batch equal their version and stay as they are.
     The first micro-batch runs at `run_ts`, or right after the newest version if
     that is later, and each further one a second after the last, so versions
     opened by later batches sort after earlier ones.  A new `checkpoint` is a new
     stream over the tables under `root`, and all of its files are loaded.
     """
-    bronze = TripBronze(spark, f"{root}/bronze")
-    hist_path = f"{root}/trip_history"
-    if not table_exists(spark, hist_path):  # a restart goes on with the history it finds
-        write_history(history.select(*history_columns(TRIP_COLUMNS)), hist_path, "starttime")
-    hist_schema = stored_history_schema(history.select(*TRIP_COLUMNS))
-    newest = spark.read.schema(hist_schema).parquet(hist_path).agg(F.max("scd_start_timestamp")).first()[0]
+    bronze, stored = TripBronze(spark, f"{root}/bronze"), ReleasedTables(spark, f"{root}/history")
+    if stored.latest() is None:  # a restart goes on with the history it finds
+        stored.release({"trips": with_event_date(history.select(*history_columns(TRIP_COLUMNS)), "starttime")}, {"trips": EVENT_DATE}, shuffled=False)
+    newest = stored.read("trips").agg(F.max("scd_start_timestamp")).first()[0]
     first_run = run_ts if newest is None else max(run_ts, newest + timedelta(seconds=1))
     run_times = (first_run + timedelta(seconds=n) for n in count())
 
     def apply(batch: DataFrame, run_id: str) -> None:
         upsert_trip_batch(bronze, batch, landing, run_id)
-        keys = batch.filter(F.col("starttime").isNotNull() & F.col("bikeid").isNotNull()).select(*TRIP_KEYS).distinct()
-        source = bronze.read().join(keys, TRIP_KEYS, "left_semi")
-        table = spark.read.schema(hist_schema).parquet(hist_path)
-        old = table.where(in_partitions(EVENT_DATE, partition_values(with_event_date(keys, "starttime"), EVENT_DATE)))
-        new = scd2_apply(old.drop(EVENT_DATE), source, TRIP_KEYS, next(run_times), on_missing="keep", replacement_offset_ms=0)
-        with stored_meanwhile(with_event_date(new, "starttime"), f"{root}/_history-{run_id}-{uuid.uuid4().hex[:8]}", [EVENT_DATE]) as versions:
-            overwrite_partitions(versions.select(*table.columns), hist_path, [EVENT_DATE])
+        event_date = F.to_date(text_to_timestamp("starttime"))
+        dates = partition_values(drop_null_keys(batch, TRIP_KEYS)[0].select(event_date.alias(EVENT_DATE)), EVENT_DATE)
+        if not dates:
+            return
+        # The bronze date of a time rounded up may be the next one.
+        near = in_partitions(BRONZE_DATE, dates | {day + timedelta(days=1) for day in dates if day})
+        source, table = bronze.read(near & in_partitions(event_date, dates)), stored.read("trips")
+        new = scd2_apply(table.where(in_partitions(EVENT_DATE, dates)).drop(EVENT_DATE), source, TRIP_KEYS, next(run_times), on_missing="keep",
+                         replacement_offset_ms=0)
+        stored.release({"trips": with_event_date(new, "starttime")}, {"trips": EVENT_DATE}, {"trips": dates})
 
     run_batches(file_stream(spark, source_dir, schema, glob, max_files_per_trigger), checkpoint or f"{root}/_checkpoint", apply)
-    return spark.read.schema(hist_schema).parquet(hist_path).drop(EVENT_DATE)
+    return stored.read("trips").drop(EVENT_DATE)
 
 
 def stream_snapshot_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
