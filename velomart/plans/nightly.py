@@ -19,8 +19,8 @@ from velomart.operators.scd2 import CHANGES, TimeWindow
 from velomart.operators.joins import materialize
 from velomart.plans import mart
 from velomart.plans.corrections import FACT, release_fact
-from velomart.plans.ingest import BRONZE_DATE, TripBronze
-from velomart.plans.snapshot import apply_window_to_table, stored_history_schema, weather_history_initial_of, write_history
+from velomart.plans.ingest import TripBronze
+from velomart.plans.snapshot import EVENT_DATE, weather_history_initial_of, window_days, windowed_versions, with_event_date
 from velomart.plans.staging import stage_weather
 from velomart.sources.releases import ReleasedTables
 from velomart.sources.sinks import append_rows
@@ -33,12 +33,12 @@ class NightlyMart:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.bronze = TripBronze(spark, f"{self.root}/bronze")
-        self.history, self.cursors = f"{self.root}/history/trips", f"{self.root}/cursors"
+        self.history, self.cursors = ReleasedTables(spark, f"{self.root}/history"), f"{self.root}/cursors"
         self.gold = ReleasedTables(spark, f"{self.root}/gold")
 
     def start(self, history: DataFrame, cursor: datetime) -> None:
         """Begin with an existing trip history and the start time up to which it is complete."""
-        write_history(history.select(*history_columns(TRIP_COLUMNS)), self.history, "starttime")
+        self.history.release({"trips": with_event_date(history.select(*history_columns(TRIP_COLUMNS)), "starttime")}, {"trips": EVENT_DATE}, shuffled=False)
         self.save_cursor(datetime.min.replace(year=1900), cursor)
 
     def save_cursor(self, run_ts: datetime, cursor: datetime) -> None:
@@ -57,18 +57,18 @@ class NightlyMart:
         """
         log = ExecutionLog(self.spark, f"{self.root}/execution_log", f"nightly-{run_ts:%Y%m%d}", "nightly_mart")
         with log.step("INGEST_TRIPS") as context:
-            context["loaded"] = self.bronze.ingest_new_files(trip_raw, landing, max_files=None)
-            bronze = self.bronze.read_with_dates()
+            context["loaded"] = self.bronze.ingest_new_files(trip_raw, landing)
         with log.step("SNAPSHOT_TRIPS") as context:
             cursor = self.cursor()
             window = TimeWindow("starttime", cursor, (run_ts - cursor) / timedelta(days=1))
-            changes = Observation()
-            history = apply_window_to_table(self.spark, self.history, bronze, TRIP_KEYS, window, run_ts, changes=changes)
+            bronze, changes = self.bronze.read(window_days(window)), Observation()
+            versions, dates = windowed_versions(self.history.read("trips"), bronze, TRIP_KEYS, window, run_ts, changes=changes)
+            self.history.release({"trips": versions}, {"trips": EVENT_DATE}, {"trips": dates})
+            history = self.history.read("trips")
             context.update(observed_counts(changes, CHANGES), cursor=cursor)
         with log.step("PUBLISH_GOLD") as context:
             dim_weather = materialize(mart.dim_weather(stage_weather(weather_history_initial_of(weather_raw, weather_window, run_ts))))
-            dated = self.spark.read.schema(stored_history_schema(bronze.drop(BRONZE_DATE))).parquet(self.history)
-            days = release_fact(self.gold, dated, dim_weather, {"dim_date": mart.dim_date(self.spark), "dim_weather": dim_weather})
+            days = release_fact(self.gold, history, dim_weather, {"dim_date": mart.dim_date(self.spark), "dim_weather": dim_weather})
             context["days_computed"] = len(days)
         start = text_to_timestamp("starttime")
         newest = history.where(start <= F.lit(run_ts).cast("timestamp_ntz")).agg(F.max(start)).first()[0]
