@@ -133,3 +133,14 @@ def test_watermark_steps(spark):
         r["entity_name"] for r in seeded.collect())
     with pytest.raises(ValueError):
         wm.step_extract(marks, "last_extracted_timestamp", marks, "bad")
+
+
+def test_a_profile_deals_out_the_values_of_one_column_at_a_time(spark):
+    from velomart.plans.quality import profile_columns
+    rows = spark.createDataFrame([("1", "a"), ("x", "a"), (None, "b")], "bikeid string, usertype string")
+    profile = profile_columns(rows, rows.columns)
+    assert sorted(map(tuple, profile.collect())) == [("bikeid", 1, 2, 1, "1", "x"), ("usertype", 0, 2, None, "a", "b")]
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(value" in plan and "hashpartitioning(column_name" not in plan
+    assert sorted(map(tuple, profile_columns(rows.limit(0), rows.columns).collect())) == [
+        ("bikeid", 0, 0, 0, None, None), ("usertype", 0, 0, None, None, None)]
