@@ -77,3 +77,29 @@ def test_versions_and_source_are_each_dealt_out_once(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_reloaded_trips_are_computed_once(spark):
+    from velomart.plans import mart
+    from velomart.plans.incremental import load_fact_incremental
+    from velomart.sources.sinks import write_table
+    seen = spark.sparkContext.accumulator(0)
+
+    def watch(time):
+        seen.add(1)
+        return time
+
+    starts = [datetime(2019, 4, 10, 8), datetime(2019, 4, 19, 8), datetime(2019, 4, 20, 8), datetime(2019, 4, 21, 8), datetime(2031, 1, 1), None]
+    trips = spark.createDataFrame([(time,) for time in starts], "start_time timestamp_ntz").repartition(2).withColumns(
+        {c: F.lit(None).cast("string") for c in mart.FACT_KEYS} | {"trip_distance_meters": F.lit(1.0), "dim_date_id_trip": mart.calendar_key(F.to_date("start_time"))})
+    marks = spark.createDataFrame([("fact_trips", None, datetime(2019, 4, 20, 12), "SECOND", datetime(2019, 4, 21))],
+                                  "entity_name string, last_extracted_date date, last_extracted_timestamp timestamp_ntz, increment_unit string, last_updated_at timestamp_ntz")
+    work = new_work_dir(spark, "reload-once")
+    earlier = spark.createDataFrame([(9, "20190410"), (9, "20190419"), (9, "20190420"), (9, None)], "trip_count long, dim_date_id_trip string")
+    fact = mart.fact_trips(trips.limit(0)).unionByName(earlier, allowMissingColumns=True)
+    write_table(fact, f"{work}/fact", partition_by=["dim_date_id_trip"])
+    watched = trips.withColumn("start_time", F.udf(watch, "timestamp_ntz").asNondeterministic()("start_time"))
+    loaded, _ = load_fact_incremental(spark, f"{work}/fact", watched, marks, datetime(2020, 2, 1), work,
+                                      extra_days=spark.createDataFrame([("20190419",)], "dim_date_id_trip string"))
+    assert {r.dim_date_id_trip: r.trip_count for r in loaded.collect()} == {"20190410": 9, "20190419": 1, "20190420": 9, "20190421": 1, None: 2}
+    assert seen.value == len(starts)

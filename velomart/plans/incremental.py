@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions import scalar as fx
@@ -34,9 +34,10 @@ LOOKBACK_DAYS = 7
 RESTATE_FROM, RESTATE_TO = date(2019, 3, 1), date(2019, 3, 31)
 
 
-def touched_days(trips: DataFrame, watermark: datetime) -> DataFrame:
-    """Distinct date keys (NULL included) of trips after the watermark."""
-    return wm.incremental_extract(trips, "start_time", watermark).select(DATE_KEY).distinct()
+def before_day(start_time: str | Column, first: date) -> Column:
+    """Whether a trip started on a calendar day before `first`; trips outside the calendar, or without a time, did not."""
+    start = F.col(start_time) if isinstance(start_time, str) else start_time
+    return F.coalesce(start.cast("date").between(F.lit(mart.CALENDAR_START), F.lit(first - timedelta(days=1))), F.lit(False))
 
 
 def day_keys(spark: SparkSession, start: date, end: date) -> DataFrame:
@@ -49,16 +50,18 @@ def count_fact(trips: DataFrame, rows: RowCounts | None) -> DataFrame:
     return mart.fact_trips(trips) if rows is None else rows.watch("rows_written", mart.fact_trips(rows.watch("rows_read", trips)))
 
 
-def reload_days(spark: SparkSession, fact_path: str, trips: DataFrame, days: Collection, work: str,
-                rows: RowCounts | None = None) -> DataFrame:
+def stage_fact(trips: DataFrame, work: str, rows: RowCounts | None = None) -> DataFrame:
+    """The fact of some trips, written by day to a folder of this run."""
+    return write_table(count_fact(trips, rows), f"{work}/fact_reload-{uuid.uuid4().hex[:12]}", partition_by=[DATE_KEY])
+
+
+def reload_days(spark: SparkSession, fact_path: str, trips: DataFrame, days: Collection, work: str) -> DataFrame:
     """Recompute the fact's partitions of `days` (None: outside the calendar) from all trips of those days.
 
     The reloaded rows are written to a folder of this run first; the files of
     other days stay as they are, even when a reloaded day has no trips left.
     """
-    fresh = count_fact(trips.where(in_partitions(DATE_KEY, days)), rows)
-    staged = write_table(fresh, f"{work}/fact_reload-{uuid.uuid4().hex[:12]}", partition_by=[DATE_KEY])
-    replace_partitions(staged, fact_path, DATE_KEY, days)
+    replace_partitions(stage_fact(trips.where(in_partitions(DATE_KEY, days)), work), fact_path, DATE_KEY, days)
     return mart.read_fact(spark, fact_path)
 
 
@@ -68,15 +71,20 @@ def load_fact_incremental(spark: SparkSession, fact_path: str | None, trips: Dat
     """Reload the days touched after the fact watermark (plus `extra_days`); then the new marks.
 
     Returns (fact, watermarks).  With no fact table yet every day is loaded.
-    `rows` counts the trips read and the fact rows written.
+    The trips are computed once: the fact of all days that may be touched tells
+    by its latest start times which of them are.  `rows` counts the trips read
+    for it and its rows.
     """
     if fact_path is None:
         written = write_table(count_fact(trips, rows), f"{work}/fact_trips", partition_by=[DATE_KEY])
     else:
-        days = partition_values(touched_days(trips, wm.watermark_of(marks, "fact_trips")), DATE_KEY)
-        if extra_days is not None:
-            days |= partition_values(extra_days, DATE_KEY)
-        written = reload_days(spark, fact_path, trips, days, work, rows)
+        mark = wm.watermark_of(marks, "fact_trips")
+        days = set() if extra_days is None else partition_values(extra_days, DATE_KEY)
+        first = min([mark.date(), *(datetime.strptime(day, "%Y%m%d").date() for day in days if day is not None)])
+        fresh = stage_fact(trips.where(~before_day("start_time", first)), work, rows)
+        days |= partition_values(wm.incremental_extract(fresh, "max_start_time", mark), DATE_KEY)
+        replace_partitions(fresh.where(in_partitions(DATE_KEY, days)), fact_path, DATE_KEY, days)
+        written = mart.read_fact(spark, fact_path)
     new_marks = write_table(wm.commit_watermarks(marks, fact_watermark_values(written), run_ts),
                             f"{work}/extract_marks-{uuid.uuid4().hex[:12]}")
     return written, new_marks
@@ -107,8 +115,7 @@ def lookback_fact_reload(spark: SparkSession, tables_dir: str, lookback_days: in
     last = wm.watermark_of(marks, "fact_trips").date()
     first = last - timedelta(days=lookback_days - 1)
     # No calendar day before the look-back is reloaded.  Trips outside the calendar share one key and all take part.
-    settled = fx.event_date(fx.to_timestamp_ms("starttime")).between(F.lit(mart.CALENDAR_START), F.lit(first - timedelta(days=1)))
-    history = merged_trip_history(spark, tables_dir, run_ts, only=~F.coalesce(settled, F.lit(False)))
+    history = merged_trip_history(spark, tables_dir, run_ts, only=~before_day(fx.to_timestamp_ms("starttime"), first))
     fact, _ = load_fact_incremental(spark, fact_path, build_mart(spark, tables_dir, trip_history=history).trips(), marks, run_ts,
                                     work, extra_days=day_keys(spark, first, last))
     return fact
