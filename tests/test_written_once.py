@@ -103,3 +103,18 @@ def test_reloaded_trips_are_computed_once(spark):
                                       extra_days=spark.createDataFrame([("20190419",)], "dim_date_id_trip string"))
     assert {r.dim_date_id_trip: r.trip_count for r in loaded.collect()} == {"20190410": 9, "20190419": 1, "20190420": 9, "20190421": 1, None: 2}
     assert seen.value == len(starts)
+
+
+def test_merged_rows_are_not_stored_beside_the_history(spark):
+    from velomart.plans.bucketed import BucketedHistory, merge_landed_trips
+    folder = new_work_dir(spark, "buckets-once")
+    history = BucketedHistory(spark, folder, TRIP_KEYS, buckets=2)
+    history.start(spark.createDataFrame([], HISTORY))
+    raw = trip(spark, "a.csv", "7", "1").unionByName(trip(spark, "b.csv", "7", "2")).unionByName(trip(spark, "c.csv", "7", "3"))
+    raw = raw.unionByName(trip(spark, "b.csv", "8", "4"))
+    landing = listing(spark, "a.csv", "b.csv", "c.csv")
+    merged = merge_landed_trips(history, raw, landing, listing(spark, "b.csv"), datetime(2020, 2, 1))
+    assert [(r.bikeid, r.tripduration) for r in merged.collect()] == [("8", "4")]  # the file after it holds the valid row of the other bike
+    assert merge_landed_trips(history, raw, landing, landing.limit(0), datetime(2020, 2, 2)).count() == 1
+    tables = {path.name.split("_")[0] for path in Path(folder.replace("file:", "")).iterdir() if not path.name.startswith(("_", "."))}
+    assert tables == {"history"}

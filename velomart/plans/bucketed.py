@@ -1,8 +1,8 @@
 """A trip history that is merged again and again without being shuffled.
 
-History and incoming rows are catalog tables in the same number of buckets by
-key.  Their join then pairs bucket with bucket: only the new rows are dealt out
-by key, once, while the history, which grows with every run, stays where it is.
+The history is a catalog table in buckets by key, and incoming rows are dealt out
+into as many parts.  Their join then pairs part with bucket: only the new rows are
+shuffled, once, while the history, which grows with every run, stays where it is.
 Each merge writes a new table and then notes its name, so a merge that breaks off
 leaves the earlier history in place.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.operators.scd2 import scd2_apply
-from velomart.plans.bronze import bronze_trips
+from velomart.plans.bronze import bronze_trips, trip_files
 from velomart.sources.sinks import append_rows
 from velomart.sources.tables import TRIP_COLUMNS
 
@@ -58,14 +58,15 @@ class BucketedHistory:
     def read(self) -> DataFrame:
         return self.spark.table(self._current()[1])
 
-    def merged(self, source_name: str, run_ts: datetime) -> DataFrame:
-        """The history after merging a stored source; keys absent from it stay current."""
-        return scd2_apply(self.read(), self.spark.table(source_name), self.keys, run_ts, on_missing="keep", replacement_offset_ms=0)
+    def merged(self, source: DataFrame | str, run_ts: datetime) -> DataFrame:
+        """The history after merging a source, which may be a table stored in the same buckets; keys absent from it stay current."""
+        rows = self.spark.table(source) if isinstance(source, str) else source.repartition(self.buckets, *self.keys)
+        return scd2_apply(self.read(), rows, self.keys, run_ts, on_missing="keep", replacement_offset_ms=0)
 
     def merge(self, source: DataFrame, run_ts: datetime) -> DataFrame:
         """Version one row per key of `source` into the history; returns the new history."""
         version, _ = self._current()
-        self._note(version + 1, self._store(self.merged(self._store(source, "source", deal=True), run_ts), "history", deal=False))
+        self._note(version + 1, self._store(self.merged(source, run_ts), "history", deal=False))
         return self.read()
 
 
@@ -74,8 +75,11 @@ def merge_landed_trips(history: BucketedHistory, trip_raw: DataFrame, landing: D
 
     `landing` lists all files there are, `arrived` those since the last merge.
     Trips whose valid row comes from an earlier file were merged with that file,
-    so only rows of the new files are dealt out.
+    so only rows of the new files are merged.  Files before the first new one in
+    path order cannot replace any of its rows and are left out from the start.
     """
+    first = trip_files(arrived).agg(F.min("file_path")).first()[0]
+    landing = landing.where(F.col("file_path") >= F.lit(first))
     names = arrived.select(F.col("file_name").alias("meta_filename"))
     valid = bronze_trips(trip_raw, landing).join(names, "meta_filename", "left_semi")
     return history.merge(valid.select(*TRIP_COLUMNS), run_ts)
