@@ -5,9 +5,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from velomart.operators.scd2 import compare_with_current
+from velomart.operators.scd2 import compare_with_current, scd2_apply
+from velomart.plans.bronze import START_HOUR, bronze_trips
 from velomart.plans.ingest import TripBronze
 from velomart.plans.nightly import NightlyMart
+from velomart.plans.snapshot import merged_trip_history
+from velomart.plans.staging import stage_trips
 from velomart.session import new_work_dir
 from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS
 from velomart.streaming.jobs import stream_snapshot_to
@@ -79,6 +82,36 @@ def test_versions_and_source_are_each_dealt_out_once(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_merged_trips_are_staged_where_they_lie(spark, tmp_path):
+    run, old = datetime(2020, 2, 1), datetime(2019, 6, 1)
+    # Made-up trips: (start, bike, duration), among them one bike written in two ways, unreadable values and missing keys.
+    held = [("2019-05-01 10:00:00", "1", "5"), ("2019-05-01 10:00:00", "2", "5"), ("2019-05-01 10:59:59.9999", "3", "5"), ("2019-05-01 11:00:00", "3", "5"),
+            ("soon", "4", "5"), ("soon", "x", "5"), (None, "6", "5"), ("2019-05-01 10:00:00", None, "5"), ("2019-05-02 09:00:00", "7", "5")]
+    landed = [("2019-05-01 10:00:00", "1", "5"), ("2019-05-01 10:00:00", "2", "6"), ("2019-05-01 10:00:00", "2.0", "7"), ("soon", "4", "8"), ("soon", "x", "5"),
+              ("soon", "y", "5"), (None, "6", "9"), ("2019-05-03 08:00:00", "8", "5")]
+
+    def trips(rows, file):
+        return [{"starttime": start, "bikeid": bike, "tripduration": duration, "meta_filename": file} for start, bike, duration in rows]
+
+    versions = [row | {"scd_key": f"k{n}", "scd_start_timestamp": old, "scd_is_current": True} for n, row in enumerate(trips(held, "a.csv"))]
+    closed = versions[0] | {"scd_key": "k", "tripduration": "4", "scd_end_timestamp": old, "scd_is_current": False}
+    again = trips([("2019-05-03 08:00:00", "8", "6")], "b.csv")
+    tables = {"trip_history": spark.createDataFrame([*versions, closed], HISTORY), "landing_files": listing(spark, "a.csv", "b.csv"),
+              "trip_raw": spark.createDataFrame(trips(landed, "a.csv") + again, TRIPS)}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    joined = scd2_apply(tables["trip_history"], bronze_trips(tables["trip_raw"], tables["landing_files"]), TRIP_KEYS, run,
+                        on_missing="keep", replacement_offset_ms=0)
+    merged = merged_trip_history(spark, str(tmp_path), run, by_hour=True)
+    assert sorted(merged.drop(START_HOUR).collect(), key=str) == sorted(joined.collect(), key=str)
+    staged = stage_trips(merged)
+    assert sorted(staged.collect(), key=str) == sorted(stage_trips(joined).collect(), key=str)
+    plan = stage_trips(merged)._jdf.queryExecution().executedPlan().toString()
+    dealt = plan.count("Exchange hashpartitioning(") - plan.count("Exchange hashpartitioning(file_name")
+    assert dealt == plan.count(f"Exchange hashpartitioning({START_HOUR}") == 3  # current versions, those without a whole key, landed trips
+
+
 def test_reloaded_trips_are_computed_once(spark):
     from velomart.plans import mart
     from velomart.plans.incremental import load_fact_incremental

@@ -3,9 +3,10 @@
 All of these are `row_number() = 1` over a key window.  Spark plans that as a
 `WindowGroupLimit` below the shuffle, so each map task keeps only its best
 row per key before anything moves, and a key that holds a large share of the
-rows never reaches the reducer in full.  The ordering always ends in a total
-tie-breaker over the remaining columns, so a recomputed task (after an
-executor loss) picks exactly the same row.
+rows never reaches the reducer in full.  Rows repartitioned beforehand all
+move, but unsorted, which costs less where few keys repeat.  The ordering
+always ends in a total tie-breaker over the remaining columns, so a recomputed
+task (after an executor loss) picks exactly the same row.
 """
 
 from __future__ import annotations

@@ -114,7 +114,7 @@ def scd2_initial(source: DataFrame, keys: Sequence[str], run_ts: datetime,
 
 
 def compare_with_current(history_current: DataFrame, source: DataFrame, keys: Sequence[str],
-                         tracked: Sequence[str]) -> DataFrame:
+                         tracked: Sequence[str], dealt_by: str | None = None) -> DataFrame:
     """Pair current versions with the source: `version`, `source`, `equal`, `first` and `opens`.
 
     There is a row per current version (`source` is NULL without a source row)
@@ -125,6 +125,10 @@ def compare_with_current(history_current: DataFrame, source: DataFrame, keys: Se
     Either side is shuffled by key once.  A key with several current versions
     opens one new version: if its versions differ among themselves, at least
     one differs from the source, so its first version can tell alone.
+
+    With `dealt_by`, a column that the keys determine and by which both sides have been
+    repartitioned, the pairs are found where the rows lie and keep that column.  (A join
+    would shuffle both sides again, as it wants them dealt out by all of its keys.)
     """
     keys, tracked = list(keys), list(tracked)
     in_order = Window.partitionBy(*keys).orderBy("scd_key")
@@ -138,11 +142,18 @@ def compare_with_current(history_current: DataFrame, source: DataFrame, keys: Se
                                F.col("__first").alias("first"), "__varied")
     rows = source.select(*[F.col(k).alias(f"__s_{k}") for k in keys],
                          F.struct(*dict.fromkeys([*keys, *tracked])).alias("source"))
-    same_key = reduce(and_, [F.col(f"__h_{k}") == F.col(f"__s_{k}") for k in keys])
+    if dealt_by:
+        together = [f"__h_{k}" for k in keys]
+        of_key = Window.partitionBy(*together)
+        both = versions.unionByName(rows.toDF(*together, "source"), allowMissingColumns=True)
+        pairs = (both.withColumns({"source": F.first("source", ignorenulls=True).over(of_key), "__versions": F.count("version").over(of_key)})
+                 .filter(F.col("version").isNotNull() | (F.col("__versions") == 0)).withColumnRenamed(f"__h_{dealt_by}", dealt_by))
+    else:
+        pairs = versions.join(rows, reduce(and_, [F.col(f"__h_{k}") == F.col(f"__s_{k}") for k in keys]), "full_outer")
     held, given = F.col("version").isNotNull(), F.col("source").isNotNull()
     equal = reduce(and_, [F.col(f"version.{c}").eqNullSafe(F.col(f"source.{c}")) for c in tracked], held & given)
-    return (versions.join(rows, same_key, "full_outer").withColumn("equal", equal)
-            .select("version", "source", "equal", "first",
+    return (pairs.withColumn("equal", equal)
+            .select(*([dealt_by] if dealt_by else []), "version", "source", "equal", "first",
                     (given & (~held | (F.col("first") & (F.col("__varied") | ~F.col("equal"))))).alias("opens")))
 
 
@@ -159,7 +170,7 @@ def change_counts() -> list[Column]:
 
 def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_ts: datetime,
                window: TimeWindow | None = None, on_missing: str = "drop",
-               replacement_offset_ms: int = 1, changes: Observation | None = None) -> DataFrame:
+               replacement_offset_ms: int = 1, changes: Observation | None = None, dealt_by: str | None = None) -> DataFrame:
     """One SCD2 run of `source` (one row per non-NULL key) onto `history`.
 
     With a `window`, only history rows whose time lies inside it take part;
@@ -167,12 +178,19 @@ def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_t
     versions always pass through.  Replacement versions get the run's epoch
     milliseconds plus `replacement_offset_ms` in their `scd_key`.  `changes`
     observes the `change_counts` while the new history is written.
+
+    `dealt_by` names a column of both sides that the keys determine and by which the
+    source has been repartitioned.  The history is then dealt out by it too, nothing is
+    shuffled again, and the result is dealt out alike and ends in that column.
     """
     if on_missing not in ("drop", "keep"):
         raise ValueError("on_missing must be 'drop' or 'keep'")
-    keys, tracked = list(keys), list(source.columns)
+    keys, tracked = list(keys), [c for c in source.columns if c != dealt_by]
+    dealt = [dealt_by] if dealt_by else []
     out_cols = ["scd_key", *tracked, "scd_start_timestamp", "scd_end_timestamp", "scd_is_current"]
-    history = history.select(*out_cols)
+    history = history.select(*out_cols, *dealt)
+    if dealt_by:
+        history = history.repartition(dealt_by)
     part_of_run = F.col("scd_is_current")
     if window is not None:
         part_of_run = part_of_run & window.contains_or_false()
@@ -181,7 +199,8 @@ def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_t
     if on_missing == "keep":
         stays = stays | (part_of_run & ~_all_set(keys))
 
-    pairs = compare_with_current(history.filter(part_of_run & _all_set(keys)), source.filter(_all_set(keys)), keys, tracked)
+    pairs = compare_with_current(history.filter(part_of_run & _all_set(keys)), source.filter(_all_set(keys)),
+                                 [*dealt, *keys], tracked, dealt_by)
     if changes is not None:
         pairs = pairs.observe(changes, *change_counts())
     run_time, ms = F.lit(run_ts).cast("timestamp_ntz"), epoch_ms(run_ts)
@@ -198,7 +217,7 @@ def scd2_apply(history: DataFrame, source: DataFrame, keys: Sequence[str], run_t
         F.when(held, scd_key(source_keys, ms + replacement_offset_ms)).otherwise(scd_key(source_keys, ms)).alias("scd_key"),
         *[F.col(f"source.{c}").alias(c) for c in tracked], run_time.alias("scd_start_timestamp"),
         F.lit(None).cast("timestamp_ntz").alias("scd_end_timestamp"), F.lit(True).alias("scd_is_current")))
-    return history.filter(stays).unionByName(pairs.select(F.inline(F.array_compact(F.array(old, new)))))
+    return history.filter(stays).unionByName(pairs.select(*dealt, F.inline(F.array_compact(F.array(old, new)))))
 
 
 def classify_changes(history: DataFrame, source: DataFrame, keys: Sequence[str],

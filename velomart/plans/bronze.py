@@ -9,13 +9,34 @@ Rows with a NULL key part are quarantined rather than loaded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomart.functions import scalar as fx
 from velomart.operators.dedup import drop_null_keys, latest_per_key
 from velomart.sources.tables import TRIP_COLUMNS, TRIP_KEYS, WEATHER_COLUMNS, WEATHER_KEYS, read_table
 
 
+#: Number of the hour in which a trip starts; see `start_hour`.
+START_HOUR = "start_hour"
+
+
+def start_hour(start_time: Column, bike_id: Column) -> Column:
+    """Hours from 1970 to a typed start time; trips without a readable one are told apart by bike.
+
+    The trip key determines it, as text and typed.  Rows dealt out by it need no other
+    shuffle to be compared by key, and trips of one hour fall into few groups of the fact.
+    """
+    return F.coalesce(F.timestamp_diff("HOUR", F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz"), start_time), bike_id)
+
+
+def with_start_hour(trips: DataFrame) -> DataFrame:
+    """Landed or versioned trip rows with their `START_HOUR`."""
+    return trips.withColumn(START_HOUR, start_hour(fx.to_timestamp_ms("starttime"), fx.float_text_to_int("bikeid")))
+
+
 def trip_files(landing: DataFrame) -> DataFrame:
     """Landed trip data files: container 'trips', name ending '.csv' (case-sensitive)."""
     return landing.filter((F.col("container") == "trips") & F.col("file_name").endswith(".csv"))
@@ -35,17 +56,21 @@ def with_file_order(raw: DataFrame, files: DataFrame) -> DataFrame:
     return raw.join(order, raw["meta_filename"] == order["file_name"], "inner").drop("file_name")
 
 
-def bronze_trips(raw: DataFrame, landing: DataFrame) -> DataFrame:
+def bronze_trips(raw: DataFrame, landing: DataFrame, by_hour: bool = False) -> DataFrame:
     """Final bronze trips after every landed file was upserted in path order.
 
     One row per non-NULL `(starttime, bikeid)`, from the file latest in path
     order (a deterministic choice between differing rows of one file); the 16
-    text columns unchanged.
+    text columns unchanged.  `by_hour` deals the rows out by their start hour,
+    which is then a further column, and sorts none of them before the shuffle.
     """
     rows = with_file_order(raw.select(*TRIP_COLUMNS), trip_files(landing))
     rows, _ = drop_null_keys(rows, TRIP_KEYS)
-    best = latest_per_key(rows, TRIP_KEYS, [F.col("__file_path").desc()], tie_break=TRIP_COLUMNS)
-    return best.select(*TRIP_COLUMNS)
+    hour = [START_HOUR] if by_hour else []
+    if by_hour:
+        rows = with_start_hour(rows).repartition(START_HOUR)
+    best = latest_per_key(rows, [*hour, *TRIP_KEYS], [F.col("__file_path").desc()], tie_break=TRIP_COLUMNS)
+    return best.select(*TRIP_COLUMNS, *hour)
 
 
 def weather_winner_order():
@@ -129,8 +154,8 @@ def weather_key_collisions(raw: DataFrame) -> DataFrame:
 
 # Jobs over a folder of stored tables -------------------------------------------------------------
 
-def load_bronze_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze_trips(read_table(spark, tables_dir, "trip_raw"), read_table(spark, tables_dir, "landing_files"))
+def load_bronze_trips(spark: SparkSession, tables_dir: str, by_hour: bool = False) -> DataFrame:
+    return bronze_trips(read_table(spark, tables_dir, "trip_raw"), read_table(spark, tables_dir, "landing_files"), by_hour)
 
 
 def load_bronze_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, DateType, StringType, StructField, St
 from velomart.functions.scalar import text_to_timestamp
 from velomart.operators.scd2 import (TimeWindow, change_counts, classify_changes, compare_with_current, make_window,
                                      rows_valid_at, scd2_apply, scd2_initial)
-from velomart.plans.bronze import bronze_weather, load_bronze_trips
+from velomart.plans.bronze import START_HOUR, bronze_weather, load_bronze_trips, with_start_hour
 from velomart.plans.ingest import BRONZE_DATE
 from velomart.plans.specs import spec_row
 from velomart.plans.staging import DEFAULT_RUN_TS, weather_history_initial
@@ -114,16 +114,18 @@ def snapshot_trips_window(spark: SparkSession, tables_dir: str, run_ts: datetime
 
 
 def merged_trip_history(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
-                        only: Column | None = None) -> DataFrame:
+                        only: Column | None = None, by_hour: bool = False) -> DataFrame:
     """Merge-form SCD2 of all bronze trips: no window, absent keys stay current.
 
     `only` restricts history and bronze alike; as a condition on the key's
-    columns it leaves every version of a key in or out.
+    columns it leaves every version of a key in or out.  `by_hour` keeps the start
+    hour by which the rows are dealt out, so that staging them needs no other shuffle.
     """
     only = F.lit(True) if only is None else only
     hist = read_table(spark, tables_dir, "trip_history").select(*history_columns(TRIP_COLUMNS))
-    return scd2_apply(hist.filter(only), load_bronze_trips(spark, tables_dir).filter(only), TRIP_KEYS, run_ts, window=None,
-                      on_missing="keep", replacement_offset_ms=0)
+    merged = scd2_apply(with_start_hour(hist.filter(only)), load_bronze_trips(spark, tables_dir, by_hour=True).filter(only), TRIP_KEYS,
+                        run_ts, window=None, on_missing="keep", replacement_offset_ms=0, dealt_by=START_HOUR)
+    return merged if by_hour else merged.drop(START_HOUR)
 
 
 def snapshot_trips_merge(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from velomart.functions import scalar as fx
 from velomart.operators.dedup import latest_per_key
 from velomart.operators.scd2 import TimeWindow, make_window, scd2_initial
-from velomart.plans.bronze import bronze_weather
+from velomart.plans.bronze import START_HOUR, bronze_weather, start_hour
 from velomart.plans.specs import spec_row
 from velomart.session import new_work_dir
 from velomart.sources.sinks import write_table
@@ -62,9 +62,14 @@ TRIP_TIE_BREAK = ["trip_duration_seconds", "stop_time", "start_station_id", "sta
 
 
 def dedup_trips(typed: DataFrame) -> DataFrame:
-    """One row per typed (start_time, bike_id), NULL a value, newest version first."""
-    return latest_per_key(typed, ["start_time", "bike_id"], [F.col("scd_start_timestamp").desc_nulls_last()],
-                          tie_break=TRIP_TIE_BREAK)
+    """One row per typed (start_time, bike_id), NULL a value, newest version first.
+
+    Trips are dealt out by their start hour, which costs no shuffle where they carry it and lie so already.
+    """
+    if START_HOUR not in typed.columns:
+        typed = typed.withColumn(START_HOUR, start_hour(F.col("start_time"), F.col("bike_id")))
+    return latest_per_key(typed.repartition(START_HOUR), [START_HOUR, "start_time", "bike_id"],
+                          [F.col("scd_start_timestamp").desc_nulls_last()], tie_break=TRIP_TIE_BREAK).drop(START_HOUR)
 
 
 def derive_trips(df: DataFrame) -> DataFrame:
@@ -87,7 +92,8 @@ def derive_trips(df: DataFrame) -> DataFrame:
 def stage_trips(history: DataFrame) -> DataFrame:
     """Current trip versions, typed, deduplicated and enriched (all staged columns)."""
     current = history.filter(F.col("scd_is_current"))
-    return derive_trips(dedup_trips(cast_trips(current))).drop("scd_key")
+    hour = [F.col(START_HOUR)] if START_HOUR in history.columns else []
+    return derive_trips(dedup_trips(cast_trips(current, *hour))).drop("scd_key")
 
 
 STAGED_TRIP_OUTPUT = [
